@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.columns import COHORT_KEY, LATEST_YEAR, MEASURED_FEATURES
 from chalkline.functions.text import display_label
+from chalkline.jobs import job
 from chalkline.models.evaluation import with_residual
 from chalkline.models.registry import current_model
 from chalkline.operators.cleaning import to_numbers, where_equal
@@ -39,6 +40,7 @@ def complete_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+@job
 def school_picker_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted list of schools, with display labels, from which a user picks one.
 
@@ -56,12 +58,14 @@ def school_picker_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fill_request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each prediction form from its school's latest data, or with fixed fallbacks."""
     forms = _completed(spark, data_dir)
     return forms.select("request_id", "school_found", "school_year", *_DEFAULTED)
 
 
+@job
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the completed forms with the current network, beside the published actual if any.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.columns import CRIME_MEASURES
 from chalkline.functions.aggregates import error_metrics
 from chalkline.functions.numbers import digit_number
+from chalkline.jobs import job
 from chalkline.operators.cleaning import to_numbers
 from chalkline.operators.correlation import correlations
 from chalkline.operators.joins import lookup_join
@@ -51,6 +52,7 @@ def rank_by_residual(
     return top.select("variable", "place", "label", "mean_residual", "n")
 
 
+@job
 def rank_groups_by_residual(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +66,7 @@ def rank_groups_by_residual(
     return rank_by_residual(predictions, history, variables, places, descending)
 
 
+@job
 def rank_schools_by_residual(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +79,7 @@ def rank_schools_by_residual(
     return ranked.drop("variable").withColumnRenamed("label", column)
 
 
+@job
 def error_metrics_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error figures by grade, by subgroup, by both and overall, to find badly served cohorts."""
     breakdown = F.expr("array('cohort', 'grade', 'subgroup', 'overall')[grouping_id()]")
@@ -88,6 +92,7 @@ def error_metrics_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def residual_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subgroup, whether the errors still go with local crime, which the model should absorb."""
     crime = school_facts(read_table(spark, data_dir, "cohort_years"), CRIME_MEASURES)
@@ -104,6 +109,7 @@ def residual_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 5%, 50% and 95% residuals per subgroup, as robust bounds for the slider.
 

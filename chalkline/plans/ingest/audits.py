@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.columns import LATEST_YEAR
 from chalkline.functions.text import with_aliases
+from chalkline.jobs import job
 from chalkline.operators.cleaning import where_equal
 from chalkline.operators.joins import audit_matches
 from chalkline.plans.ingest.merging import CITY_ALIASES, by_lower_name
@@ -17,6 +18,7 @@ from chalkline.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+@job
 def crime_join_audit(
     spark: SparkSession,
     data_dir: str,
@@ -41,6 +43,7 @@ def crime_join_audit(
     return audit
 
 
+@job
 def directory_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each school name how many directory entries, and how many counties, it matches."""
     names = (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import split_at_last, trimmed
+from chalkline.jobs import job
 from chalkline.operators.annotation import Annotator, annotate
 from chalkline.operators.duplicates import last_per_key
 from chalkline.plans.ingest.merging import by_lower_name, current_entries
@@ -33,6 +34,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ).withColumn("name_matches", F.coalesce(same_name, F.lit(False)))
 
 
+@job
 def annotate_school_counties(
     spark: SparkSession,
     data_dir: str,
@@ -63,11 +65,13 @@ def annotate_school_counties(
     return answers
 
 
+@job
 def parse_county_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the model's ``Name:County`` replies, and flag those about another school."""
     return parse_replies(read_table(spark, data_dir, "county_replies"))
 
 
+@job
 def fill_counties_from_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

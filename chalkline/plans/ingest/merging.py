@@ -18,6 +18,7 @@ from chalkline.columns import (
 )
 from chalkline.functions.numbers import number
 from chalkline.functions.text import academic_year, with_aliases, year_in_name
+from chalkline.jobs import job
 from chalkline.operators.duplicates import drop_all_copies, last_per_key
 from chalkline.operators.joins import lookup, lookup_join
 from chalkline.plans.ingest import conversion
@@ -108,6 +109,7 @@ def ensure_snapshot(results: DataFrame, entries: DataFrame, out_dir: str) -> Sto
     return snapshot
 
 
+@job
 def school_county_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -119,6 +121,7 @@ def school_county_snapshot(
     return snapshot.drop(*(name for name in RESULT_COLUMNS if name not in shown))
 
 
+@job
 def merge_school_crime(
     spark: SparkSession,
     data_dir: str,
@@ -138,6 +141,7 @@ def merge_school_crime(
     return _store_merged(merged, ids, results, entries, output_folder(spark, out_dir))
 
 
+@job
 def preprocess_source_files(
     spark: SparkSession,
     data_dir: str,
@@ -176,6 +180,7 @@ def delivered_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     )
 
 
+@job
 def pupil_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the directory's ratio columns into one row per school name and academic year."""
     entries = current_entries(read_table(spark, data_dir, "school_directory"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.columns import CRIME_COLUMNS, RESULT_COLUMNS
+from chalkline.jobs import job
 from chalkline.operators.cleaning import where_listed
 from chalkline.operators.duplicates import drop_all_copies
 from chalkline.operators.upsert import KeyedTable
@@ -29,11 +30,13 @@ def apply_reports(delivery: DataFrame, path: str) -> KeyedTable:
     return _apply(rows, path, REPORT_KEY, order="report_id", year="crime_year")
 
 
+@job
 def drop_repeated_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every result that was reported more than once, keeping none of its copies."""
     return drop_all_copies(read_table(spark, data_dir, "school_results"), ignoring=["row_id"])
 
 
+@job
 def upsert_restated_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: Sequence[str] = ()
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def upsert_restated_results(
     return apply_results(results, f"{output_folder(spark, out_dir)}/current_results").read()
 
 
+@job
 def upsert_crime_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

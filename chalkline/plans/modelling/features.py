@@ -14,6 +14,7 @@ from chalkline.columns import (
     TRAINING_YEARS,
 )
 from chalkline.functions.numbers import is_censored
+from chalkline.jobs import job
 from chalkline.models.encoding import INDEX_COLUMNS, FeatureEncoder, LabelIndex, fit_means, impute
 from chalkline.models.examples import labelled_rows, with_target
 from chalkline.sources.storage import output_folder
@@ -26,6 +27,7 @@ def read_labelled(spark: SparkSession, data_dir: str, years: Sequence[int]) -> D
     return labelled_rows(read_table(spark, data_dir, "cohort_years"), years)
 
 
+@job
 def clean_readiness_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readiness percentage into a numeric target, and tell where it was censored."""
     rows = with_target(read_table(spark, data_dir, "cohort_years"))
@@ -33,6 +35,7 @@ def clean_readiness_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "school_year", "school_code", "target", censored)
 
 
+@job
 def build_label_encoders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def build_label_encoders(
     return LabelIndex.load(spark, folder).table
 
 
+@job
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the latest year's labels with the training dictionaries; new ones share an index."""
     rows = read_labelled(spark, data_dir, MODEL_YEARS)
@@ -51,6 +55,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.encode(latest).select("row_id", *INDEX_COLUMNS)
 
 
+@job
 def encoder_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the current network's labels with rebuilt dictionaries, to see if it is stale."""
     rebuilt = LabelIndex.fit(read_labelled(spark, data_dir, TRAINING_YEARS), TRAINING_YEARS).table
@@ -75,6 +80,7 @@ def encoder_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def impute_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing numeric features with the training means, in training and scoring rows alike."""
     rows = read_labelled(spark, data_dir, MODEL_YEARS)
@@ -84,6 +90,7 @@ def impute_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def assemble_feature_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -97,6 +104,7 @@ def assemble_feature_vectors(
     )
 
 
+@job
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each year's numbers of schools, names, counties and cities, to size a training run.
 

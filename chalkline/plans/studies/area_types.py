@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.columns import CRIME_MEASURES, MEASURES
+from chalkline.jobs import job
 from chalkline.operators.correlation import correlation_matrix
 from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import top_per_group
@@ -79,6 +80,7 @@ def impact_overlay(rows: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
+@job
 def area_type_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 20
 ) -> DataFrame:
@@ -98,26 +100,31 @@ def area_type_report(
         return write_report(spark, out_dir, tables, "area_type")["area_type_correlations"].read()
 
 
+@job
 def area_type_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the eight measures per area type and grade span."""
     return span_matrices(with_measures(_rows(spark, data_dir)))
 
 
+@job
 def area_type_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area type, subject and grade span, how strongly each crime goes with education."""
     return subject_impact(with_measures(_rows(spark, data_dir)))
 
 
+@job
 def crime_rate_vs_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area type and grade span, each crime's level beside its correlation with education."""
     return rate_and_impact(with_measures(_rows(spark, data_dir)))
 
 
+@job
 def top_crime_schools(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Per area type and crime measure, the school names with the highest average crime."""
     return highest_crime_names(with_measures(_rows(spark, data_dir)), places)
 
 
+@job
 def top_crime_schools_overlay(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """For the highest-crime school names, how strongly that crime goes with education per span."""
     rows = _rows(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES, MUNICIPALITY, TOTAL
 from chalkline.functions.numbers import digit_number
+from chalkline.jobs import job
 from chalkline.operators.cleaning import to_numbers, where_equal
 from chalkline.operators.correlation import mean_absolute_correlations, pair_correlations
 from chalkline.session import run_together
@@ -75,6 +76,7 @@ def write_report(
     return dict(zip(tables, written, strict=True))
 
 
+@job
 def clean_analysis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-school rows with all eight measures as numbers, on which the studies rest."""
     columns = ("row_id", "school_year", "school_name", "grade_span", "subject", "area_type")

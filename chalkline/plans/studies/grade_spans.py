@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES
+from chalkline.jobs import job
 from chalkline.operators.correlation import correlation_matrix, correlations
 from chalkline.operators.reshaping import pivot_mean
 from chalkline.plans.studies.common import (
@@ -41,6 +42,7 @@ def subject_impact(rows: DataFrame) -> DataFrame:
     return pivot_mean(impact, _GROUP, "crime", "avg_abs_correlation", columns)
 
 
+@job
 def gradespan_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three tables of the grade span study from one scan; return its correlations."""
     with cached(_rows(spark, data_dir)) as rows:
@@ -52,11 +54,13 @@ def gradespan_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return write_report(spark, out_dir, tables, "subject")["gradespan_correlations"].read()
 
 
+@job
 def gradespan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the eight measures for each grade span."""
     return span_matrices(_rows(spark, data_dir))
 
 
+@job
 def gradespan_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and grade span, how strongly each crime goes with education overall."""
     return subject_impact(_rows(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES
 from chalkline.functions.text import keyword_classes
+from chalkline.jobs import job
 from chalkline.operators.correlation import correlation_matrix
 from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import top_per_group, with_place_in_group
@@ -112,6 +113,7 @@ def class_impact(rows: DataFrame) -> DataFrame:
     return pivot_mean(defined, index, "area_class", "avg_abs_correlation", _CLASS_COLUMNS)
 
 
+@job
 def safety_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cohort_size: int = 10
 ) -> DataFrame:
@@ -131,21 +133,25 @@ def safety_report(
         return write_report(spark, out_dir, tables, "area_type")["safety_cohorts"].read()
 
 
+@job
 def safety_education_means(spark: SparkSession, data_dir: str, cohort_size: int = 10) -> DataFrame:
     """Average education measures of the safest and the most dangerous schools per area type."""
     return cohort_means(_members(spark, data_dir, cohort_size))
 
 
+@job
 def safety_crime_impact(spark: SparkSession, data_dir: str, cohort_size: int = 10) -> DataFrame:
     """Within both cohorts, how strongly each crime goes with education per grade span."""
     return cohort_impact(_members(spark, data_dir, cohort_size))
 
 
+@job
 def safety_pair_contrast(spark: SparkSession, data_dir: str, cohort_size: int = 10) -> DataFrame:
     """Contrast both cohorts on every education and crime pair per grade span."""
     return cohort_contrast(_members(spark, data_dir, cohort_size))
 
 
+@job
 def safety_correlation_matrix(
     spark: SparkSession, data_dir: str, cohort_size: int = 10
 ) -> DataFrame:
@@ -153,16 +159,19 @@ def safety_correlation_matrix(
     return cohort_matrices(_members(spark, data_dir, cohort_size))
 
 
+@job
 def county_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare counties with cities on average crime and education measures."""
     return class_means(with_measures(_rows(spark, data_dir)))
 
 
+@job
 def county_city_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare counties with cities on how strongly each crime goes with education per span."""
     return class_impact(with_measures(_rows(spark, data_dir)))
 
 
+@job
 def school_crime_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every school name its crime score and its place, safest first, in its area type."""
     levels = crime_levels(with_measures(_rows(spark, data_dir)))

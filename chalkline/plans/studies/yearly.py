@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.columns import CRIME_MEASURES, MEASURES, TARGET
+from chalkline.jobs import job
 from chalkline.operators.correlation import (
     correlation_matrix,
     explained_variance,
@@ -37,6 +38,7 @@ def key_correlations(rows: DataFrame) -> DataFrame:
     return pair_correlations(with_measures(rows), KEY_PAIRS, BY_YEAR)
 
 
+@job
 def yearly_correlation_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def yearly_correlation_matrix(
     return save(matrices, path, partition_by=BY_YEAR).read()
 
 
+@job
 def yearly_key_correlations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def yearly_key_correlations(
     return save(key_correlations(_rows(spark, data_dir)), path, partition_by=BY_YEAR).read()
 
 
+@job
 def correlation_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the headline correlations as a time series: a row per year, a column per pair."""
     columns = {f"{x} vs {y}": f"{x}_vs_{y}" for x, y in KEY_PAIRS}
@@ -63,6 +67,7 @@ def correlation_trend(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save(in_order, f"{output_folder(spark, out_dir)}/correlation_trend").read()
 
 
+@job
 def crime_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how much of the variation in readiness crime explains beyond the pupil ratio."""
     stages = {"r2_ratio": ["ratio"], "r2_with_crime": CRIME_MEASURES}

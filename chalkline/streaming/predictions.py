@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chalkline.columns import COHORT_KEY
+from chalkline.jobs import job
 from chalkline.models.evaluation import SCORE_COLUMNS, measure_errors
 from chalkline.models.registry import current_model
 from chalkline.operators.upsert import KeyedTable
@@ -29,6 +30,7 @@ from chalkline.streaming.arrivals import (
 _SCORED_COHORT = f"{typed(COHORT_KEY)}, {typed(SCORE_COLUMNS, 'double')}"
 
 
+@job
 def stream_score_cohorts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def stream_score_cohorts(
     ).drop("row_id")
 
 
+@job
 def stream_upsert_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def stream_upsert_predictions(
     ).select(*COHORT_KEY, *SCORE_COLUMNS, "prediction_id", "scored_at")
 
 
+@job
 def stream_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -71,6 +75,7 @@ def stream_score_requests(
     return append_to_parquet(answers, f"{output_folder(spark, out_dir)}/request_answers", pace)
 
 
+@job
 def stream_error_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

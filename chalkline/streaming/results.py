@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.columns import CRIME_MEASURES, MERGED_COLUMNS, RESULT_COLUMNS
+from chalkline.jobs import job
 from chalkline.operators.cleaning import where_equal
 from chalkline.plans.ingest import conversion, merging
 from chalkline.plans.studies import yearly
@@ -41,6 +42,7 @@ _MERGE_SUMMARY = (
 )
 
 
+@job
 def stream_result_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def stream_result_files(
     return table.read().drop("batch")
 
 
+@job
 def stream_merge_results(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +93,7 @@ def stream_merge_results(
     return append_to_parquet(merged, path, pace, "school_year").select(*_MERGE_SUMMARY)
 
 
+@job
 def stream_key_correlations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
