@@ -1,11 +1,3 @@
 """Spark jobs that relate school results to local crime and predict pupils' readiness."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few Python functions that run inside tasks travel with those tasks,
-# so the package does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(args.files_per_batch, args.poll_every)
     accepted = list(inspect.signature(jobs[args.job]).parameters)[2:]
     if unknown := [name for name in options if name not in accepted]:
-        parser.error(f"{args.job} has no {unknown[0]}; it takes: {', '.join(accepted) or 'nothing'}")
+        takes = ", ".join(accepted) or "nothing"
+        parser.error(f"{args.job} has no {unknown[0]}; it takes: {takes}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)

@@ -1,6 +1,7 @@
 """The three rules for reading a text cell as a number.
 
-Each rule gives a finite double or null and never fails, whether or not ANSI mode is on.
+Each rule takes the name of a column and gives a finite double or null. It never fails, whether or
+not ANSI mode is on.
 
 ========== ========== =================== ================
 cell       ``number`` ``unmarked_number`` ``digit_number``
@@ -13,51 +14,53 @@ cell       ``number`` ``unmarked_number`` ``digit_number``
 ========== ========== =================== ================
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = (
-    r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
-)
-# Nearly all cells are short unsigned decimals, which need no cleaning and cannot overflow.
-_SHORT_DECIMAL = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
+_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"[ \t\r\n]*+[+-]?+{_DECIMAL}(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+"
 _CENSORING_MARK = "[<>]"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark orders above every other double, and for the infinities."""
-    return F.abs(value) < math.inf
-
+def finite(column: str) -> Column:
+    """A numeric column as a double, or null where it is NaN or infinite."""
+    return _finite(f"double(`{column}`)")
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), value)
 
-
-def number(cell: Column) -> Column:
+def number(column: str) -> Column:
     """The cell as it stands. Unlike a bare cast, this rejects ``5f``, ``NaN`` and ``Infinity``."""
-    return _read(cell, cleaned=cell)
+    return _finite(f"CASE {_cast_if(f'`{column}`', _NUMBER)} END")
 
 
-def unmarked_number(cell: Column) -> Column:
+def unmarked_number(column: str) -> Column:
     """The cell without the ``<`` and ``>`` that mark a censored percentage."""
-    return _read(cell, cleaned=F.regexp_replace(cell, _CENSORING_MARK, ""))
+    return _number_without(column, _CENSORING_MARK)
 
 
-def digit_number(cell: Column) -> Column:
+def digit_number(column: str) -> Column:
     """The cell reduced to its digits and dots, which also drops any sign or exponent."""
-    return _read(cell, cleaned=F.regexp_replace(cell, "[^0-9.]+", ""))
+    return _number_without(column, "[^0-9.]+")
 
 
-def is_censored(cell: Column) -> Column:
+def is_censored(column: str) -> Column:
     """Whether the cell gives only a bound, as in ``<5``."""
-    return cell.rlike(_CENSORING_MARK)
+    return F.col(column).rlike(_CENSORING_MARK)
+
+
+def _number_without(column: str, unwanted: str) -> Column:
+    """Nearly all cells are bare decimals, which are spared the cleaning."""
+    cleaned = f"regexp_replace(`{column}`, '{unwanted}', '')"
+    return _finite(f"CASE {_cast_if(f'`{column}`', _DECIMAL)} {_cast_if(cleaned, _NUMBER)} END")
+
+
+def _cast_if(text: str, pattern: str) -> str:
+    return rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN try_cast({text} AS double)"
+
 
+def _finite(value: str) -> Column:
+    """Infinity times zero is NaN, so one test catches both.
 
-def _read(cell: Column, cleaned: Column) -> Column:
-    value = cleaned.try_cast("double")
-    return F.when(cell.rlike(_SHORT_DECIMAL), cell.try_cast("double")).when(
-        cleaned.rlike(_NUMBER) & is_finite(value), value
-    )
+    Using the value twice outside any branch also makes Spark compute it once, in a method of its
+    own. Inlined, the code for several columns is too long for the JVM to compile.
+    """
+    return F.expr(f"nanvl({value} + {value} * 0D, NULL)")

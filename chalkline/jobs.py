@@ -3,13 +3,16 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
-def job[F: Callable[..., DataFrame]](function: F) -> F:
+def job(function: Job) -> Job:
     """Mark a function of ``(spark, data_dir)`` as a job. It stays a plain function."""
     _JOBS[function.__name__] = function
     return function

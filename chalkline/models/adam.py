@@ -10,7 +10,7 @@ BETAS = (0.9, 0.999)
 EPSILON = 1e-8
 RECORD_EVERY = 100
 
-type LossHistory = list[tuple[int, float]]
+LossHistory = list[tuple[int, float]]
 
 
 def minimise(

@@ -140,7 +140,7 @@ class FeatureEncoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, unscaled and without gaps. ``rows`` may be a stream."""
         values = ", ".join(f"double({name})" for name in NUMERIC_FEATURES + INDEX_COLUMNS)
-        complete = impute(self.labels.encode(rows), self.means)
+        complete = self.labels.encode(impute(rows, self.means))
         return complete.withColumn("features", F.expr(f"array({values})"))
 
     def save(self, folder: str) -> None:

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.columns import FEATURES, TARGET
-from chalkline.functions.arrays import computed_once
 from chalkline.functions.numbers import unmarked_number
+from chalkline.operators.cleaning import to_numbers
 from chalkline.operators.duplicates import last_per_key
 
 
 def with_target(history: DataFrame) -> DataFrame:
     """The rows whose readiness can be read, with it as ``target``; ``<5`` counts as 5."""
-    target = computed_once(unmarked_number(F.col(TARGET)))
-    return history.withColumn("target", target).where("target IS NOT NULL")
+    rows = to_numbers(history.withColumn("target", F.col(TARGET)), ["target"], unmarked_number)
+    return rows.where("target IS NOT NULL")
 
 
 def labelled_rows(history: DataFrame, years: Sequence[int]) -> DataFrame:

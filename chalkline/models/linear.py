@@ -10,13 +10,9 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.arrays import constant_array
 from chalkline.models import adam
 from chalkline.sources import storage
 
@@ -32,9 +28,8 @@ class LinearRegressor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``output`` for each row's ``inputs``."""
-        terms = F.zip_with("inputs", constant_array(self.weights, "double"), lambda x, w: x * w)
-        total = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
-        return rows.withColumn("output", total)
+        terms = (f"inputs[{at}] * double('{weight}')" for at, weight in enumerate(self.weights))
+        return rows.withColumn("output", F.expr(" + ".join(terms)) + self.intercept)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights."""
@@ -73,9 +68,17 @@ def fit_by_epochs(
 
 def _mean_products(scaled: DataFrame, width: int) -> np.ndarray:
     """The mean of v·vᵀ over the examples, where v is the inputs, then 1, then the label."""
-    vectors = scaled.select(array_to_vector(F.expr("concat(inputs, array(1D, label))")).alias("v"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=width + 2)
-    sums = matrix.computeGramianMatrix().toArray()
+    size = width + 2
+    products = ", ".join(f"sum(col * v[{at}])" for at in range(size))
+    matrix_rows = (
+        scaled.selectExpr("concat(inputs, array(1D, label)) AS v")
+        .selectExpr("v", "posexplode_outer(v)")
+        .groupBy("pos")
+        .agg(F.expr(f"array({products})"))
+    )
+    sums = np.zeros((size, size))
+    for at, values in matrix_rows.collect():
+        sums[at] = values
     return sums / max(sums[width, width], 1.0)
 
 

@@ -11,7 +11,6 @@ import numpy as np
 from chalkline.columns import FEATURES
 
 UNITS = 64
-DROPOUT = 0.2
 
 # The parts of the flat weights. A layer's rows are its input, forget, candidate and output gates.
 SHAPES = {
@@ -47,13 +46,13 @@ def outputs(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
 
 
 def squared_error_and_gradient(
-    weights: np.ndarray, block: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    weights: np.ndarray, block: np.ndarray, labels: np.ndarray, dropout: float, seed: list[int]
 ) -> tuple[float, np.ndarray]:
     """The summed squared error of a block, with dropout between the layers, and its gradient."""
     *layers, out_weights, out_bias = parts(weights)
     lower, lower_trace = _forward(layers[:3], block)
-    kept = random.random(lower.shape, np.float32) >= DROPOUT
-    mask = kept * weights.dtype.type(1 / (1 - DROPOUT))
+    kept = np.random.default_rng(seed).random(lower.shape, np.float32) >= dropout
+    mask = kept * weights.dtype.type(1 / (1 - dropout))
     upper, upper_trace = _forward(layers[3:], lower * mask)
     errors = out_weights @ upper[-1] + out_bias - labels
 

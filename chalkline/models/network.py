@@ -1,9 +1,10 @@
 """The recurrent network on Spark: scoring in Arrow batches, and data-parallel training."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -13,17 +14,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models import adam, lstm
+from chalkline.session import ship_package
 from chalkline.sources import storage
 
+DROPOUT = 0.2
+
 # Sequences per block: few enough for the intermediate arrays to stay in the processor's cache.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 128
 # A training task takes at most this many sequences, about 80 MB.
 TASK_ROWS = 500_000
 # Up to this many sequences, an epoch takes less time than starting a Spark job for it.
 SINGLE_TASK_ROWS = 2048
 
 # A block's number, its sequences and their labels.
-type Block = tuple[tuple[int, int], np.ndarray, np.ndarray]
+Block = tuple[tuple[int, int], np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class RecurrentRegressor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``output`` for each row's ``inputs``, which must have equally many steps."""
+        ship_package(rows.sparkSession)
         weights = self.weights
 
         @F.arrow_udf("double")
@@ -58,67 +63,83 @@ class RecurrentRegressor:
 
 
 def fit_network(
-    scaled: DataFrame, width: int, epochs: int = adam.EPOCHS, seed: int = 0
+    scaled: DataFrame,
+    width: int,
+    epochs: int = adam.EPOCHS,
+    dropout: float = DROPOUT,
+    seed: int = 0,
 ) -> tuple[RecurrentRegressor, adam.LossHistory]:
     """Train on the mean squared error of all examples, with one Spark job per epoch.
 
     The examples stay on the executors, packed into blocks. Each epoch sends out the weights and
     sums the tasks' gradients in a tree. A lost executor's blocks are packed again from a
     checkpoint, and dropout is seeded by epoch and block, so a retried task repeats its result.
+    Examples that are too few for a second task have nothing to sum, and their task keeps going.
     """
+    ship_package(scaled.sparkSession)
     examples = storage.checkpoint(scaled.select("inputs", "label"))
-    count = examples.count()
-    bound = 1 / math.sqrt(lstm.UNITS)
-    start = np.random.default_rng(seed).uniform(-bound, bound, sum(lstm.SIZES))
+    run = _Training(examples.count(), epochs, dropout, seed)
+    if run.count <= SINGLE_TASK_ROWS:
+        own_blocks = _pack(examples, tasks=1).glom()
+        fits = own_blocks.map(lambda own: run.descend(partial(run.sum_blocks, own)))
+        weights, history = fits.first()
+        return RecurrentRegressor(weights), history
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(run.count / BLOCK_ROWS)), math.ceil(run.count / TASK_ROWS))
+    blocks = _pack(examples, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights, history = run.descend(partial(run.sum_tasks, blocks))
+    finally:
+        blocks.unpersist()
+    return RecurrentRegressor(weights), history
+
+
+@dataclass(frozen=True)
+class _Training:
+    """A training run over ``count`` examples. A sum is a squared error followed by its gradient."""
+
+    count: int
+    epochs: int
+    dropout: float
+    seed: int
 
-    def train(total) -> tuple[np.ndarray, adam.LossHistory]:
+    def descend(
+        self, total: Callable[[np.ndarray, int], np.ndarray]
+    ) -> tuple[np.ndarray, adam.LossHistory]:
         def evaluate(weights: np.ndarray, epoch: int) -> tuple[float, np.ndarray]:
-            means = total(weights.astype(np.float32), (seed, epoch)) / max(count, 1)
+            means = total(weights.astype(np.float32), epoch) / max(self.count, 1)
             return means[0], means[1:]
 
-        return adam.minimise(evaluate, start, epochs)
+        bound = 1 / math.sqrt(lstm.UNITS)
+        start = np.random.default_rng(self.seed).uniform(-bound, bound, sum(lstm.SIZES))
+        return adam.minimise(evaluate, start, self.epochs)
 
-    if count <= SINGLE_TASK_ROWS:
-        own_blocks = _pack(examples, tasks=1).glom()
-        weights, history = own_blocks.map(
-            lambda blocks: train(lambda *epoch: _sum_blocks(blocks, *epoch))
-        ).first()
-    else:
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(count / BLOCK_ROWS)), math.ceil(count / TASK_ROWS))
-        blocks = _pack(examples, tasks).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            weights, history = train(lambda *epoch: _sum_tasks(blocks, *epoch))
-        finally:
-            blocks.unpersist()
-    return RecurrentRegressor(weights), history
+    def sum_tasks(self, blocks: RDD[Block], weights: np.ndarray, epoch: int) -> np.ndarray:
+        sums = blocks.mapPartitions(lambda own: [self.sum_blocks(own, weights, epoch)])
+        # Each node of the tree adds up to 64 sums.
+        levels = math.ceil(math.log(sums.getNumPartitions(), 64))
+        return sums.treeReduce(np.add, depth=max(levels, 1))
+
+    def sum_blocks(self, blocks: Iterable[Block], weights: np.ndarray, epoch: int) -> np.ndarray:
+        total = np.zeros(1 + len(weights))
+        for number, block, labels in blocks:
+            error, gradient = lstm.squared_error_and_gradient(
+                weights, block, labels, self.dropout, seed=[self.seed, epoch, *number]
+            )
+            total[0] += error
+            total[1:] += gradient
+        return total
 
 
 def _pack(examples: DataFrame, tasks: int) -> RDD[Block]:
     """An RDD, since it can keep ready numpy arrays that every epoch reads without converting."""
 
-    def pack(task: int, rows: Iterable[Row]) -> Iterator[Block]:
-        for number, chunk in enumerate(batched(rows, BLOCK_ROWS)):
+    def pack(task: int, rows: Iterator[Row]) -> Iterator[Block]:
+        chunks = iter(lambda: list(islice(rows, BLOCK_ROWS)), [])
+        for number, chunk in enumerate(chunks):
             inputs, labels = (np.array(values, np.float32) for values in zip(*chunk, strict=True))
             yield (task, number), lstm.as_block(inputs), labels
 
-    spread = examples.repartition(tasks).sortWithinPartitions("label", "inputs")
-    return spread.rdd.mapPartitionsWithIndex(pack)
-
-
-def _sum_tasks(blocks: RDD[Block], weights: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
-    sums = blocks.mapPartitions(lambda own: [_sum_blocks(own, weights, seed)])
-    # One level of the tree takes up to 64 gradients.
-    levels = math.ceil(math.log(sums.getNumPartitions(), 64))
-    return sums.treeReduce(np.add, depth=max(levels, 1))
-
-
-def _sum_blocks(blocks: Iterable[Block], weights: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
-    """The blocks' squared error, followed by its gradient."""
-    total = np.zeros(1 + len(weights))
-    for number, block, labels in blocks:
-        random = np.random.default_rng([*seed, *number])
-        error, gradient = lstm.squared_error_and_gradient(weights, block, labels, random)
-        total[0] += error
-        total[1:] += gradient
-    return total
+    divided = examples.repartition(tasks).sortWithinPartitions("label", "inputs")
+    return divided.rdd.mapPartitionsWithIndex(pack)

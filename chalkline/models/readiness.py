@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.columns import FEATURES
+from chalkline.columns import FEATURES, TRAINING_YEARS
 from chalkline.models.adam import LossHistory
 from chalkline.models.encoding import FeatureEncoder
 from chalkline.models.examples import single_steps
@@ -15,10 +15,11 @@ from chalkline.models.linear import LinearRegressor, fit_by_epochs, fit_ridge
 from chalkline.models.network import RecurrentRegressor, fit_network
 from chalkline.models.scaling import Scaler
 from chalkline.models.trees import TreeRegressor, fit_trees
+from chalkline.operators.sizing import spread
 from chalkline.sources import storage
 from chalkline.sources.versions import latest_version, new_version
 
-type Regressor = LinearRegressor | TreeRegressor | RecurrentRegressor
+Regressor = LinearRegressor | TreeRegressor | RecurrentRegressor
 
 # The ways to fit a regressor. Each takes scaled ``inputs`` and ``label``, and the inputs' number.
 METHODS: dict[str, Callable[..., tuple[Regressor, LossHistory]]] = {
@@ -42,6 +43,7 @@ class ReadinessModel:
     scaler: Scaler
     regressor: Regressor
     loss_history: LossHistory = field(default_factory=list)
+    fitted_steps: int = len(TRAINING_YEARS)
 
     @classmethod
     def fit(
@@ -56,16 +58,18 @@ class ReadinessModel:
         width = steps * len(FEATURES)
         scaler = Scaler.fit(examples)
         if scaler is None:
-            return cls(encoder, Scaler(), LinearRegressor([0.0] * width, 0.0))
+            return cls(encoder, Scaler(), LinearRegressor([0.0] * width, 0.0), fitted_steps=steps)
         scaled = examples.select(
-            scaler.inputs(F.col("steps")).alias("inputs"),
+            scaler.inputs(steps).alias("inputs"),
             scaler.scale_target(F.col("target")).alias("label"),
         )
-        return cls(encoder, scaler, *METHODS[method](scaled, width, **options))
+        return cls(encoder, scaler, *METHODS[method](scaled, width, **options), fitted_steps=steps)
 
-    def score_examples(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_pct_ccr`` for each example's ``steps``."""
-        scaled = examples.withColumn("inputs", self.scaler.inputs(F.col("steps")))
+    def score_examples(self, examples: DataFrame, steps: int = len(TRAINING_YEARS)) -> DataFrame:
+        """Add ``predicted_pct_ccr`` to examples of so many ``steps``."""
+        if steps != self.fitted_steps and not isinstance(self.regressor, RecurrentRegressor):
+            raise ValueError(f"This model takes sequences of {self.fitted_steps}, not {steps}.")
+        scaled = spread(examples).withColumn("inputs", self.scaler.inputs(steps))
         return (
             self.regressor.predict(scaled)
             .withColumn("predicted_pct_ccr", self.scaler.restore_target(F.col("output")))
@@ -74,11 +78,15 @@ class ReadinessModel:
 
     def score_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_pct_ccr`` for each raw row, as one step. ``rows`` may be a stream."""
-        return self.score_examples(single_steps(self.encoder.encode(rows)))
+        return self.score_examples(single_steps(self.encoder.encode(rows)), steps=1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store all parts as one new version, so that no reader gets a mix of old and new."""
-        summary = {"regressor": type(self.regressor).__name__, "loss_history": self.loss_history}
+        summary = {
+            "regressor": type(self.regressor).__name__,
+            "loss_history": self.loss_history,
+            "fitted_steps": self.fitted_steps,
+        }
         with new_version(spark, path) as folder:
             self.encoder.save(folder)
             self.scaler.save(spark, folder)
@@ -95,4 +103,5 @@ class ReadinessModel:
             Scaler.load(spark, folder),
             _REGRESSORS[summary["regressor"]].load(spark, folder),
             [tuple(entry) for entry in summary["loss_history"]],
+            summary["fitted_steps"],
         )

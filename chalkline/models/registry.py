@@ -14,17 +14,23 @@ from chalkline.models.readiness import ReadinessModel
 from chalkline.models.scaling import Scaler
 from chalkline.sources.literals import small_table
 from chalkline.sources.stored import StoredTable
+from chalkline.sources.tables import read_table
 
 # A row holds all of a model's labels, so there is a limit to how many it can take.
 MAX_LABELS_PER_ROW = 2_000_000
 
 
-def current_model(saved_models: DataFrame) -> ReadinessModel:
-    """The network with the greatest ``model_id``."""
-    row = saved_models.orderBy(F.desc("model_id")).first()
+def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ReadinessModel:
+    """The model that a training job saved in ``model_dir``, or else the current network.
+
+    The current network is the one with the greatest ``model_id`` in ``saved_models``.
+    """
+    if model_dir:
+        return ReadinessModel.load(spark, model_dir)
+    row = read_table(spark, data_dir, "saved_models").orderBy(F.desc("model_id")).first()
     if row is None:
         raise ValueError("There is no saved model.")
-    return _from_row(saved_models.sparkSession, row)
+    return _from_row(spark, row)
 
 
 def all_models(saved_models: DataFrame) -> dict[int, ReadinessModel]:
@@ -37,7 +43,7 @@ def register(model: ReadinessModel, saved_models: StoredTable) -> int:
     """Add a network to the table under the next id, which makes it current, and return that id."""
     labels = model.encoder.labels
     if sum(labels.sizes.values()) > MAX_LABELS_PER_ROW:
-        raise ValueError("The labels do not fit in one row; serve this model from its own folder.")
+        raise ValueError("The labels do not fit in one row; serve this model by its model_dir.")
     model_id = (saved_models.read().agg(F.max("model_id")).first()[0] or 0) + 1
 
     values = {f"{feature}_labels": [""] * size for feature, size in labels.sizes.items()}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chalkline.columns import FEATURES
 from chalkline.functions.aggregates import steady_deviation, steady_mean
-from chalkline.functions.arrays import constant_array
 from chalkline.sources import storage
 
 # Added to every deviation, so that a constant scales to 0 instead of dividing by zero.
@@ -37,14 +36,22 @@ class Scaler:
         *x_std, y_std = (deviation + DEVIATION_FLOOR for _, _, deviation in rows)
         return cls(x_mean, x_std, y_mean, y_std)
 
-    def scale_step(self, step: Column) -> Column:
-        """One feature vector, standardised."""
-        means, deviations = (constant_array(of, "double") for of in (self.x_mean, self.x_std))
-        return F.transform(step, lambda value, at: (value - means[at]) / deviations[at])
+    def scale_steps(self, *steps: str) -> Column:
+        """The feature vectors in these SQL expressions, standardised and laid end to end.
 
-    def inputs(self, steps: Column) -> Column:
-        """All steps, standardised and laid end to end, as the regressors take them."""
-        return F.flatten(F.transform(steps, lambda step: self.scale_step(step)))
+        Spelling out the elements lets Spark compile them; it only interprets ``transform``.
+        """
+        statistics = list(enumerate(zip(self.x_mean, self.x_std, strict=True)))
+        scaled = ", ".join(
+            f"({step}[{at}] - double('{mean}')) / double('{deviation}')"
+            for step in steps
+            for at, (mean, deviation) in statistics
+        )
+        return F.expr(f"array({scaled})")
+
+    def inputs(self, steps: int) -> Column:
+        """What a regressor takes for an example with so many ``steps``."""
+        return self.scale_steps(*(f"steps[{at}]" for at in range(steps)))
 
     def scale_target(self, target: Column) -> Column:
         """The target, standardised."""

@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-type Annotator = Callable[[list[str], str], Sequence[str | None]]
+from chalkline.session import ship_package
+
+Annotator = Callable[[list[str], str], Sequence[str | None]]
 
 
 def annotate(
@@ -28,4 +30,5 @@ def annotate(
                     raise ValueError(f"Got {len(replies)} replies to {asked.num_rows} prompts.")
                 yield asked.append_column("reply", pa.array(replies, asked["prompt"].type))
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(ask, StructType([*rows.schema, StructField("reply", StringType())]))

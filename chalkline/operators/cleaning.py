@@ -10,18 +10,18 @@ from chalkline.functions.numbers import finite, number
 
 
 def to_numbers(
-    rows: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column] = number
+    rows: DataFrame, columns: Sequence[str], rule: Callable[[str], Column] = number
 ) -> DataFrame:
     """Replace the columns by finite doubles or null: text is read by ``rule``, NaN becomes null.
 
-    The rule is applied to an array of the cells. One copy per column would generate a method too
-    long for the JVM to compile, and a filter on the results would parse every cell twice.
+    Each cell is parsed once, even if a filter on the results follows.
     """
     types = dict(rows.dtypes)
     text = [name for name in columns if types[name] == "string"]
-    values = {name: finite(F.col(name).cast("double")) for name in columns if name not in text}
+    values = {name: finite(name) for name in columns if name not in text}
     if text:
-        rows = rows.withColumn("_numbers", computed_once(F.transform(F.array(*text), rule)))
+        rows = rows.withColumn("_numbers", F.array(*map(rule, text)))
+        rows = rows.withColumn("_numbers", computed_once(F.col("_numbers")))
         values |= {name: F.expr(f"_numbers[{at}]") for at, name in enumerate(text)}
     return rows.withColumns(values).drop("_numbers")
 

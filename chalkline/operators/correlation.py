@@ -1,9 +1,10 @@
-"""Pearson correlations per group, for any number of column pairs in one aggregation.
+"""Pearson correlations per group, for any number of column pairs in one pass.
 
 Every task reduces its rows to a few running moments per group, so only those are shuffled,
 however large a group is. The operators also work on streams.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 from chalkline.functions.aggregates import steady_deviation
 from chalkline.functions.arrays import constant_array
 
-type Pair = tuple[str, str]
+Pair = tuple[str, str]
+
+# Spark generates code for an aggregation of up to 100 fields, keys included; a wider one runs
+# about five times slower. These are the fields to use, and those that the moments take.
+_FIELDS_PER_PART, _FIELDS_PER_MEASURE, _FIELDS_PER_PAIR = 84, 7, 4
 
 # A predictor with less than this share of its variance left is a mix of earlier ones.
 _COLLINEAR = 1e-13
@@ -29,19 +34,7 @@ def correlations(
     """
     measures = list(dict.fromkeys(name for pair in pairs for name in pair))
     products = sorted({tuple(sorted(pair)) for pair in pairs if pair[0] != pair[1]})
-    means = ", ".join(f"avg(`{name}`)" for name in measures)
-    covariances = ", ".join(f"covar_pop(`{x}`, `{y}`)" for x, y in products)
-    moments = (
-        rows.dropna(subset=measures)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*map(steady_deviation, measures)).alias("_deviations"),
-            F.expr(f"array({means}) AS _means"),
-            F.expr(f"CAST(array({covariances}) AS array<double>) AS _covariances"),
-        )
-        .where(F.col("n") >= min_rows)
-    )
+    moments = _moments(rows.dropna(subset=measures), measures, products, by)
     cells = [
         {
             "measure_x": x,
@@ -53,7 +46,8 @@ def correlations(
         for x, y in pairs
     ]
     cell_type = "struct<measure_x: string, measure_y: string, _x: int, _y: int, _xy: int>"
-    return moments.select("*", F.inline(constant_array(cells, cell_type))).selectExpr(
+    groups = moments.where(f"n >= {min_rows}")
+    return groups.select("*", F.inline(constant_array(cells, cell_type))).selectExpr(
         *by,
         "measure_x",
         "measure_y",
@@ -74,32 +68,16 @@ def correlation_matrix(
     return correlations(rows, list(product(measures, repeat=2)), by, min_rows).drop("mean_x")
 
 
-def pair_correlations(
-    rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str], min_rows: int = 1
-) -> DataFrame:
-    """One row per group and pair, with ``pair`` reading like ``ratio vs pct_ccr``."""
-    return correlations(rows, pairs, by, min_rows).selectExpr(
-        *by, "concat(measure_x, ' vs ', measure_y) AS pair", "n", "r"
-    )
-
+def as_named_pairs(cells: DataFrame, by: Sequence[str], first: str, second: str) -> DataFrame:
+    """Correlations with their two name columns joined into a ``pair``, as in ``a vs b``."""
+    return cells.selectExpr(*by, f"concat({first}, ' vs ', {second}) AS pair", "n", "r")
 
-def mean_absolute_correlations(
-    rows: DataFrame, xs: Sequence[str], ys: Sequence[str], by: Sequence[str], min_rows: int = 1
-) -> DataFrame:
-    """Per group, how strongly each of ``xs`` goes with all of ``ys``.
 
-    Gives ``measure_x``, ``n``, ``mean_x``, ``avg_abs_correlation`` over the pairs that have a
-    correlation, and their number as ``defined_pairs``. Averaging needs no second shuffle.
-    """
-    return (
-        correlations(rows, list(product(xs, ys)), by, min_rows)
-        .groupBy(*by, "measure_x")
-        .agg(
-            F.first("n").alias("n"),
-            F.first("mean_x").alias("mean_x"),
-            F.avg(F.abs("r")).alias("avg_abs_correlation"),
-            F.count("r").cast("int").alias("defined_pairs"),
-        )
+def mean_absolute(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of correlations, the ``avg_abs_correlation`` of its ``defined_pairs``."""
+    return cells.groupBy(*by).agg(
+        F.avg(F.abs("r")).alias("avg_abs_correlation"),
+        F.count("r").cast("int").alias("defined_pairs"),
     )
 
 
@@ -120,8 +98,7 @@ def explained_variance(
     variables = [target, *(name for added in stages.values() for name in added)]
     size = len(variables)
     names = constant_array(variables, "string")
-    cell = F.struct(F.array_position(names, F.col("measure_x")),
-                    F.array_position(names, F.col("measure_y")), "r")
+    cell = F.struct(*(F.array_position(names, F.col(f"measure_{axis}")) for axis in "xy"), "r")
     fits = (
         correlation_matrix(rows, variables, by, min_rows)
         .groupBy(*by, "n")
@@ -138,3 +115,43 @@ def explained_variance(
         fits = fits.withColumn("_matrix", F.expr(remainder))
         fits = fits.withColumn(name, F.expr("if(_matrix[0] < 0, 1D, 1 - _matrix[0])"))
     return fits.drop("_matrix")
+
+
+def _moments(
+    rows: DataFrame, measures: Sequence[str], pairs: Sequence[Pair], by: Sequence[str]
+) -> DataFrame:
+    """Per group: ``n``, the measures' ``_means`` and ``_deviations``, the pairs' ``_covariances``.
+
+    Each row is counted once per part, for that part's share of the measures and pairs. The
+    parts' short arrays are then joined up.
+    """
+    fields = _FIELDS_PER_MEASURE * len(measures) + _FIELDS_PER_PAIR * len(pairs)
+    parts = math.ceil(fields / _FIELDS_PER_PART)
+
+    def slots(prefix: str, names: Sequence[str]) -> dict[str, str]:
+        """Columns that hold the first share of the names in part 0, the next in part 1, ..."""
+        width = math.ceil(len(names) / parts)
+        choices = (
+            " ".join(f"WHEN {part} THEN `{name}`" for part, name in enumerate(names[slot::width]))
+            for slot in range(width)
+        )
+        return {f"{prefix}{at}": f"CASE _part {choice} END" for at, choice in enumerate(choices)}
+
+    own = slots("_own", measures)
+    left, right = slots("_left", [x for x, _ in pairs]), slots("_right", [y for _, y in pairs])
+    arrays = {
+        "_means": [F.avg(name) for name in own],
+        "_deviations": [steady_deviation(name) for name in own],
+        "_covariances": [F.expr(f"covar_pop({x}, {y})") for x, y in zip(left, right, strict=True)],
+    }
+    shares = (
+        rows.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS _part")
+        .selectExpr(*by, "_part", *(f"{of} AS {name}" for name, of in (own | left | right).items()))
+        .groupBy(*by, "_part")
+        .agg(F.count("*").alias("n"), *(F.array(of).alias(name) for name, of in arrays.items()))
+    )
+    if parts == 1:
+        return shares
+    in_order = "flatten(sort_array(collect_list(struct(_part, {0}))).{0}) AS {0}"
+    joined_up = (F.expr(in_order.format(name)) for name in arrays)
+    return shares.groupBy(*by).agg(F.max("n").alias("n"), *joined_up)

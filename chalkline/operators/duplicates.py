@@ -1,11 +1,13 @@
 """Choosing among rows that share a key.
 
-All are aggregations, so each task reduces its own rows before the shuffle and a key with very
-many rows costs no more than any other.
+Each task reduces its own rows before the shuffle, so a key with very many rows costs no more
+than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,20 @@ def drop_all_copies(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass on each id of a stream once, however far apart its copies arrive.
+
+    Spark's streaming ``dropDuplicates`` sends every copy to the task that holds the id's state.
+    Each Arrow batch is therefore reduced to its distinct ids first.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return stream.mapInArrow(distinct_in_batch, stream.schema).dropDuplicates([id_column])
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.sizing import estimated_bytes, measured_bytes
 from chalkline.sources.storage import checkpoint
 
-SALTS = 32
+# Salts per partition's worth of a hot key's rows. Several, as some will hash to the same task.
+_SALTS_PER_PARTITION = 4
+_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -25,7 +28,7 @@ def lookup_join(
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(table) > limit:
         table = checkpoint(table)
-        if _measured_bytes(table) > limit:
+        if measured_bytes(table) > limit:
             return _shuffled_join(rows, table, on, how)
     return rows.join(F.broadcast(table), list(on), how)
 
@@ -65,35 +68,41 @@ def audit_matches(
     return lookup_join(keys, per_key, on).fillna(0, list(counts)).withColumn("status", status)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark derives from the input files when it plans a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = " + ".join(
-        f"8 + coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in table.columns
-    )
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
 def _shuffled_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle both sides so that no task has to take all rows of one key.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. Joining on a struct of the keys
     ensures both, as no step before or after is partitioned by that struct. Where adaptive
-    execution is off, as in streams, a salt in the struct does the splitting.
+    execution is off, as in stateful streams, hot keys are salted instead.
     """
-    row_key, table_key = list(on), list(on)
-    if not _splits_hot_partitions(rows):
-        row_key.append(F.pmod(F.hash(*rows.columns), F.lit(SALTS)).alias("_salt"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        table_key.append("_salt")
     others = [name for name in rows.columns if name not in on]
-    keyed_rows = rows.select(*on, *others, F.struct(*row_key).alias("_key"))
-    keyed_table = table.withColumn("_key", F.struct(*table_key)).drop(*table_key)
-    return keyed_rows.join(keyed_table, "_key", how).drop("_key")
+    rows = rows.select(*on, *others, F.struct(*on).alias("_key"))
+    table = table.withColumn("_key", F.struct(*on)).drop(*on)
+    if _splits_hot_partitions(rows):
+        return rows.join(table, "_key", how).drop("_key")
+    rows, table = _with_salt_counts(rows, table)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), "_salts"))
+    repeated = table.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.join(repeated, ["_key", "_salt"], how).drop("_key", "_salt", "_salts")
+
+
+def _with_salt_counts(rows: DataFrame, table: DataFrame) -> list[DataFrame]:
+    """Add to both sides ``_salts``, the number of pieces into which to split each ``_key``.
+
+    A key is hot if it has more rows than an average partition, so there are fewer hot keys than
+    partitions and they can be broadcast. A stream's keys cannot be counted, and all get salted.
+    """
+    if rows.isStreaming:
+        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    counts = checkpoint(rows.groupBy("_key").count())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
+    salts = F.ceil(F.col("count") * _SALTS_PER_PARTITION / per_partition).cast("int")
+    hot = counts.where(F.col("count") > per_partition).select("_key", salts.alias("_salts"))
+    return [
+        side.join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1}) for side in (rows, table)
+    ]
 
 
 def _splits_hot_partitions(rows: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from chalkline.functions.arrays import constant_array
 from chalkline.operators.joins import lookup_join
 from chalkline.sources.storage import checkpoint
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33

@@ -7,7 +7,7 @@ from chalkline.columns import COHORT_KEY, LATEST_YEAR, MEASURED_FEATURES
 from chalkline.functions.text import display_label
 from chalkline.jobs import job
 from chalkline.models.evaluation import with_residual
-from chalkline.models.registry import current_model
+from chalkline.models.registry import serving_model
 from chalkline.operators.cleaning import to_numbers, where_equal
 from chalkline.operators.joins import lookup, lookup_join
 from chalkline.operators.ranking import with_place
@@ -66,14 +66,14 @@ def fill_request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the completed forms with the current network, beside the published actual if any.
 
     Forms that ask about a year outside ``YEAR_RANGE`` are rejected.
     """
-    network = current_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, model_dir)
     forms = _completed(spark, data_dir).where(F.col("school_year").between(*YEAR_RANGE))
-    answers = network.score_rows(forms).select("request_id", *COHORT_KEY, "predicted_pct_ccr")
+    answers = model.score_rows(forms).select("request_id", *COHORT_KEY, "predicted_pct_ccr")
     actuals = (
         read_table(spark, data_dir, "published_predictions")
         .groupBy(*COHORT_KEY)

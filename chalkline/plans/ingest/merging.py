@@ -4,25 +4,20 @@ Results find their directory entry by school name, and the entry's city finds th
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.columns import (
-    CRIME_COLUMNS,
-    LATEST_YEAR,
-    MERGED_COLUMNS,
-    RATIO_COLUMNS,
-    RESULT_COLUMNS,
-)
+from chalkline.columns import LATEST_YEAR, MERGED_COLUMNS, RATIO_COLUMNS, RESULT_COLUMNS
 from chalkline.functions.numbers import number
 from chalkline.functions.text import academic_year, with_aliases, year_in_name
 from chalkline.jobs import job
 from chalkline.operators.duplicates import drop_all_copies, last_per_key
 from chalkline.operators.joins import lookup, lookup_join
 from chalkline.plans.ingest import conversion
-from chalkline.session import run_together
+from chalkline.session import checkpoint_together, run_together
 from chalkline.sources.storage import output_folder
 from chalkline.sources.stored import StoredTable, save
 from chalkline.sources.tables import read_table
@@ -81,10 +76,7 @@ def merge_results(
     reports: DataFrame,
     city_aliases: Mapping[str, str] = CITY_ALIASES,
 ) -> DataFrame:
-    """One row per result and crime report of its city and year, or one if there is no report.
-
-    ``results`` may be a stream.
-    """
+    """One row per result and crime report of its city and year, or one if there is no report."""
     located = (
         with_directory(results, entries, F.col("school_year"))
         .withColumn("city", F.lower("city"))
@@ -157,24 +149,27 @@ def preprocess_source_files(
     if steps not in ("convert", "merge", "both"):
         raise ValueError(f"steps must be convert, merge or both, not {steps!r}.")
     out_dir = output_folder(spark, out_dir)
-    converted = conversion.converted_results(spark, out_dir)
-    if steps != "merge":
-        converted.write(conversion.parse_results(read_table(spark, data_dir, "result_lines")))
-    elif not converted.exists():
-        raise FileNotFoundError(f"There are no converted results in {out_dir} to merge.")
-    results = converted.read()
     if steps == "convert":
-        return results
-    entries, reports = delivered_lookups(spark, data_dir)
+        return conversion.convert_result_files(spark, data_dir, out_dir)
+
+    def converted() -> DataFrame:
+        if steps == "both":
+            return conversion.convert_result_files(spark, data_dir, out_dir)
+        if not (earlier := conversion.converted_results(spark, out_dir)).exists():
+            raise FileNotFoundError(f"There are no converted results in {out_dir} to merge.")
+        return earlier.read()
+
+    lookups = partial(delivered_lookups, spark, data_dir)
+    results, (entries, reports) = run_together(spark, converted, lookups)
     merged = merge_results(results, entries, reports, city_aliases)
     return _store_merged(merged, LINE_IDS, results, entries, out_dir)
 
 
-def delivered_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def delivered_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The current directory entries and the crime reports, straight from their raw files."""
     directory = conversion.load_school_directory(spark, data_dir)
     reports = conversion.convert_crime_files(spark, data_dir)
-    return (
+    return checkpoint_together(
         current_entries(directory, order=["file_name", "line_no"]),
         reports.withColumnsRenamed({"file_name": "crime_file", "line_no": "crime_line"}),
     )
@@ -192,7 +187,7 @@ def pupil_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "school_year",
         academic_year(F.col("school_year")).alias("academic_year"),
         "ratio_text",
-        number(F.col("ratio_text")).alias("ratio"),
+        number("ratio_text").alias("ratio"),
     )
 
 

@@ -31,7 +31,7 @@ def read_labelled(spark: SparkSession, data_dir: str, years: Sequence[int]) -> D
 def clean_readiness_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readiness percentage into a numeric target, and tell where it was censored."""
     rows = with_target(read_table(spark, data_dir, "cohort_years"))
-    censored = is_censored(F.col(TARGET)).alias("censored")
+    censored = is_censored(TARGET).alias("censored")
     return rows.select("row_id", "school_year", "school_code", "target", censored)
 
 

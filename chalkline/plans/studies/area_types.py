@@ -1,52 +1,52 @@
 """The area type study: the grade span study for every kind of area, and its worst-hit schools."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.columns import CRIME_MEASURES, MEASURES
 from chalkline.jobs import job
-from chalkline.operators.correlation import correlation_matrix
+from chalkline.operators.correlation import as_named_pairs, correlations, mean_absolute
 from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.studies.common import (
     ALL_TESTS,
     MIN_ROWS,
-    crime_impact,
-    education_vs_crime,
+    crime_correlations,
+    crime_part,
     read_selection,
     with_measures,
     write_report,
 )
 from chalkline.plans.studies.safety import SCHOOL, crime_levels
-from chalkline.session import cached
+from chalkline.session import cached, checkpoint_together
 from chalkline.sources.storage import checkpoint
 
 _SPAN = ["area_type", "grade_span"]
+_SUBJECT = [*_SPAN, "subject"]
 _LIST = ["area_type", "crime"]
 
 
-def subject_comparison(rows: DataFrame) -> DataFrame:
-    """Every education and crime pair per area type, span and subject."""
-    by = [*_SPAN, "subject"]
-    return education_vs_crime(rows.dropna(subset=by), by)
+def subject_correlations(rows: DataFrame) -> DataFrame:
+    """Each crime against each education measure, per area type, span and subject."""
+    return crime_correlations(rows.dropna(subset=_SUBJECT), _SUBJECT)
 
 
-def span_matrices(rows: DataFrame) -> DataFrame:
-    """The correlation matrix of each area type and span."""
-    return correlation_matrix(rows.dropna(subset=_SPAN), MEASURES, _SPAN, MIN_ROWS)
+def span_correlations(rows: DataFrame) -> DataFrame:
+    """Every measure against every other, per area type and span."""
+    pairs = list(product(MEASURES, repeat=2))
+    return correlations(rows.dropna(subset=_SPAN), pairs, _SPAN, MIN_ROWS)
 
 
-def subject_impact(rows: DataFrame) -> DataFrame:
-    """Each crime's mean absolute correlation per area type, subject and span."""
-    by = ["area_type", "subject", "grade_span"]
-    impact = crime_impact(rows.dropna(subset=by), by)
-    return impact.select(*by, "crime", "avg_abs_correlation", "defined_pairs")
+def subject_impact(cells: DataFrame) -> DataFrame:
+    """From :func:`subject_correlations`, each crime's mean absolute correlation."""
+    return mean_absolute(cells, ["area_type", "subject", "grade_span", "crime"])
 
 
-def rate_and_impact(rows: DataFrame) -> DataFrame:
-    """Each crime's mean level beside its mean absolute correlation, from one aggregation."""
-    impact = crime_impact(rows.dropna(subset=_SPAN), _SPAN)
-    return impact.select(*_SPAN, "crime", "avg_crime_rate", "avg_abs_correlation")
+def rate_and_impact(cells: DataFrame) -> DataFrame:
+    """From a span's crime correlations, each crime's mean level and mean absolute correlation."""
+    return mean_absolute(cells, [*_SPAN, "crime", "avg_crime_rate"]).drop("defined_pairs")
 
 
 def highest_crime_names(rows: DataFrame, places: int) -> DataFrame:
@@ -66,7 +66,8 @@ def impact_overlay(rows: DataFrame, top: DataFrame) -> DataFrame:
     Only the rows of listed names need their measures read. Gaps in the grid are null.
     """
     listed_rows = with_measures(lookup_join(rows, top.select(SCHOOL), SCHOOL, "left_semi"))
-    impact = crime_impact(listed_rows.dropna(subset="grade_span"), [*SCHOOL, "grade_span"])
+    by = [*SCHOOL, "grade_span"]
+    impact = mean_absolute(crime_correlations(listed_rows.dropna(subset=by), by), [*by, "crime"])
     names = top.select(*_LIST, "school_name")
     # A map holds at most one entry per place on its list.
     by_name = F.map_from_entries(F.collect_list(F.struct("school_name", "avg_abs_correlation")))
@@ -85,17 +86,17 @@ def area_type_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 20
 ) -> DataFrame:
     """Write the six tables of the area type study from one scan; return its subject comparison."""
-    with (
-        cached(with_measures(_rows(spark, data_dir))) as rows,
-        cached(highest_crime_names(rows, places)) as top,
-    ):
+    with cached(with_measures(_rows(spark, data_dir))) as rows:
+        by_subject, by_span, top = checkpoint_together(
+            subject_correlations(rows), span_correlations(rows), highest_crime_names(rows, places)
+        )
         tables = {
-            "area_type_correlations": lambda: subject_comparison(rows),
-            "area_type_correlation_matrix": lambda: span_matrices(rows),
-            "area_type_crime_impact": lambda: subject_impact(rows),
-            "crime_rate_vs_impact": lambda: rate_and_impact(rows),
-            "top_crime_schools": lambda: top,
-            "top_crime_schools_overlay": lambda: impact_overlay(rows, top),
+            "area_type_correlations": as_named_pairs(by_subject, _SUBJECT, "edu_metric", "crime"),
+            "area_type_correlation_matrix": by_span.drop("mean_x"),
+            "area_type_crime_impact": subject_impact(by_subject),
+            "crime_rate_vs_impact": rate_and_impact(crime_part(by_span)),
+            "top_crime_schools": top,
+            "top_crime_schools_overlay": impact_overlay(rows, top),
         }
         return write_report(spark, out_dir, tables, "area_type")["area_type_correlations"].read()
 
@@ -103,19 +104,20 @@ def area_type_report(
 @job
 def area_type_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the eight measures per area type and grade span."""
-    return span_matrices(with_measures(_rows(spark, data_dir)))
+    return span_correlations(with_measures(_rows(spark, data_dir))).drop("mean_x")
 
 
 @job
 def area_type_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area type, subject and grade span, how strongly each crime goes with education."""
-    return subject_impact(with_measures(_rows(spark, data_dir)))
+    return subject_impact(subject_correlations(with_measures(_rows(spark, data_dir))))
 
 
 @job
 def crime_rate_vs_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area type and grade span, each crime's level beside its correlation with education."""
-    return rate_and_impact(with_measures(_rows(spark, data_dir)))
+    rows = with_measures(_rows(spark, data_dir)).dropna(subset=_SPAN)
+    return rate_and_impact(crime_correlations(rows, _SPAN))
 
 
 @job

@@ -1,6 +1,6 @@
 """The rows that the studies run on, and the steps that they share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES, MUNICIPALITY, TOTAL
 from chalkline.functions.numbers import digit_number
 from chalkline.jobs import job
-from chalkline.operators.cleaning import to_numbers, where_equal
-from chalkline.operators.correlation import mean_absolute_correlations, pair_correlations
+from chalkline.operators.cleaning import to_numbers, where_equal, where_listed
+from chalkline.operators.correlation import correlations
+from chalkline.operators.sizing import spread
 from chalkline.session import run_together
 from chalkline.sources.storage import output_folder
 from chalkline.sources.stored import StoredTable, save
@@ -36,7 +37,7 @@ def read_selection(
     """The ``columns`` and the unread measures of the selected rows of the history."""
     required = list(dict.fromkeys([*columns, *selection, *MEASURES]))
     history = read_history(spark, data_dir, required)
-    return where_equal(history, **selection).select(*columns, *MEASURES)
+    return spread(where_equal(history, **selection).select(*columns, *MEASURES))
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
@@ -47,32 +48,31 @@ def with_measures(rows: DataFrame) -> DataFrame:
     return to_numbers(rows, MEASURES, digit_number).dropna(subset=list(MEASURES))
 
 
-def crime_impact(rows: DataFrame, by: Sequence[str], min_rows: int = MIN_ROWS) -> DataFrame:
-    """Per group and ``crime``, its mean absolute correlation with the education measures."""
-    impact = mean_absolute_correlations(rows, CRIME_MEASURES, EDUCATION_MEASURES, by, min_rows)
-    return impact.withColumnsRenamed({"measure_x": "crime", "mean_x": "avg_crime_rate"})
+def crime_correlations(rows: DataFrame, by: Sequence[str], min_rows: int = MIN_ROWS) -> DataFrame:
+    """Per group, each ``crime`` against each ``edu_metric``: ``n``, ``r``, ``avg_crime_rate``."""
+    pairs = list(product(CRIME_MEASURES, EDUCATION_MEASURES))
+    return crime_part(correlations(rows, pairs, by, min_rows))
 
 
-def education_vs_crime(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the correlation of every ``pair`` of an education and a crime measure."""
-    return pair_correlations(rows, list(product(EDUCATION_MEASURES, CRIME_MEASURES)), by, MIN_ROWS)
+def crime_part(cells: DataFrame) -> DataFrame:
+    """What :func:`crime_correlations` gives, taken from correlations that include those pairs."""
+    part = where_listed(cells, measure_x=CRIME_MEASURES, measure_y=EDUCATION_MEASURES)
+    return part.withColumnsRenamed(
+        {"measure_x": "crime", "measure_y": "edu_metric", "mean_x": "avg_crime_rate"}
+    )
 
 
 def write_report(
-    spark: SparkSession,
-    out_dir: str | None,
-    tables: Mapping[str, Callable[[], DataFrame]],
-    folder_per: str,
+    spark: SparkSession, out_dir: str | None, tables: Mapping[str, DataFrame], folder_per: str
 ) -> dict[str, StoredTable]:
-    """Build and write a study's tables side by side, split by ``folder_per`` where they have it."""
+    """Write a study's tables side by side, split by ``folder_per`` where they have that column."""
     out_dir = output_folder(spark, out_dir)
 
-    def write(name: str) -> StoredTable:
-        table = tables[name]()
+    def write(name: str, table: DataFrame) -> StoredTable:
         split = folder_per if folder_per in table.columns else None
         return save(table, f"{out_dir}/{name}", folder_per=split)
 
-    written = run_together(spark, *(partial(write, name) for name in tables))
+    written = run_together(spark, *(partial(write, *entry) for entry in tables.items()))
     return dict(zip(tables, written, strict=True))
 
 

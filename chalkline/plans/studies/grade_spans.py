@@ -1,33 +1,28 @@
 """The grade span study: results in municipalities, by subject and the grades a school teaches."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES
+from chalkline.columns import CRIME_MEASURES, MEASURES
 from chalkline.jobs import job
-from chalkline.operators.correlation import correlation_matrix, correlations
+from chalkline.operators.correlation import correlation_matrix, mean_absolute
 from chalkline.operators.reshaping import pivot_mean
 from chalkline.plans.studies.common import (
     ALL_TESTS,
     IN_MUNICIPALITY,
     MIN_ROWS,
-    crime_impact,
+    crime_correlations,
     read_selection,
     with_measures,
     write_report,
 )
-from chalkline.session import cached
+from chalkline.session import cached, checkpoint_together
 
 _GROUP = ["subject", "grade_span"]
 
 
 def subject_correlations(rows: DataFrame) -> DataFrame:
     """Per subject and span, each ``crime`` against each ``edu_metric``."""
-    pairs = list(product(CRIME_MEASURES, EDUCATION_MEASURES))
-    return correlations(rows.dropna(subset=_GROUP), pairs, _GROUP, MIN_ROWS).selectExpr(
-        *_GROUP, "measure_x AS crime", "measure_y AS edu_metric", "n", "r"
-    )
+    return crime_correlations(rows.dropna(subset=_GROUP), _GROUP).drop("avg_crime_rate")
 
 
 def span_matrices(rows: DataFrame) -> DataFrame:
@@ -35,9 +30,9 @@ def span_matrices(rows: DataFrame) -> DataFrame:
     return correlation_matrix(rows.dropna(subset="grade_span"), MEASURES, ["grade_span"], MIN_ROWS)
 
 
-def subject_impact(rows: DataFrame) -> DataFrame:
-    """Per subject and span, each crime's mean absolute correlation in a column of its own."""
-    impact = crime_impact(rows.dropna(subset=_GROUP), _GROUP).dropna(subset="avg_abs_correlation")
+def subject_impact(cells: DataFrame) -> DataFrame:
+    """From :func:`subject_correlations`, each crime's mean absolute one in a column of its own."""
+    impact = mean_absolute(cells, [*_GROUP, "crime"]).where("defined_pairs > 0")
     columns = {crime: crime for crime in CRIME_MEASURES}
     return pivot_mean(impact, _GROUP, "crime", "avg_abs_correlation", columns)
 
@@ -46,12 +41,13 @@ def subject_impact(rows: DataFrame) -> DataFrame:
 def gradespan_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three tables of the grade span study from one scan; return its correlations."""
     with cached(_rows(spark, data_dir)) as rows:
-        tables = {
-            "gradespan_correlations": lambda: subject_correlations(rows),
-            "gradespan_correlation_matrix": lambda: span_matrices(rows),
-            "gradespan_crime_impact": lambda: subject_impact(rows),
-        }
-        return write_report(spark, out_dir, tables, "subject")["gradespan_correlations"].read()
+        cells, matrices = checkpoint_together(subject_correlations(rows), span_matrices(rows))
+    tables = {
+        "gradespan_correlations": cells,
+        "gradespan_correlation_matrix": matrices,
+        "gradespan_crime_impact": subject_impact(cells),
+    }
+    return write_report(spark, out_dir, tables, "subject")["gradespan_correlations"].read()
 
 
 @job
@@ -63,7 +59,7 @@ def gradespan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def gradespan_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and grade span, how strongly each crime goes with education overall."""
-    return subject_impact(_rows(spark, data_dir))
+    return subject_impact(subject_correlations(_rows(spark, data_dir)))
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

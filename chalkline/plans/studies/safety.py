@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES
 from chalkline.functions.text import keyword_classes
 from chalkline.jobs import job
-from chalkline.operators.correlation import correlation_matrix
+from chalkline.operators.correlation import as_named_pairs, correlation_matrix, mean_absolute
 from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import top_per_group, with_place_in_group
 from chalkline.operators.reshaping import compare_means, pivot_mean
 from chalkline.plans.studies.common import (
     MIN_ROWS,
     WHOLE_SCHOOL,
-    crime_impact,
-    education_vs_crime,
+    crime_correlations,
     read_selection,
     with_measures,
     write_report,
 )
-from chalkline.session import cached
+from chalkline.session import cached, checkpoint_together
 from chalkline.sources.storage import checkpoint
 
 # Schools that share a name within an area type are pooled.
@@ -32,7 +31,6 @@ AREA_CLASSES = {
     "cities": ("Municipality", "municipality", "City", "city"),
 }
 
-_CLASS_COLUMNS = {name: name for name in AREA_CLASSES}
 _COHORT_SPAN = ["area_type", "cohort", "grade_span"]
 
 
@@ -79,15 +77,19 @@ def cohort_means(members: DataFrame) -> DataFrame:
     return means.withColumnRenamed("measure", "edu_metric")
 
 
-def cohort_impact(members: DataFrame) -> DataFrame:
-    """Each crime's mean absolute correlation per cohort and span."""
-    impact = crime_impact(members.dropna(subset="grade_span"), _COHORT_SPAN)
-    return impact.select(*_COHORT_SPAN, "crime", "avg_abs_correlation")
+def cohort_correlations(members: DataFrame) -> DataFrame:
+    """Each crime against each education measure, per cohort and span."""
+    return crime_correlations(members.dropna(subset="grade_span"), _COHORT_SPAN)
 
 
-def cohort_contrast(members: DataFrame) -> DataFrame:
-    """Every education and crime pair per cohort and span."""
-    return education_vs_crime(members.dropna(subset="grade_span"), _COHORT_SPAN)
+def cohort_impact(cells: DataFrame) -> DataFrame:
+    """From :func:`cohort_correlations`, each crime's mean absolute correlation."""
+    return mean_absolute(cells, [*_COHORT_SPAN, "crime"]).drop("defined_pairs")
+
+
+def cohort_contrast(cells: DataFrame) -> DataFrame:
+    """:func:`cohort_correlations` as named pairs."""
+    return as_named_pairs(cells, _COHORT_SPAN, "edu_metric", "crime")
 
 
 def cohort_matrices(members: DataFrame) -> DataFrame:
@@ -101,16 +103,24 @@ def class_means(rows: DataFrame) -> DataFrame:
     return compare_means(_per_class(rows), MEASURES, "area_class", columns).dropna()
 
 
-def class_impact(rows: DataFrame) -> DataFrame:
-    """Each crime's impact per span in counties and in cities; nothing unless both have rows."""
-    # Small groups and the null span are kept at first, as they too show that a class has rows.
-    impact = checkpoint(crime_impact(_per_class(rows), ["area_class", "grade_span"], min_rows=1))
-    comparable = impact.select("area_class").distinct().count() == len(AREA_CLASSES)
-    defined = impact.where(F.lit(comparable) & (F.col("n") >= MIN_ROWS)).dropna(
-        subset=["grade_span", "avg_abs_correlation"]
-    )
-    index = ["crime", "grade_span"]
-    return pivot_mean(defined, index, "area_class", "avg_abs_correlation", _CLASS_COLUMNS)
+def class_correlations(rows: DataFrame) -> DataFrame:
+    """Each crime against each education measure, per class and span.
+
+    Small groups and the null span are kept, as they too show that a class has rows.
+    """
+    return crime_correlations(_per_class(rows), ["area_class", "grade_span"], min_rows=1)
+
+
+def class_impact(cells: DataFrame) -> DataFrame:
+    """From checkpointed :func:`class_correlations`, each crime's impact in counties and cities.
+
+    There is nothing to compare unless both classes have rows.
+    """
+    classes = cells.agg(F.count_distinct("area_class")).scalar()
+    defined = cells.where((classes == len(AREA_CLASSES)) & (F.col("n") >= MIN_ROWS))
+    strengths = defined.dropna(subset=["grade_span", "r"]).withColumn("strength", F.abs("r"))
+    columns = {name: name for name in AREA_CLASSES}
+    return pivot_mean(strengths, ["crime", "grade_span"], "area_class", "strength", columns)
 
 
 @job
@@ -119,16 +129,21 @@ def safety_report(
 ) -> DataFrame:
     """Write the seven tables of the safety study from one scan; return its two cohorts."""
     with cached(with_measures(_rows(spark, data_dir))) as rows:
-        cohorts = checkpoint(extreme_cohorts(rows, cohort_size))
+        cohorts, by_class = checkpoint_together(
+            extreme_cohorts(rows, cohort_size), class_correlations(rows)
+        )
         members = cohort_rows(rows, cohorts)
+        by_span, matrices, means = checkpoint_together(
+            cohort_correlations(members), cohort_matrices(members), cohort_means(members)
+        )
         tables = {
-            "safety_cohorts": lambda: cohort_crime_levels(cohorts),
-            "safety_education_means": lambda: cohort_means(members),
-            "safety_crime_impact": lambda: cohort_impact(members),
-            "safety_pair_contrast": lambda: cohort_contrast(members),
-            "safety_correlation_matrix": lambda: cohort_matrices(members),
-            "county_city_means": lambda: class_means(rows),
-            "county_city_crime_impact": lambda: class_impact(rows),
+            "safety_cohorts": cohort_crime_levels(cohorts),
+            "safety_education_means": means,
+            "safety_crime_impact": cohort_impact(by_span),
+            "safety_pair_contrast": cohort_contrast(by_span),
+            "safety_correlation_matrix": matrices,
+            "county_city_means": class_means(rows),
+            "county_city_crime_impact": class_impact(by_class),
         }
         return write_report(spark, out_dir, tables, "area_type")["safety_cohorts"].read()
 
@@ -142,13 +157,13 @@ def safety_education_means(spark: SparkSession, data_dir: str, cohort_size: int
 @job
 def safety_crime_impact(spark: SparkSession, data_dir: str, cohort_size: int = 10) -> DataFrame:
     """Within both cohorts, how strongly each crime goes with education per grade span."""
-    return cohort_impact(_members(spark, data_dir, cohort_size))
+    return cohort_impact(cohort_correlations(_members(spark, data_dir, cohort_size)))
 
 
 @job
 def safety_pair_contrast(spark: SparkSession, data_dir: str, cohort_size: int = 10) -> DataFrame:
     """Contrast both cohorts on every education and crime pair per grade span."""
-    return cohort_contrast(_members(spark, data_dir, cohort_size))
+    return cohort_contrast(cohort_correlations(_members(spark, data_dir, cohort_size)))
 
 
 @job
@@ -168,7 +183,7 @@ def county_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def county_city_crime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare counties with cities on how strongly each crime goes with education per span."""
-    return class_impact(with_measures(_rows(spark, data_dir)))
+    return class_impact(checkpoint(class_correlations(with_measures(_rows(spark, data_dir)))))
 
 
 @job

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.columns import CRIME_MEASURES, MEASURES, TARGET
 from chalkline.jobs import job
 from chalkline.operators.correlation import (
+    as_named_pairs,
     correlation_matrix,
+    correlations,
     explained_variance,
-    pair_correlations,
 )
 from chalkline.operators.reshaping import pivot_mean
 from chalkline.plans.studies.common import (
@@ -35,7 +36,8 @@ KEY_PAIRS = (
 
 def key_correlations(rows: DataFrame) -> DataFrame:
     """The headline correlations per year of the selected rows, which may be a stream."""
-    return pair_correlations(with_measures(rows), KEY_PAIRS, BY_YEAR)
+    cells = correlations(with_measures(rows), KEY_PAIRS, BY_YEAR)
+    return as_named_pairs(cells, BY_YEAR, "measure_x", "measure_y")
 
 
 @job

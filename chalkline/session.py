@@ -3,22 +3,46 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
+from typing import TypeVar
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources import storage
+
+T = TypeVar("T")
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and wide rows easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine inputs are small: split files finely, and keep the cost of a task low.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+_shipping = Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -29,16 +53,31 @@ def build_session(
     """
     chosen = dict(_SETTINGS)
     if local_cores:
-        chosen |= {
+        chosen |= _LOCAL_SETTINGS | {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}
     return SparkSession.builder.appName("chalkline").config(map=chosen).getOrCreate()
 
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python tasks, without installing it there."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        # A package that is not a folder came as an archive with the application.
+        if context in _shipped_to or not package.is_dir():
+            return
+        with ZipFile(content := BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{storage.output_folder(spark, None)}/{package.name}.zip"
+        storage.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(storage.full_uri(spark, path))
+        _shipped_to.add(context)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's short stages do not idle the cluster.
 
     Results come back in the order of the steps. Each step inherits the caller's job group.
@@ -48,6 +87,12 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def checkpoint_together(*tables: DataFrame) -> list[DataFrame]:
+    """Compute several DataFrames at once, and keep them in the shared folder."""
+    steps = (partial(storage.checkpoint, rows) for rows in tables)
+    return run_together(tables[0].sparkSession, *steps)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several steps read for the length of a block; lost ones are recomputed."""

@@ -3,7 +3,9 @@
 import json
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="chalkline-")
-    if not context.getCheckpointDir():
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,6 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, located = _locate(spark, path)
@@ -63,24 +71,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small document, such as a model's parameters, in a file that must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
     files, located = _locate(spark, path)
-    stream = files.create(located, False)
-    try:
-        stream.write(json.dumps(document, indent=1).encode())
-    finally:
-        stream.close()
+    with closing(files.create(located, False)) as stream:
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small document, such as a model's parameters."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document stored by :func:`write_json`."""
     files, located = _locate(spark, path)
-    stream = files.open(located)
-    try:
+    with closing(files.open(located)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,10 +1,14 @@
 """Reading arriving files as a stream, and running a stream."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
+from chalkline.session import cached
 from chalkline.sources import storage
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import SCHEMAS
@@ -53,11 +57,33 @@ def arriving_rows(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
     return pace.reader(spark).schema(SCHEMAS[name]).parquet(path)
 
 
-def append_to_parquet(rows: DataFrame, path: str, pace: Pace, *partition_by: str) -> DataFrame:
+def append_to_parquet(rows: DataFrame, path: str, pace: Pace) -> DataFrame:
     """Append a stream to Parquet exactly once, through Spark's file sink, and return the table."""
-    writer = rows.writeStream.format("parquet").option("path", path)
-    pace.run(writer.partitionBy(*partition_by), path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    pace.run(rows.writeStream.format("parquet").option("path", path), path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_by_year(
+    arrivals: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    schema: str,
+    path: str,
+    pace: Pace,
+) -> DataFrame:
+    """Add what ``prepare`` makes of each batch to a table laid out by year, and return the table.
+
+    Each batch has its own folder within a year, so one that is repeated after a stop replaces
+    itself.
+    """
+    stored = StructType.fromDDL(f"{schema}, batch bigint")
+    table = StoredTable(arrivals.sparkSession, path, stored, partition_by=["school_year", "batch"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.write(prepare(batch).withColumn("batch", F.lit(batch_id)).select(stored.names))
+
+    pace.run(arrivals.writeStream.foreachBatch(add), path)
+    return table.read().drop("batch")
 
 
 def publish_each_batch(figures: DataFrame, path: str, pace: Pace) -> DataFrame:

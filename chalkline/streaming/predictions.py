@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from chalkline.columns import COHORT_KEY
 from chalkline.jobs import job
 from chalkline.models.evaluation import SCORE_COLUMNS, measure_errors
-from chalkline.models.registry import current_model
+from chalkline.models.registry import serving_model
+from chalkline.operators.duplicates import once_per_id
 from chalkline.operators.upsert import KeyedTable
 from chalkline.plans.dashboard.common import usable_predictions
 from chalkline.plans.modelling.scoring import latest_cohorts, score_cohorts
 from chalkline.sources.storage import output_folder
 from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import read_table, typed
+from chalkline.sources.tables import typed
 from chalkline.streaming.arrivals import (
     CATCH_UP,
     Pace,
@@ -32,13 +33,17 @@ _SCORED_COHORT = f"{typed(COHORT_KEY)}, {typed(SCORE_COLUMNS, 'double')}"
 
 @job
 def stream_score_cohorts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the latest year's cohorts with the current network as merged rows arrive.
 
     A cohort's score is that of its greatest ``row_id``, whichever row arrived first.
     """
-    model = current_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, model_dir)
     return _keep_newest_per_cohort(
         arriving_rows(spark, data_dir, "cohort_years", pace),
         prepare=lambda batch: score_cohorts(latest_cohorts(batch), model),
@@ -64,12 +69,16 @@ def stream_upsert_predictions(
 
 @job
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each arriving form once, as it was entered; blanks take the network's means."""
-    model = current_model(read_table(spark, data_dir, "saved_models"))
-    requests = arriving_rows(spark, data_dir, "score_requests", pace)
-    answers = model.score_rows(requests.dropDuplicates(["request_id"])).selectExpr(
+    model = serving_model(spark, data_dir, model_dir)
+    requests = arriving_rows(spark, data_dir, "score_requests", pace).drop("requested_at")
+    answers = model.score_rows(once_per_id(requests, "request_id")).selectExpr(
         "request_id", "predicted_pct_ccr", "imputed_cells AS imputed_fields", "unknown_labels"
     )
     return append_to_parquet(answers, f"{output_folder(spark, out_dir)}/request_answers", pace)
@@ -81,9 +90,7 @@ def stream_error_metrics(
 ) -> DataFrame:
     """Keep running error figures per subgroup, counting a prediction delivered twice once."""
     predictions = usable_predictions(arriving_rows(spark, data_dir, "published_predictions", pace))
-    once = predictions.select("prediction_id", "subgroup", "residual").dropDuplicates(
-        ["prediction_id"]
-    )
+    once = once_per_id(predictions.select("prediction_id", "subgroup", "residual"), "prediction_id")
     path = f"{output_folder(spark, out_dir)}/running_error_metrics"
     return publish_each_batch(measure_errors(once, ["subgroup"]), path, pace)
 

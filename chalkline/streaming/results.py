@@ -1,28 +1,30 @@
 """Streams of school results: converting files, merging results, and correlating merged rows."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chalkline.columns import CRIME_MEASURES, MERGED_COLUMNS, RESULT_COLUMNS
 from chalkline.jobs import job
 from chalkline.operators.cleaning import where_equal
+from chalkline.operators.duplicates import once_per_id
 from chalkline.plans.ingest import conversion, merging
 from chalkline.plans.studies import yearly
 from chalkline.sources import storage
-from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_table, typed
 from chalkline.sources.text_files import number_lines, scan_text
 from chalkline.streaming.arrivals import (
     CATCH_UP,
     Pace,
-    append_to_parquet,
+    append_by_year,
     arriving_rows,
     publish_each_batch,
 )
 
+_MERGED_SCHEMA = (
+    f"row_id bigint, report_id bigint, school_year int, {typed(RESULT_COLUMNS + MERGED_COLUMNS)}"
+)
 _MERGE_SUMMARY = (
     "row_id",
     "report_id",
@@ -49,24 +51,19 @@ def stream_result_files(
     """Convert result files as they are delivered, adding their rows to the yearly table once.
 
     The files are text in the folder ``result_lines``, or lines in ``result_lines.parquet``, where
-    a file's lines must arrive together. Each batch has its own folder within a year, so a batch
-    that is repeated after a stop replaces itself.
+    a file's lines must arrive together.
     """
-    path = f"{storage.output_folder(spark, out_dir)}/streamed_results"
-    schema = StructType.fromDDL(f"{conversion.CONVERTED_SCHEMA}, batch bigint")
-    table = StoredTable(spark, path, schema, partition_by=["school_year", "batch"])
     as_text = storage.is_folder(spark, f"{data_dir}/result_lines")
     if as_text:
         arrivals = scan_text(pace.reader(spark), f"{data_dir}/result_lines")
     else:
         arrivals = arriving_rows(spark, data_dir, "result_lines", pace)
 
-    def convert(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch) if as_text else batch
-        table.write(conversion.parse_results(lines).withColumn("batch", F.lit(batch_id)))
+    def convert(batch: DataFrame) -> DataFrame:
+        return conversion.parse_results(number_lines(batch) if as_text else batch)
 
-    pace.run(arrivals.writeStream.foreachBatch(convert), path)
-    return table.read().drop("batch")
+    path = f"{storage.output_folder(spark, out_dir)}/streamed_results"
+    return append_by_year(arrivals, convert, conversion.CONVERTED_SCHEMA, path, pace)
 
 
 @job
@@ -83,14 +80,16 @@ def stream_merge_results(
     returns the main ones.
     """
     results = merging.dated_results(arriving_rows(spark, data_dir, "school_results", pace))
-    merged = merging.merge_results(
-        results.dropDuplicates(["row_id"]),
-        merging.current_entries(read_table(spark, data_dir, "school_directory")),
-        read_table(spark, data_dir, "crime_reports"),
-        city_aliases,
-    ).select("row_id", "report_id", "school_year", *RESULT_COLUMNS, *MERGED_COLUMNS)
+    directory = read_table(spark, data_dir, "school_directory")
+    merge = partial(
+        merging.merge_results,
+        entries=storage.checkpoint(merging.current_entries(directory)),
+        reports=read_table(spark, data_dir, "crime_reports"),
+        city_aliases=city_aliases,
+    )
     path = f"{storage.output_folder(spark, out_dir)}/streamed_merged_results"
-    return append_to_parquet(merged, path, pace, "school_year").select(*_MERGE_SUMMARY)
+    merged = append_by_year(once_per_id(results, "row_id"), merge, _MERGED_SCHEMA, path, pace)
+    return merged.select(*_MERGE_SUMMARY)
 
 
 @job

@@ -190,7 +190,8 @@ class Maker(random.Random):
         return self.numbered("report_id", [self.report() for _ in range(70)])
 
     def county_replies(self):
-        forms = ["{}:Ash", " {} :\tELM County\n", "{}:", ":Ash", "{}：Ash", "Sure:\n{}:Oak", "", "{}"]
+        forms = ["{}:Ash", " {} :\tELM County\n", "{}:", ":Ash", "{}：Ash"]
+        forms += ["Sure:\n{}:Oak", "", "{}"]
         names = [self.name() for _ in range(150)]
         rows = [
             {

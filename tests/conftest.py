@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -11,8 +12,10 @@ from tests.support import NO_BROADCAST, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    """Started in an empty folder, so that its workers, like a cluster's, lack the package."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Column expressions, on hand-picked cells. The corrupted cells are made up for the tests."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def test_number_rules(spark, ansi):
         "1e999": [None, None, 1999],
     } | dict.fromkeys([None, "", ".", "1.2.3", "NaN", "Infinity", "４２", "9" * 400], [None] * 3)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert_maps(spark, lambda cell: F.array(*(rule(cell) for rule in rules)), expected)
+        assert_maps(spark, lambda _: F.array(*(rule("cell") for rule in rules)), expected)
 
 
 def test_typed_columns_only_lose_non_finite_values(spark):
@@ -92,4 +93,4 @@ def test_folder_names_are_safe_and_distinct(spark):
     values = ["Town", "town", " Town ", "a/b", "a b", "..", "", "x" * 900, "x" * 901]
     names = evaluate(spark, text.folder_name, values)
     assert len({name.lower() for name in names}) == len(values)
-    assert all(len(name) < 80 and name.replace("-", "").replace("_", "").isalnum() for name in names)
+    assert all(re.fullmatch("[A-Za-z0-9_-]{1,79}", name) for name in names)

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from itertools import pairwise
 
 import pytest
 
@@ -51,7 +52,7 @@ def test_preprocessing_in_two_steps_equals_one_run(spark, awkward_dir, tmp_path)
     assert_matches_sql(merged, awkward_dir, ingest_sql.MERGED_SOURCE_FILES)
 
 
-def test_merging_again_adds_no_rows_and_keeps_the_snapshot(spark, awkward_dir, sample_dir, tmp_path):
+def test_a_second_merge_adds_no_rows_and_no_snapshot(spark, awkward_dir, sample_dir, tmp_path):
     for _ in range(2):
         merged = merging.merge_school_crime(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(merged, awkward_dir, ingest_sql.MERGED_RESULTS)
@@ -68,9 +69,9 @@ def test_normalising_skips_written_years(spark, awkward_dir, tmp_path):
 
 
 def test_a_delivery_rewrites_only_the_years_that_it_changes(spark, awkward_dir, tmp_path):
-    def apply(*deliveries):
+    def apply(*files):
         before = folders(tmp_path / "current_results")
-        current = restatements.upsert_restated_results(spark, awkward_dir, str(tmp_path), deliveries)
+        current = restatements.upsert_restated_results(spark, awkward_dir, str(tmp_path), files)
         return current, [name[-4:] for name in folders(tmp_path / "current_results")[len(before) :]]
 
     assert apply("late-2021-v2.csv", "r-2018.csv")[1] == ["2018", "2021"]
@@ -89,7 +90,7 @@ def test_crime_deliveries_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     assert_matches_sql(current, awkward_dir, ingest_sql.CURRENT_REPORTS)
 
 
-def test_the_annotator_is_asked_once_and_its_answers_are_written_twice(spark, awkward_dir, tmp_path):
+def test_answers_are_asked_for_once_and_written_twice(spark, awkward_dir, tmp_path):
     asked = spark.sparkContext.accumulator(0)
 
     def annotator(prompts, instruction):
@@ -201,13 +202,14 @@ def test_the_picker_falls_back_only_without_any_latest_row(spark, tmp_path):
     assert_same_rows(picker(2024), [])
 
 
-def test_a_study_is_one_filtered_scan_and_one_shuffle(spark, awkward_dir):
+def test_a_study_is_one_filtered_scan_and_shuffles_only_aggregates(spark, awkward_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(grade_spans.gradespan_crime_impact(spark, awkward_dir))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
     assert "EqualTo(test_type,ALL)" in scan and "EqualTo(area_type,Municipality)" in scan
     assert "school_name" not in scan
-    assert plan.count("Exchange") == 1
+    shuffled = [below for line, below in pairwise(plan.splitlines()) if "Exchange" in line]
+    assert len(shuffled) == 2 and all("functions=[partial_" in line for line in shuffled)
     assert "Python" not in plan
 
 

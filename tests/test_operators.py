@@ -57,7 +57,8 @@ def test_lookup_join_equals_a_plain_join(spark, how, conf):
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_lookup_join_spreads_a_hot_key(spark, skewed, adaptive):
     table = skewed.groupBy("key").count()
-    with settings(spark, NO_BROADCAST | MANY_SMALL_TASKS | {"spark.sql.adaptive.enabled": adaptive}):
+    conf = NO_BROADCAST | MANY_SMALL_TASKS | {"spark.sql.adaptive.enabled": adaptive}
+    with settings(spark, conf):
         assert largest_task_share(skewed.join(table, "key").where("text != count || ''")) > 1 / 3
         joined = lookup_join(skewed, table, ["key"], "inner").where("text != count || ''")
         assert largest_task_share(joined) < 0.1

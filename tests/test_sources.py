@@ -100,8 +100,9 @@ def test_yearly_csv_files_are_aligned_by_name(spark, tmp_path, caplog):
     (tmp_path / "draft-1999.csv").write_text("name,pct_ccr\ny,6\n")
     with caplog.at_level(logging.WARNING):
         rows = read_yearly_csv(spark, str(tmp_path), required=["pct_ccr"], optional=["pct_glp"])
+    columns = ["school_year", "row_id", "school_name", "pct_l1", "pct_ccr", "arson", "pct_glp"]
     assert_same_rows(
-        rows.select("school_year", "row_id", "school_name", "pct_l1", "pct_ccr", "arson", "pct_glp"),
+        rows.select(columns),
         [(2018, "0", "007", "1", " 2\n", "3", None), (2021, None, 'a,"b"', None, "4", None, None)],
     )
     assert "draft-1999.csv: its name has no year" in caplog.text

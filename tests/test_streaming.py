@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from chalkline.operators.duplicates import once_per_id
 from chalkline.plans.ingest import sql as ingest_sql
 from chalkline.plans.studies import sql as studies_sql
 from chalkline.streaming import predictions, results, sql
@@ -77,3 +78,15 @@ def test_delivered_text_files_are_converted_once(spark, awkward_dir, tmp_path):
     write_text_files(tmp_path / "result_lines", [x for x in lines if "2018" in x["file_name"]])
     converted = results.stream_result_files(spark, str(tmp_path), str(out_dir), pace)
     assert_matches_sql(converted, awkward_dir, ingest_sql.CONVERTED_RESULTS)
+
+
+def test_copies_of_one_id_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    rows.write.parquet(f"{tmp_path}/arrivals")
+    once = once_per_id(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arrivals"), "id")
+    writer = once.writeStream.format("noop").trigger(availableNow=True)
+    stream = writer.start(checkpointLocation=f"{tmp_path}/progress")
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numRowsTotal == 20_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10

@@ -9,7 +9,7 @@ from chalkline.columns import FEATURES, TRAINING_YEARS
 from chalkline.models import lstm, network
 from chalkline.models.encoding import LabelIndex
 from chalkline.models.readiness import ReadinessModel
-from chalkline.plans.modelling import features, sequences, sql, training
+from chalkline.plans.modelling import features, scoring, sequences, sql, training
 from chalkline.sources.versions import latest_version
 from tests.brute_force import Network, cohort_rows, rms, table, target
 from tests.support import assert_same_rows, query, write_tables
@@ -79,6 +79,14 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_dir, tmp_path, method
     assert_same_rows(reloaded.score_examples(examples), expected, tolerance=0)
 
 
+def test_scoring_jobs_serve_a_trained_model_from_its_folder(spark, awkward_dir, tmp_path):
+    trained = training.train_and_score_latest_year(spark, awkward_dir, str(tmp_path)).collect()
+    model_dir = f"{tmp_path}/cohort_model"
+    assert_same_rows(scoring.score_latest_year(spark, awkward_dir, model_dir=model_dir), trained)
+    with pytest.raises(ValueError, match="sequences of 1, not 3"):
+        scoring.score_cohort_histories(spark, awkward_dir, model_dir)
+
+
 def test_label_encoders_are_saved_with_their_years(spark, awkward_dir, tmp_path):
     built = features.build_label_encoders(spark, awkward_dir, str(tmp_path)).collect()
     loaded = LabelIndex.load(spark, latest_version(spark, f"{tmp_path}/label_encoders"))
@@ -155,7 +163,7 @@ def test_network_gradient_matches_finite_differences():
     block, labels = lstm.as_block(random.normal(size=(5, 39))), random.normal(size=5)
 
     def evaluate(at):
-        return lstm.squared_error_and_gradient(at, block, labels, np.random.default_rng(2))
+        return lstm.squared_error_and_gradient(at, block, labels, dropout=0.2, seed=[2])
 
     _, gradient = evaluate(weights)
     for part in range(len(lstm.SHAPES)):
@@ -186,8 +194,7 @@ def test_network_training_over_many_tasks_equals_that_in_one(spark, monkeypatch)
     rows = [(row.tolist(), float(row[-1])) for row in inputs]
     scaled = spark.createDataFrame(rows, "inputs array<double>, label double")
     # Dropout is drawn per block, and so depends on how the examples are divided.
-    monkeypatch.setattr(lstm, "DROPOUT", 0.0)
-    in_one, _ = network.fit_network(scaled, 39, epochs=8)
+    in_one, _ = network.fit_network(scaled, 39, epochs=8, dropout=0.0)
     monkeypatch.setattr(network, "SINGLE_TASK_ROWS", 0)
-    over_many, _ = network.fit_network(scaled, 39, epochs=8)
+    over_many, _ = network.fit_network(scaled, 39, epochs=8, dropout=0.0)
     np.testing.assert_allclose(over_many.weights, in_one.weights, atol=1e-5)
