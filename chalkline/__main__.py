@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from chalkline.jobs import all_jobs
 from chalkline.session import build_session
+from chalkline.sources.storage import literally
 from chalkline.streaming.arrivals import Pace
 
 
@@ -34,10 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
     spark = build_session(args.local_cores)
-    result = jobs[args.job](spark, args.data_dir, **options)
+    try:
+        result = jobs[args.job](spark, args.data_dir, **options)
+    except FileNotFoundError as missing:
+        parser.exit(1, f"{missing}\n")
     if args.save_result:
         result.write.parquet(args.save_result)
-        result = spark.read.parquet(args.save_result)
+        result = spark.read.parquet(literally(args.save_result))
     result.show()
 
 

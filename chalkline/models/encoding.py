@@ -109,7 +109,7 @@ class LabelIndex:
         summary = storage.read_json(spark, f"{folder}/labels.json")
         if summary.pop("feature_count") != len(FEATURES):
             raise ValueError(f"The labels in {folder} belong to a model with other features.")
-        return cls(spark.read.parquet(f"{folder}/labels"), **summary)
+        return cls(spark.read.parquet(storage.literally(f"{folder}/labels")), **summary)
 
 
 def fit_means(rows: DataFrame, years: Sequence[int]) -> dict[str, float]:

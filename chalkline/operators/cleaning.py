@@ -39,9 +39,9 @@ def where_equal(rows: DataFrame, **values: object) -> DataFrame:
     return rows
 
 
-def where_listed(rows: DataFrame, **lists: Sequence) -> DataFrame:
+def where_listed(rows: DataFrame, **lists: Sequence | str) -> DataFrame:
     """Keep the rows whose values are in these lists; an empty list filters nothing."""
     for name, values in lists.items():
         if values:
-            rows = rows.where(F.col(name).isin(*values))
+            rows = rows.where(F.col(name).isin(values if isinstance(values, str) else [*values]))
     return rows

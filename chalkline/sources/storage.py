@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and the cluster's shared working folder."""
 
 import json
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -45,6 +46,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toUri().toString()
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, located = _locate(spark, path)
@@ -59,7 +65,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a glob pattern."""
-    files, located = _locate(spark, f"{folder}/{pattern}")
+    files, located = _locate(spark, f"{literally(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in files.globStatus(located) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)

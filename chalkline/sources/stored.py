@@ -54,7 +54,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes do not disturb them."""
-        folders = self.current_folders()
+        folders = [storage.literally(folder) for folder in self.current_folders()]
         if not folders:
             return small_table(self.spark, [], self.schema)
         options = _READ_OPTIONS.get(self.file_format, {})

@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     path = f"{data_dir}/{name}"
     if storage.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+        return spark.read.schema(SCHEMAS[name]).parquet(storage.literally(f"{path}.parquet"))
     if (stored := stored_table(spark, data_dir, name)).exists():
         return stored.read()
     if storage.is_folder(spark, path):

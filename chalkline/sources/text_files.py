@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chalkline.operators.joins import lookup_join
-from chalkline.sources.storage import checkpoint
+from chalkline.sources.storage import checkpoint, literally
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder's files, each with the offset of the split that it was read from."""
-    return reader.text(folder, lineSep="\n").selectExpr(
+    return reader.text(literally(folder), lineSep="\n").selectExpr(
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS raw_line",

@@ -46,7 +46,8 @@ def read_yearly_parquet(spark: SparkSession, path: str, required: Sequence[str]
     """Read a Parquet table, checking each ``school_year=`` folder, if any, for ``required``."""
     sources = [f"{path}/{name}" for name in storage.find(spark, path, "school_year=*")]
     reader = spark.read.option("basePath", path) if sources else spark.read
-    return union_complete(spark, {at: reader.parquet(at) for at in sources or [path]}, required)
+    opened = {source: reader.parquet(storage.literally(source)) for source in sources or [path]}
+    return union_complete(spark, opened, required)
 
 
 def union_complete(
@@ -66,7 +67,7 @@ def union_complete(
 
 
 def _open_csv(spark: SparkSession, path: str, year: int) -> DataFrame:
-    rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    rows = spark.read.csv(storage.literally(path), header=True, multiLine=True, escape='"')
     names = [name.strip() for name in rows.columns]
     named = rows.toDF(*(_HEADERS.get(name, name) for name in names))
     return named.withColumn("school_year", F.lit(year))

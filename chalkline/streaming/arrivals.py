@@ -51,16 +51,17 @@ def arriving_rows(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
     path = f"{data_dir}/{name}.parquet"
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no {name}.parquet in {data_dir} to watch.")
+    pattern = storage.literally(path)
     if not storage.is_folder(spark, path):
-        # A stream can watch a single file only through a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return pace.reader(spark).schema(SCHEMAS[name]).parquet(path)
+        # A stream can watch a single file only through a real pattern.
+        pattern = f"{storage.literally(data_dir)}/{{{name}.parquet}}"
+    return pace.reader(spark).schema(SCHEMAS[name]).parquet(pattern)
 
 
 def append_to_parquet(rows: DataFrame, path: str, pace: Pace) -> DataFrame:
     """Append a stream to Parquet exactly once, through Spark's file sink, and return the table."""
     pace.run(rows.writeStream.format("parquet").option("path", path), path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literally(path))
 
 
 def append_by_year(

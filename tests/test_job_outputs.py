@@ -16,6 +16,7 @@ from chalkline.plans.studies import area_types, grade_spans, safety, yearly
 from chalkline.plans.studies import sql as studies_sql
 from chalkline.sources.tables import read_table, stored_table
 from chalkline.sources.versions import latest_version
+from chalkline.streaming.predictions import stream_score_requests
 from tests.brute_force import table
 from tests.support import (
     assert_matches_sql,
@@ -176,6 +177,21 @@ def test_empty_browse_filters_keep_everything(spark, awkward_dir):
     assert kept.count() == query(awkward_dir, USABLE_PREDICTIONS).num_rows
 
 
+def test_a_single_value_may_stand_for_a_list(spark, awkward_dir):
+    kept = browsing.browse_predictions(spark, awkward_dir, grades="ALL").collect()
+    assert {row.grade for row in kept} == {"ALL"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [yearly.yearly_key_correlations, features.build_label_encoders, stream_score_requests],
+)
+def test_folder_names_are_not_taken_as_patterns(spark, awkward_dir, tmp_path, job):
+    (data_dir := tmp_path / "data {a} [1]").symlink_to(awkward_dir)
+    expected = job(spark, awkward_dir).collect()
+    assert_same_rows(job(spark, str(data_dir), f"{tmp_path}/out [1]"), expected)
+
+
 def test_slider_bounds_hold_wild_residuals(spark, tmp_path):
     rows = [{"actual_pct_ccr": 0.0, "predicted_pct_ccr": value} for value in (1e300, 0.5)]
     data_dir = write_tables(tmp_path, published_predictions=rows)
