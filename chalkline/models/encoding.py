@@ -22,14 +22,16 @@ INDEX_COLUMNS = tuple(f"{feature}_index" for feature in LABEL_FEATURES)
 # A feature with at most this many labels is encoded by searching a literal list, without a join.
 SHORT_LIST = 128
 
+_TABLE = "feature string, label string, label_count bigint, label_index int"
+
 
 @dataclass(frozen=True)
 class LabelIndex:
     """The index of every label of the categorical features. Null counts as the label ``''``.
 
     Attributes:
-        table: ``feature``, ``label`` and ``label_index``. Cities grow in number with the data,
-            so the labels stay in a table rather than in a ``StringIndexer``.
+        table: each ``feature``'s ``label``, ``label_count`` and ``label_index``. Cities grow in
+            number with the data, so the labels stay in a table rather than in a ``StringIndexer``.
         sizes: the number of labels of each feature, which is also the index of an unknown one.
         short_lists: the labels, in index order, of the features that have few.
         years: the years that it was fitted on, if known.
@@ -68,9 +70,9 @@ class LabelIndex:
     @classmethod
     def from_lists(cls, spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> Self:
         """The index in which each label has its position in its feature's list."""
-        entries = [(name, label, at) for name in lists for at, label in enumerate(lists[name])]
+        entries = [(name, text, None, at) for name in lists for at, text in enumerate(lists[name])]
         return cls(
-            small_table(spark, entries, "feature string, label string, label_index int"),
+            small_table(spark, entries, _TABLE),
             sizes={name: len(labels) for name, labels in lists.items()},
             short_lists={name: lists[name] for name in lists if len(lists[name]) <= SHORT_LIST},
         )
@@ -109,7 +111,8 @@ class LabelIndex:
         summary = storage.read_json(spark, f"{folder}/labels.json")
         if summary.pop("feature_count") != len(FEATURES):
             raise ValueError(f"The labels in {folder} belong to a model with other features.")
-        return cls(spark.read.parquet(storage.literally(f"{folder}/labels")), **summary)
+        table = spark.read.schema(_TABLE).parquet(storage.literally(f"{folder}/labels"))
+        return cls(table, **summary)
 
 
 def fit_means(rows: DataFrame, years: Sequence[int]) -> dict[str, float]:

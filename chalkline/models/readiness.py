@@ -65,20 +65,14 @@ class ReadinessModel:
         )
         return cls(encoder, scaler, *METHODS[method](scaled, width, **options), fitted_steps=steps)
 
-    def score_examples(self, examples: DataFrame, steps: int = len(TRAINING_YEARS)) -> DataFrame:
+    def score_sequences(self, examples: DataFrame, steps: int = len(TRAINING_YEARS)) -> DataFrame:
         """Add ``predicted_pct_ccr`` to examples of so many ``steps``."""
-        if steps != self.fitted_steps and not isinstance(self.regressor, RecurrentRegressor):
-            raise ValueError(f"This model takes sequences of {self.fitted_steps}, not {steps}.")
-        scaled = spread(examples).withColumn("inputs", self.scaler.inputs(steps))
-        return (
-            self.regressor.predict(scaled)
-            .withColumn("predicted_pct_ccr", self.scaler.restore_target(F.col("output")))
-            .drop("inputs", "output")
-        )
+        return self._score(spread(examples, F.hash("steps")), steps)
 
     def score_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_pct_ccr`` for each raw row, as one step. ``rows`` may be a stream."""
-        return self.score_examples(single_steps(self.encoder.encode(rows)), steps=1)
+        encoded = self.encoder.encode(spread(rows, F.hash(*FEATURES)))
+        return self._score(single_steps(encoded), steps=1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store all parts as one new version, so that no reader gets a mix of old and new."""
@@ -105,3 +99,12 @@ class ReadinessModel:
             [tuple(entry) for entry in summary["loss_history"]],
             summary["fitted_steps"],
         )
+
+    def _score(self, examples: DataFrame, steps: int) -> DataFrame:
+        if steps != self.fitted_steps and not isinstance(self.regressor, RecurrentRegressor):
+            raise ValueError(f"This model takes sequences of {self.fitted_steps}, not {steps}.")
+        return (
+            self.regressor.predict(examples.withColumn("inputs", self.scaler.inputs(steps)))
+            .withColumn("predicted_pct_ccr", self.scaler.restore_target(F.col("output")))
+            .drop("inputs", "output")
+        )

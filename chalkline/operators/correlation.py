@@ -1,7 +1,7 @@
 """Pearson correlations per group, for any number of column pairs in one pass.
 
 Every task reduces its rows to a few running moments per group, so only those are shuffled,
-however large a group is. The operators also work on streams.
+however large a group is. A handful of pairs can also be correlated on a stream.
 """
 
 import math

@@ -4,10 +4,9 @@ Each task reduces its own rows before the shuffle, so a key with very many rows
 than any other.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +36,16 @@ def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """Pass on each id of a stream once, however far apart its copies arrive.
 
     Spark's streaming ``dropDuplicates`` sends every copy to the task that holds the id's state.
-    Each Arrow batch is therefore reduced to its distinct ids first.
+    Copies that lie close together are therefore dropped first, where they are read. Only the
+    ids pass through Python for that.
     """
 
-    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+    @F.pandas_udf("boolean")
+    def first_in_batch(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
 
-    return stream.mapInArrow(distinct_in_batch, stream.schema).dropDuplicates([id_column])
+    thinned = stream.where(first_in_batch.asNondeterministic()(id_column))
+    return thinned.dropDuplicates([id_column])
 
 
 def _one_per_key(

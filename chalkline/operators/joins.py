@@ -95,6 +95,7 @@ def _with_salt_counts(rows: DataFrame, table: DataFrame) -> list[DataFrame]:
     """
     if rows.isStreaming:
         return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    rows = checkpoint(rows)
     counts = checkpoint(rows.groupBy("_key").count())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_partition = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)

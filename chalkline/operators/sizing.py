@@ -1,11 +1,10 @@
 """How large a DataFrame is, and giving a small one enough tasks."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# In bytes of input files: the least that is worth a task, and what Spark gives one by itself.
+# In bytes of input files: the least that is worth a task, and the most that counts as small.
 _WORTH_A_TASK = 128 * 1024
-_USUAL_TASK = 4 * 1024 * 1024
+_SMALL_INPUT = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,18 +20,18 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def spread(rows: DataFrame, by: Column | None = None) -> DataFrame:
+def spread(rows: DataFrame, by: Column) -> DataFrame:
     """Divide a small input among the cores, ahead of work that is costly per row.
 
     Spark sizes tasks by compressed bytes, and would leave a few megabytes to one core. A large
-    input already has tasks enough and is not shuffled. Rows with an equal integer ``by`` stay
-    together.
+    input already has tasks enough and is not shuffled. The integer ``by``, such as a hash, picks
+    each row's task.
     """
     if rows.isStreaming:
         return rows
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    if tasks <= max(size // _USUAL_TASK, 1):
+    if size > _SMALL_INPUT or tasks < 2:
         return rows
-    return rows.repartitionById(tasks, F.hash(*rows.columns) if by is None else by)
+    return rows.repartitionById(tasks, by)

@@ -10,6 +10,8 @@ from chalkline.operators.duplicates import last_per_key
 from chalkline.sources import storage
 from chalkline.sources.stored import StoredTable
 
+MAX_UNMERGED_DELIVERIES = 200
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -42,7 +44,7 @@ class KeyedTable:
         """Like :meth:`upsert`, for the many small deliveries of a stream.
 
         Rewriting a large table for each would take quadratic time. The changes are stored beside
-        it instead, and merged in once they have grown to half its size.
+        it instead, and merged in once they are many or have grown to half its size.
         """
         sizes = [
             [storage.size_in_bytes(self.store.spark, folder) for folder in folders]
@@ -50,7 +52,7 @@ class KeyedTable:
         ]
         merged = sum(folders[0] for folders in sizes)
         unmerged = sum(sum(folders[1:]) for folders in sizes)
-        if unmerged < merged / 2:
+        if unmerged < merged / 2 and max(map(len, sizes)) <= MAX_UNMERGED_DELIVERIES:
             self.store.append(last_per_key(delivery, self.key, self.order))
         else:
             self.upsert(delivery)

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.columns import CRIME_MEASURES, EDUCATION_MEASURES, MEASURES, MUNICIPALITY, TOTAL
 from chalkline.functions.numbers import digit_number
@@ -37,7 +38,8 @@ def read_selection(
     """The ``columns`` and the unread measures of the selected rows of the history."""
     required = list(dict.fromkeys([*columns, *selection, *MEASURES]))
     history = read_history(spark, data_dir, required)
-    return spread(where_equal(history, **selection).select(*columns, *MEASURES))
+    rows = where_equal(history, **selection).select(*columns, *MEASURES)
+    return spread(rows, F.hash(*EDUCATION_MEASURES))
 
 
 def with_measures(rows: DataFrame) -> DataFrame:

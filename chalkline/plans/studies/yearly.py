@@ -64,9 +64,8 @@ def correlation_trend(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the headline correlations as a time series: a row per year, a column per pair."""
     columns = {f"{x} vs {y}": f"{x}_vs_{y}" for x, y in KEY_PAIRS}
     trend = pivot_mean(key_correlations(_rows(spark, data_dir)), BY_YEAR, "pair", "r", columns)
-    # One row per year is a single small file.
-    in_order = trend.coalesce(1).sortWithinPartitions(BY_YEAR)
-    return save(in_order, f"{output_folder(spark, out_dir)}/correlation_trend").read()
+    path = f"{output_folder(spark, out_dir)}/correlation_trend"
+    return save(trend.orderBy(BY_YEAR), path).read()
 
 
 @job

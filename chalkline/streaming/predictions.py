@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chalkline.columns import COHORT_KEY
+from chalkline.columns import COHORT_KEY, LATEST_YEAR
 from chalkline.jobs import job
 from chalkline.models.evaluation import SCORE_COLUMNS, measure_errors
+from chalkline.models.examples import labelled_rows, last_of_each_year
 from chalkline.models.registry import serving_model
 from chalkline.operators.duplicates import once_per_id
 from chalkline.operators.upsert import KeyedTable
 from chalkline.plans.dashboard.common import usable_predictions
-from chalkline.plans.modelling.scoring import latest_cohorts, score_cohorts
+from chalkline.plans.modelling.scoring import score_cohorts
 from chalkline.sources.storage import output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import typed
@@ -45,8 +46,8 @@ def stream_score_cohorts(
     """
     model = serving_model(spark, data_dir, model_dir)
     return _keep_newest_per_cohort(
-        arriving_rows(spark, data_dir, "cohort_years", pace),
-        prepare=lambda batch: score_cohorts(latest_cohorts(batch), model),
+        labelled_rows(arriving_rows(spark, data_dir, "cohort_years", pace), [LATEST_YEAR]),
+        prepare=lambda batch: score_cohorts(last_of_each_year(batch, COHORT_KEY), model),
         newest_by="row_id bigint",
         path=f"{output_folder(spark, out_dir)}/current_scores",
         pace=pace,

@@ -8,7 +8,7 @@ import pytest
 from chalkline.session import build_session
 from chalkline.sources.tables import SCHEMAS
 from tests.awkward import Maker
-from tests.support import NO_BROADCAST, settings, write_tables
+from tests.support import TABLE_SETS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,8 +37,8 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request, spark):
-    """Each data folder in turn. The awkward one runs without broadcasts, as huge tables would."""
-    with settings(spark, NO_BROADCAST if request.param == "awkward" else {}):
+    """Each data folder in turn."""
+    with settings(spark, TABLE_SETS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

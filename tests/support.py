@@ -18,6 +18,9 @@ from chalkline.sources.tables import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The sets of tables and their settings. One runs without broadcasts, as huge tables would.
+TABLE_SETS = {"sample": {}, "awkward": NO_BROADCAST, "empty": {}}
+
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Write input tables from dictionaries, with null for what they leave out."""

@@ -12,6 +12,7 @@ from chalkline.operators import correlation, duplicates, ranking
 from chalkline.operators.annotation import annotate
 from chalkline.operators.delimited import split_quoted_csv
 from chalkline.operators.joins import lookup, lookup_join
+from chalkline.operators.sizing import spread
 from chalkline.sources.literals import small_table
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, settings
 
@@ -86,6 +87,12 @@ def test_lookup_defaults_do_not_hide_nulls_of_the_table(spark):
     assert_same_rows(found, [("known", None, True), ("unknown", "?", False), (None, "?", False)])
 
 
+def test_only_small_inputs_are_spread(spark):
+    small, large = (spark.range(rows, numPartitions=1) for rows in (100_000, 10_000_000))
+    assert largest_task_share(spread(small, F.hash("id"))) < 0.3
+    assert spread(large, F.hash("id")) is large
+
+
 def test_a_chosen_row_is_kept_whole(spark):
     values = [("a", 1, "old"), ("a", 2, None), (None, 3, "x"), (None, 4, "y")]
     rows = small_table(spark, values, "key string, id int, value string")

@@ -75,8 +75,8 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_dir, tmp_path, method
     model, examples = training.train_on_sequences(spark, awkward_dir, path, method, **options)
     reloaded = ReadinessModel.load(spark, path)
     assert reloaded.loss_history == model.loss_history != []
-    expected = model.score_examples(examples).collect()
-    assert_same_rows(reloaded.score_examples(examples), expected, tolerance=0)
+    expected = model.score_sequences(examples).collect()
+    assert_same_rows(reloaded.score_sequences(examples), expected, tolerance=0)
 
 
 def test_scoring_jobs_serve_a_trained_model_from_its_folder(spark, awkward_dir, tmp_path):
