@@ -88,7 +88,7 @@ def readings(text: str) -> list[bytes]:
 @cache
 def _plain(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return ""
     return _LATIN.get(character, character) if category[0] in "LMN" else " "
 
@@ -222,11 +222,10 @@ def _padded(reading: bytes) -> str:
 def _densities(automaton: ahocorasick.Automaton, reading: bytes) -> list[tuple[int, float]]:
     """The terms outside exception phrases, each with its occurrences per hundred words."""
     hits = list(automaton.iter(_padded(reading))) if len(automaton) else []
+    # Hits come by their end, so each place keeps the furthest end of the exceptions that cover it.
     excused = {
-        at for end, (length, term) in hits if term is None for at in range(end - length, end + 1)
+        at: end for end, (length, term) in hits if term is None for at in range(end - length, end)
     }
-    found = Counter(
-        term for end, (length, term) in hits if not (end in excused and end - length in excused)
-    )
+    found = Counter(term for end, (length, term) in hits if end > excused.get(end - length, -1))
     words = reading.count(b" ") + 1 + _EXTRA_WORDS
     return [(term, 100 * times / words) for term, times in found.items()]
