@@ -80,7 +80,8 @@ class BatchEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         described = json.loads(definition)
-        added, layout = described["added_tokens"], (described["normalizer"], described["pre_tokenizer"])
+        added = described["added_tokens"]
+        layout = described["normalizer"], described["pre_tokenizer"]
         self.specials = {token["content"].encode(): token["id"] for token in added}
         self.keeps_spaces = layout == _KEEPS_SPACES
         options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -184,7 +185,7 @@ class BatchEncoder:
             normal = self.library.normalizer.normalize_str(character)
             # Marks and Hangul jamo may fuse with what precedes them, as may characters yet unknown.
             fuses = unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn")
-            if fuses or "ᄀ" <= character <= "ᇿ" or len(normal) != 1:
+            if fuses or "\u1100" <= character <= "\u11ff" or len(normal) != 1:
                 return _CONTEXTUAL, ord(character)
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         examples = {_LETTER: "a", _DIGIT: "1", _MARK: "!"}

@@ -32,8 +32,8 @@ class Forest:
             nodes = np.ones(len(sample), np.int64)
             for along in own_directions @ sample.T:
                 order = np.lexsort((along, nodes))
-                split, firsts, counts = np.unique(nodes[order], return_index=True, return_counts=True)
-                middle = along[order[firsts + (counts - 1) // 2]], along[order[firsts + counts // 2]]
+                split, first, count = np.unique(nodes[order], return_index=True, return_counts=True)
+                middle = along[order[first + (count - 1) // 2]], along[order[first + count // 2]]
                 own_thresholds[split] = np.mean(middle, axis=0)
                 nodes = 2 * nodes + (along > own_thresholds[nodes])
         return cls(directions, thresholds)

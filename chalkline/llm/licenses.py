@@ -88,7 +88,7 @@ TEMPLATES = (
         "[are permitted] provided that",
     ),
     Template("isc", "[permission to use, copy, modify], and/or [distribute this software] for any"),
-    Template("unlicense", "this is [free and unencumbered software] released into the public domain"),
+    Template("unlicense", "[free and unencumbered software] released into the public domain"),
     Template("all-rights-reserved", "[all rights reserved]"),
 )
 

@@ -44,12 +44,16 @@ def link_within_groups(
     group of similar members is thereby joined to one anchor, in linear work. Only the strays that
     are not need comparing with the other parts, which is done block against block.
     """
-    sizes = members.groupBy("group").agg(_blocks_for("load").alias("blocks"), F.count("*").alias("n"))
+    measures = _blocks_for("load").alias("blocks"), F.count("*").alias("n")
+    sizes = members.groupBy("group").agg(*measures)
     blocks = F.col("blocks")
     anchor = (blocks > 1) & (F.pmod(F.xxhash64("group", "node"), F.col("n")) < _ANCHORS)
     own = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     dealt = join_on(members, sizes, "group").select(
-        *members.columns, anchor.alias("anchor"), (blocks > 1).alias("split"), F.explode(own).alias("cell")
+        *members.columns,
+        anchor.alias("anchor"),
+        (blocks > 1).alias("split"),
+        F.explode(own).alias("cell"),
     )
     rooted = settle(_roots_in_cells(dealt, details, test_for))
     if not (split := rooted.where("split")).isEmpty():
@@ -67,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = settle(_downward(edges.select("node", "parent", F.lit(True).alias("moved"))))
     while not edges.where("moved").isEmpty():
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-        known = join_on(join_on(edges, least, "node"), least.toDF("parent", "above"), "parent", "left")
+        known = join_on(edges, least, "node")
+        known = join_on(known, least.toDF("parent", "above"), "parent", "left")
         leads = F.col("parent") == F.col("least")
         stepped = known.select(
             F.when(leads, F.col("node")).otherwise(F.col("least")).alias("node"),
@@ -129,7 +134,8 @@ def _roots_in_cells(
 
     cells = join_on(dealt, details, "node").repartition("group", "cell")
     cells = cells.sortWithinPartitions("group", "cell", F.desc("anchor"), "node")
-    return map_batches(cells, link, "group bigint, node bigint, load double, split boolean, root bigint")
+    schema = "group bigint, node bigint, load double, split boolean, root bigint"
+    return map_batches(cells, link, schema)
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

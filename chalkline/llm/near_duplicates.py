@@ -80,7 +80,8 @@ class Similarity:
             likely = self._sizes_allow(sizes[one], sizes[others])
             likely &= equal >= 0.8 * self.min_estimate * self.registers
             if len(close := others[likely]):
-                estimates = estimate_jaccard(registers[one], sizes[one], registers[close], sizes[close])
+                own, theirs = ((registers[rows], sizes[rows]) for rows in (one, close))
+                estimates = estimate_jaccard(*own, *theirs)
                 likely[likely] = estimates >= self.min_estimate
             return likely
 
@@ -129,21 +130,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That is the row with the smallest id, or one of them if it is repeated. Rows without an id stay.
     """
     duplicates = _duplicates(docs, _sketches(docs, similarity), similarity)
-    named = docs.select(F.col("doc_id").alias("node"), F.struct("*").alias("row")).dropna(subset="node")
+    named = docs.select(F.col("doc_id").alias("node"), F.struct("*").alias("row")).dropna()
     single = top_per_group(named, ["node"], [F.xxhash64("row.text")], 1)
     kept = single.join(duplicates, "node", "left_anti").select("row.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
 def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document that is not the first of its group, as ``node``, with that first as ``parent``."""
+    """Each document but the first of its group, as ``node``, with that first as ``parent``."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = settle(
-        linkable.groupBy("fingerprint", "n_shingles", "registers").agg(F.min("doc_id").alias("node"))
+        linkable.groupBy(linkable.drop("doc_id").columns).agg(F.min("doc_id").alias("node"))
     )
     families = connected_components(
         link_within_groups(
-            _bucket_members(distinct, similarity), distinct.drop("fingerprint"), similarity.likely_links
+            _bucket_members(distinct, similarity),
+            distinct.drop("fingerprint"),
+            similarity.likely_links,
         )
     )
     relatives = _relatives(docs, families, similarity)
@@ -171,7 +174,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets of two or more. Buckets with the same members are one group."""
     width = similarity.band_size * REGISTER.itemsize
-    bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
+    bands = sketches.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))"))
     values = F.substring("registers", F.col("band") * width + 1, width)
     entries = bands.select("node", F.xxhash64("band", values).alias("bucket"))
     shared = entries.groupBy("bucket").agg(

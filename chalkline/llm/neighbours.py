@@ -120,7 +120,7 @@ class _Index:
             return leaves
 
         probes = settle(_with_leaves(queries, lambda units: [probed(query) for query in units]))
-        # A crowded leaf is cut both ways: each block of its vectors meets each block of its queries.
+        # A crowded leaf is cut both ways: each block of vectors meets each block of queries.
         blocks = {
             "leaf": np.arange(forest.leaf_count),
             "vector": -(-sizes // self.settings.block_size),

@@ -73,7 +73,8 @@ def cut_pieces(
             yield [chunk["doc_id"].take(owners), numbers, ends - lengths, lengths, packed]
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_batches(texts, cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_size: int = 16_384) -> DataFrame:
@@ -108,7 +109,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id`` its packed ``ids``, and the ``doc_ids`` and ``lengths`` within it."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(members["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate(members["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
         members["doc_id"].alias("doc_ids"),
         members["length"].alias("lengths"),
     )

@@ -37,9 +37,12 @@ class LabelModel:
     shares: np.ndarray
 
     @classmethod
-    def fit(cls, detectors: np.ndarray, votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> Self:
+    def fit(
+        cls, detectors: np.ndarray, votes: np.ndarray, counts: np.ndarray, steps: int = 100
+    ) -> Self:
         """Expectation-maximisation over the distinct voting patterns and their counts."""
-        model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(len(DETECTORS), _PRIOR_SHARE))
+        shares = np.full(len(DETECTORS), _PRIOR_SHARE)
+        model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY), shares)
         cast, proposed = counts @ (votes != 0), np.bincount(detectors, counts, len(DETECTORS))
         for _ in range(steps):
             true = counts * sigmoid(model.log_odds(detectors, votes))
@@ -58,7 +61,7 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights over detectors, votes and hashed features, and the model that taught them."""
+    """Logistic weights of detectors, votes and hashed features, and the model that taught them."""
 
     weights: np.ndarray
     bias: float

@@ -32,7 +32,7 @@ _ASSESSMENT = """
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a UTF-8 character.
-_NO_WORD_CHARACTER = bytes(byte for byte in range(256) if not BETWEEN_SPACES[byte] or byte >> 6 == 2)
+_NO_WORD_CHARACTER = bytes(of for of in range(256) if not BETWEEN_SPACES[of] or of >> 6 == 2)
 _REPEAT_WINDOW = 3
 
 
@@ -91,7 +91,9 @@ class QualityModel:
         expected = raw * target.sum() / max(raw.sum(), 1)
         return cls(np.log((target + smoothing) / (expected + smoothing)))
 
-    def assess(self, text: Column | str = "text", limits: QualityLimits = QualityLimits()) -> Column:
+    def assess(
+        self, text: Column | str = "text", limits: QualityLimits = QualityLimits()
+    ) -> Column:
         """A struct of a text's measures and the verdict ``kept``.
 
         Words are separated by ASCII white space. ``word_chars`` counts their code points,
@@ -107,7 +109,8 @@ class QualityModel:
         def assess(chunk: pa.Array) -> pa.Array:
             found = _measures(chunk)
             words, repeated = found["n_words"], found["n_repeat_words"]
-            fails = (words < limits.min_words) | (100 * repeated > limits.max_repeated_percent * words)
+            repetitive = 100 * repeated > limits.max_repeated_percent * words
+            fails = (words < limits.min_words) | repetitive
             ratio = self._log_ratio(Ragged.from_arrow(chunk))
             kept = ~fails & (ratio >= limits.min_log_ratio)
             found |= {"fails_rules": fails, "log_ratio": ratio, "kept": kept}

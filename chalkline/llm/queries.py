@@ -61,7 +61,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -45,7 +45,8 @@ class Ragged:
 
     def to_arrow(self) -> pa.Array:
         """A binary array that views each row's bytes."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        bounds = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def __len__(self) -> int:

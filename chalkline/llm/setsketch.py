@@ -43,7 +43,9 @@ def sketch(sets: Ragged, registers: int) -> np.ndarray:
     return np.clip(levels, 0, np.iinfo(REGISTER).max).astype(REGISTER)
 
 
-def estimate_jaccard(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """The maximum-likelihood similarity of one set with each of the others; none may be empty.
 
     Given the sizes, the similarity fixes the chances that a register is greater, smaller or equal.
@@ -57,7 +59,8 @@ def estimate_jaccard(one: np.ndarray, size: int, others: np.ndarray, sizes: np.n
         return -np.log1p(-exclusive * (_BASE - 1) / _BASE) / np.log(_BASE)
 
     greater, smaller = chance_to_lead(own), chance_to_lead(1 - own)
-    outcomes = (one > others, greater), (one < others, smaller), (one == others, 1 - greater - smaller)
+    equal = 1 - greater - smaller
+    outcomes = (one > others, greater), (one < others, smaller), (one == others, equal)
     likelihood = sum(
         seen.sum(axis=1, keepdims=True) * np.log(np.maximum(chance, 1e-12))
         for seen, chance in outcomes

@@ -85,9 +85,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             offsets = offsets_of(block["lengths"].flatten().to_numpy())
             ids = code.decode(block["bits"][0].as_py(), checkpoints, interval)[: offsets[-1]]
             first = shard_starts[block["shard"][0].as_py()] + block["position"][0].as_py()
-            yield [block["doc_ids"].flatten(), first + offsets[:-1], Ragged(ids, offsets).to_arrow()]
+            packed = Ragged(ids, offsets).to_arrow()
+            yield [block["doc_ids"].flatten(), first + offsets[:-1], packed]
 
-    return map_batches(_read_blocks(spark, folder), decode, "doc_id bigint, start bigint, ids binary")
+    schema = "doc_id bigint, start bigint, ids binary"
+    return map_batches(_read_blocks(spark, folder), decode, schema)
 
 
 def _plain_blocks(docs: DataFrame, definition: str, end_id: int, block_ids: int) -> DataFrame:
@@ -103,7 +105,8 @@ def _plain_blocks(docs: DataFrame, definition: str, end_id: int, block_ids: int)
                 yield [[value] for value in (*header, _zipped(ids.values))]
                 position += len(ids.values)
 
-    texts = docs.select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("origin"))
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select("doc_id", whole_text().alias("text"), origin)
     # Rows that differ only in origin are equal, and a flood of them is split between shards.
     order = ["doc_id", F.xxhash64("text"), "origin"]
     return map_batches(texts.orderBy(*order).drop("origin"), encode, f"{_HEADER}, zipped binary")
@@ -124,7 +127,8 @@ def _count_ids(blocks: DataFrame) -> np.ndarray:
 
 def _zipped(ids: np.ndarray) -> bytes:
     """The lowest bytes of all ids, then their second bytes and so on, which compresses well."""
-    return pa.compress(ids.view(np.uint8).reshape(-1, ID.itemsize).T.tobytes(), "zstd", asbytes=True)
+    planes = ids.view(np.uint8).reshape(-1, ID.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unzipped(block: pa.RecordBatch) -> np.ndarray:
