@@ -15,7 +15,6 @@ from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import with_place
 from chalkline.session import run_together
 from chalkline.sources import storage
-from chalkline.sources.literals import small_table
 
 INDEX_COLUMNS = tuple(f"{feature}_index" for feature in LABEL_FEATURES)
 
@@ -67,16 +66,6 @@ class LabelIndex:
             short_lists[entry.feature][entry.label_index] = entry.label
         return cls(table, sizes, short_lists, list(years))
 
-    @classmethod
-    def from_lists(cls, spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> Self:
-        """The index in which each label has its position in its feature's list."""
-        entries = [(name, text, None, at) for name in lists for at, text in enumerate(lists[name])]
-        return cls(
-            small_table(spark, entries, _TABLE),
-            sizes={name: len(labels) for name, labels in lists.items()},
-            short_lists={name: lists[name] for name in lists if len(lists[name]) <= SHORT_LIST},
-        )
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``grade_index`` and so on, and the number of ``unknown_labels`` among them."""
         indexes = {}

@@ -45,14 +45,22 @@ def outputs(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     return out_weights @ upper[-1] + out_bias
 
 
+def dropout_mask(keys: np.ndarray, steps: int, dropout: float, seed: list[int]) -> np.ndarray:
+    """The factor for each step, unit and sequence. A sequence's depends on its key and the seed.
+
+    Multiplying a 64-bit key by random numbers is a universal hash, whose high bits are uniform.
+    """
+    draws = np.random.default_rng(seed).integers(0, 1 << 64, (2, steps, UNITS, 1), np.uint64)
+    kept = draws[0] * keys.view(np.uint64) + draws[1] >= int(dropout * 2**64)
+    return kept * np.float32(1 / (1 - dropout))
+
+
 def squared_error_and_gradient(
-    weights: np.ndarray, block: np.ndarray, labels: np.ndarray, dropout: float, seed: list[int]
+    weights: np.ndarray, block: np.ndarray, labels: np.ndarray, mask: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The summed squared error of a block, with dropout between the layers, and its gradient."""
+    """The summed squared error of a block, with a mask between the layers, and its gradient."""
     *layers, out_weights, out_bias = parts(weights)
     lower, lower_trace = _forward(layers[:3], block)
-    kept = np.random.default_rng(seed).random(lower.shape, np.float32) >= dropout
-    mask = kept * weights.dtype.type(1 / (1 - dropout))
     upper, upper_trace = _forward(layers[3:], lower * mask)
     errors = out_weights @ upper[-1] + out_bias - labels
 

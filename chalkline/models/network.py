@@ -1,11 +1,10 @@
 """The recurrent network on Spark: scoring in Arrow batches, and data-parallel training."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,12 @@ DROPOUT = 0.2
 BLOCK_ROWS = 128
 # A training task takes at most this many sequences, about 80 MB.
 TASK_ROWS = 500_000
-# Up to this many sequences, an epoch takes less time than starting a Spark job for it.
-SINGLE_TASK_ROWS = 2048
 
-# A block's number, its sequences and their labels.
-Block = tuple[tuple[int, int], np.ndarray, np.ndarray]
+
+class _Block(NamedTuple):
+    keys: np.ndarray
+    steps: np.ndarray
+    labels: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -68,78 +68,63 @@ def fit_network(
     epochs: int = adam.EPOCHS,
     dropout: float = DROPOUT,
     seed: int = 0,
+    tasks: int | None = None,
 ) -> tuple[RecurrentRegressor, adam.LossHistory]:
     """Train on the mean squared error of all examples, with one Spark job per epoch.
 
     The examples stay on the executors, packed into blocks. Each epoch sends out the weights and
     sums the tasks' gradients in a tree. A lost executor's blocks are packed again from a
-    checkpoint, and dropout is seeded by epoch and block, so a retried task repeats its result.
-    Examples that are too few for a second task have nothing to sum, and their task keeps going.
+    checkpoint. An example's dropout follows from the seed, the epoch and its ``key``, so the
+    weights do not depend on the number of ``tasks``, which by default follows data and cores.
     """
     ship_package(scaled.sparkSession)
-    examples = storage.checkpoint(scaled.select("inputs", "label"))
-    run = _Training(examples.count(), epochs, dropout, seed)
-    if run.count <= SINGLE_TASK_ROWS:
-        own_blocks = _pack(examples, tasks=1).glom()
-        fits = own_blocks.map(lambda own: run.descend(partial(run.sum_blocks, own)))
-        weights, history = fits.first()
-        return RecurrentRegressor(weights), history
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(run.count / BLOCK_ROWS)), math.ceil(run.count / TASK_ROWS))
-    blocks = _pack(examples, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = storage.checkpoint(scaled.select("key", "inputs", "label"))
+    count, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or max(min(cores, count // BLOCK_ROWS), count // TASK_ROWS + 1)
+    blocks = _pack(examples.repartition(tasks)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each node of the tree adds up to 64 sums.
+    levels = max(math.ceil(math.log(tasks, 64)), 1)
+
+    def evaluate(weights: np.ndarray, epoch: int) -> tuple[float, np.ndarray]:
+        task = partial(_sum_blocks, weights.astype(np.float32), dropout, [seed, epoch])
+        means = blocks.mapPartitions(task).treeReduce(np.add, levels) / max(count, 1)
+        return means[0], means[1:]
+
+    bound = 1 / math.sqrt(lstm.UNITS)
+    start = np.random.default_rng(seed).uniform(-bound, bound, sum(lstm.SIZES))
     try:
-        weights, history = run.descend(partial(run.sum_tasks, blocks))
+        weights, history = adam.minimise(evaluate, start, epochs)
     finally:
         blocks.unpersist()
     return RecurrentRegressor(weights), history
 
 
-@dataclass(frozen=True)
-class _Training:
-    """A training run over ``count`` examples. A sum is a squared error followed by its gradient."""
-
-    count: int
-    epochs: int
-    dropout: float
-    seed: int
-
-    def descend(
-        self, total: Callable[[np.ndarray, int], np.ndarray]
-    ) -> tuple[np.ndarray, adam.LossHistory]:
-        def evaluate(weights: np.ndarray, epoch: int) -> tuple[float, np.ndarray]:
-            means = total(weights.astype(np.float32), epoch) / max(self.count, 1)
-            return means[0], means[1:]
-
-        bound = 1 / math.sqrt(lstm.UNITS)
-        start = np.random.default_rng(self.seed).uniform(-bound, bound, sum(lstm.SIZES))
-        return adam.minimise(evaluate, start, self.epochs)
-
-    def sum_tasks(self, blocks: RDD[Block], weights: np.ndarray, epoch: int) -> np.ndarray:
-        sums = blocks.mapPartitions(lambda own: [self.sum_blocks(own, weights, epoch)])
-        # Each node of the tree adds up to 64 sums.
-        levels = math.ceil(math.log(sums.getNumPartitions(), 64))
-        return sums.treeReduce(np.add, depth=max(levels, 1))
-
-    def sum_blocks(self, blocks: Iterable[Block], weights: np.ndarray, epoch: int) -> np.ndarray:
-        total = np.zeros(1 + len(weights))
-        for number, block, labels in blocks:
-            error, gradient = lstm.squared_error_and_gradient(
-                weights, block, labels, self.dropout, seed=[self.seed, epoch, *number]
-            )
-            total[0] += error
-            total[1:] += gradient
-        return total
-
-
-def _pack(examples: DataFrame, tasks: int) -> RDD[Block]:
+def _sum_blocks(
+    weights: np.ndarray, dropout: float, seed: list[int], blocks: Iterable[_Block]
+) -> list[np.ndarray]:
+    """A task's squared error, followed by its gradient."""
+    total = np.zeros(1 + len(weights))
+    for keys, steps, labels in blocks:
+        mask = lstm.dropout_mask(keys, len(steps), dropout, seed)
+        error, gradient = lstm.squared_error_and_gradient(weights, steps, labels, mask)
+        total[0] += error
+        total[1:] += gradient
+    return [total]
+
+
+def _pack(examples: DataFrame) -> RDD[_Block]:
     """An RDD, since it can keep ready numpy arrays that every epoch reads without converting."""
 
-    def pack(task: int, rows: Iterator[Row]) -> Iterator[Block]:
-        chunks = iter(lambda: list(islice(rows, BLOCK_ROWS)), [])
-        for number, chunk in enumerate(chunks):
-            inputs, labels = (np.array(values, np.float32) for values in zip(*chunk, strict=True))
-            yield (task, number), lstm.as_block(inputs), labels
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                keys, inputs, labels = batch.slice(start, BLOCK_ROWS).columns
+                columns = [[of.to_numpy().tobytes()] for of in (keys, inputs.flatten(), labels)]
+                yield pa.record_batch(columns, names=_Block._fields)
+
+    def unpack(row: Row) -> _Block:
+        steps, labels = (np.frombuffer(values).astype(np.float32) for values in row[1:])
+        block = lstm.as_block(steps.reshape(len(labels), -1))
+        return _Block(np.frombuffer(row[0], np.int64), block, labels)
 
-    divided = examples.repartition(tasks).sortWithinPartitions("label", "inputs")
-    return divided.rdd.mapPartitionsWithIndex(pack)
+    return examples.mapInArrow(pack, "keys binary, steps binary, labels binary").rdd.map(unpack)

@@ -15,13 +15,12 @@ from chalkline.models.linear import LinearRegressor, fit_by_epochs, fit_ridge
 from chalkline.models.network import RecurrentRegressor, fit_network
 from chalkline.models.scaling import Scaler
 from chalkline.models.trees import TreeRegressor, fit_trees
-from chalkline.operators.sizing import spread
 from chalkline.sources import storage
 from chalkline.sources.versions import latest_version, new_version
 
 Regressor = LinearRegressor | TreeRegressor | RecurrentRegressor
 
-# The ways to fit a regressor. Each takes scaled ``inputs`` and ``label``, and the inputs' number.
+# The ways to fit a regressor to rows of ``key``, scaled ``inputs`` and ``label``, of a given width.
 METHODS: dict[str, Callable[..., tuple[Regressor, LossHistory]]] = {
     "ridge": fit_ridge,
     "linear_epochs": fit_by_epochs,
@@ -59,7 +58,9 @@ class ReadinessModel:
         scaler = Scaler.fit(examples)
         if scaler is None:
             return cls(encoder, Scaler(), LinearRegressor([0.0] * width, 0.0), fitted_steps=steps)
+        identity = "row_id" if "row_id" in examples.columns else "school_code"
         scaled = examples.select(
+            F.xxhash64(identity).alias("key"),
             scaler.inputs(steps).alias("inputs"),
             scaler.scale_target(F.col("target")).alias("label"),
         )
@@ -67,12 +68,11 @@ class ReadinessModel:
 
     def score_sequences(self, examples: DataFrame, steps: int = len(TRAINING_YEARS)) -> DataFrame:
         """Add ``predicted_pct_ccr`` to examples of so many ``steps``."""
-        return self._score(spread(examples, F.hash("steps")), steps)
+        return self._score(examples, steps)
 
     def score_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_pct_ccr`` for each raw row, as one step. ``rows`` may be a stream."""
-        encoded = self.encoder.encode(spread(rows, F.hash(*FEATURES)))
-        return self._score(single_steps(encoded), steps=1)
+        return self._score(single_steps(self.encoder.encode(rows)), steps=1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store all parts as one new version, so that no reader gets a mix of old and new."""

@@ -1,23 +1,25 @@
-"""The ``saved_models`` table: one row per recurrent network, with its labels and scaler."""
+"""The ``saved_models`` table: one row per recurrent network, with its labels and scaler.
+
+Label lists grow with the data, so they are built and read in Spark. Only the weights, the scaler
+and lists of at most ``SHORT_LIST`` labels are fetched.
+"""
 
 from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.columns import LABEL_FEATURES, NUMERIC_FEATURES
+from chalkline.functions.arrays import constant_array
 from chalkline.models import lstm
-from chalkline.models.encoding import FeatureEncoder, LabelIndex
+from chalkline.models.encoding import SHORT_LIST, FeatureEncoder, LabelIndex
 from chalkline.models.network import RecurrentRegressor
 from chalkline.models.readiness import ReadinessModel
 from chalkline.models.scaling import Scaler
-from chalkline.sources.literals import small_table
-from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_parquet_table, read_table, stored_table
 
-# A row holds all of a model's labels, so there is a limit to how many it can take.
-MAX_LABELS_PER_ROW = 2_000_000
+_LISTS = {feature: f"{feature}_labels" for feature in LABEL_FEATURES}
 
 
 def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ReadinessModel:
@@ -27,40 +29,56 @@ def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) ->
     """
     if model_dir:
         return ReadinessModel.load(spark, model_dir)
-    row = read_table(spark, data_dir, "saved_models").orderBy(F.desc("model_id")).first()
+    saved_models = read_table(spark, data_dir, "saved_models")
+    row = _without_long_lists(saved_models).orderBy(F.desc("model_id")).first()
     if row is None:
         raise ValueError("There is no saved model.")
-    return _from_row(spark, row)
+    return _from_row(row, saved_models)
 
 
 def all_models(saved_models: DataFrame) -> dict[int, ReadinessModel]:
     """Every network by its id. The table grows by a row per training run, not with the data."""
-    spark = saved_models.sparkSession
-    return {row.model_id: _from_row(spark, row) for row in saved_models.collect()}
-
+    rows = _without_long_lists(saved_models).collect()
+    return {row.model_id: _from_row(row, saved_models) for row in rows}
 
-def register(model: ReadinessModel, saved_models: StoredTable) -> int:
-    """Add a network to the table under the next id, which makes it current, and return that id."""
-    labels = model.encoder.labels
-    if sum(labels.sizes.values()) > MAX_LABELS_PER_ROW:
-        raise ValueError("The labels do not fit in one row; serve this model by its model_dir.")
-    model_id = (saved_models.read().agg(F.max("model_id")).first()[0] or 0) + 1
 
-    values = {f"{feature}_labels": [""] * size for feature, size in labels.sizes.items()}
-    for entry in labels.table.collect():
-        values[f"{entry.feature}_labels"][entry.label_index] = entry.label
+def register(model: ReadinessModel, folder: str) -> int:
+    """Add a network to the folder's table under the next id, which makes it current; return it."""
+    labels = model.encoder.labels.table
+    spark = labels.sparkSession
+    last_id = read_parquet_table(spark, folder, "saved_models").agg(F.max("model_id")).first()[0]
+    values = asdict(model.scaler) | {"model_id": (last_id or 0) + 1}
     for name, part in zip(lstm.SHAPES, lstm.parts(model.regressor.weights), strict=True):
         values[name] = part.item() if name == "out_bias" else part.ravel().tolist()
-    values |= asdict(model.scaler) | {"model_id": model_id}
 
-    row = [values[name] for name in saved_models.schema.names]
-    saved_models.append(small_table(saved_models.spark, [row], saved_models.schema))
-    return model_id
+    def in_index_order(feature: str) -> Column:
+        entry = F.when(F.col("feature") == feature, F.struct("label_index", "label"))
+        return F.sort_array(F.collect_list(entry))["label"].alias(_LISTS[feature])
+
+    fixed = {
+        name: constant_array(value, "double") if isinstance(value, list) else F.lit(value)
+        for name, value in values.items()
+    }
+    table = stored_table(spark, folder, "saved_models")
+    table.append(labels.agg(*map(in_index_order, _LISTS)).withColumns(fixed).to(table.schema))
+    return values["model_id"]
 
 
-def _from_row(spark: SparkSession, row: Row) -> ReadinessModel:
+def _without_long_lists(saved_models: DataFrame) -> DataFrame:
+    short = {name: F.when(F.size(name) <= SHORT_LIST, F.col(name)) for name in _LISTS.values()}
+    return saved_models.withColumns(short | {"sizes": F.array(*map(F.size, _LISTS.values()))})
+
+
+def _from_row(row: Row, saved_models: DataFrame) -> ReadinessModel:
     """The layout has no separate imputation means: a missing number takes the scaler's mean."""
-    labels = LabelIndex.from_lists(spark, {name: row[f"{name}_labels"] for name in LABEL_FEATURES})
+    entries = (
+        saved_models.where(F.col("model_id") == row.model_id)
+        .unpivot([], [F.col(name).alias(of) for of, name in _LISTS.items()], "feature", "labels")
+        .select("feature", F.posexplode("labels").alias("label_index", "label"))
+        .selectExpr("feature", "label", "bigint(NULL) AS label_count", "label_index")
+    )
+    short_lists = {of: row[name] for of, name in _LISTS.items() if row[name] is not None}
+    labels = LabelIndex(entries, dict(zip(_LISTS, row.sizes, strict=True)), short_lists)
     return ReadinessModel(
         FeatureEncoder(dict(zip(NUMERIC_FEATURES, row.x_mean, strict=False)), labels),
         Scaler(row.x_mean, row.x_std, row.y_mean, row.y_std),

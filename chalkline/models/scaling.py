@@ -27,13 +27,14 @@ class Scaler:
     @classmethod
     def fit(cls, examples: DataFrame) -> Self | None:
         """Take population statistics over all steps, padded ones too; None without examples."""
-        values = examples.selectExpr("posexplode(array_prepend(flatten(steps), target))")
-        variable = F.expr(f"if(pos = 0, {len(FEATURES)}, (pos - 1) % {len(FEATURES)})")
-        statistics = values.groupBy(variable).agg(steady_mean("col"), steady_deviation("col"))
-        if not (rows := sorted(statistics.collect())):
+        values = examples.selectExpr("explode(steps) AS step", "target").selectExpr(
+            *(f"step[{at}] AS {name}" for at, name in enumerate(FEATURES)), "target"
+        )
+        statistics = (F.array(*map(of, values.columns)) for of in (steady_mean, steady_deviation))
+        (*x_mean, y_mean), deviations = values.agg(*statistics).first()
+        if y_mean is None:
             return None
-        *x_mean, y_mean = (mean for _, mean, _ in rows)
-        *x_std, y_std = (deviation + DEVIATION_FLOOR for _, _, deviation in rows)
+        *x_std, y_std = (deviation + DEVIATION_FLOOR for deviation in deviations)
         return cls(x_mean, x_std, y_mean, y_std)
 
     def scale_steps(self, *steps: str) -> Column:

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.joins import lookup_join
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, whole, the row of each key that comes last by the ``order`` columns."""
@@ -32,6 +34,12 @@ def drop_all_copies(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def drop_repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep only rows whose id no other row has. The ids alone are counted, not whole rows."""
+    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    return lookup_join(rows, repeated, [id_column], "left_anti")
+
+
 def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """Pass on each id of a stream once, however far apart its copies arrive.
 

@@ -1,16 +1,50 @@
 """Joins of a large table to a lookup table, safe when one key holds much of the large one."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.sizing import estimated_bytes, measured_bytes
+from chalkline.session import cached
 from chalkline.sources.storage import checkpoint
 
 # Salts per partition's worth of a hot key's rows. Several, as some will hash to the same task.
 _SALTS_PER_PARTITION = 4
-_STREAM_SALTS = 16
+# Spark's estimates are in bytes of compressed files; rows may take this many times as much memory.
+_EXPANSION = 16
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """A table whose size was checked once, for any number of joins on the columns ``on``."""
+
+    table: DataFrame
+    on: list[str]
+    fits_broadcast: bool
+
+    @classmethod
+    def prepare(cls, table: DataFrame, on: Sequence[str]) -> Self:
+        """Find out if the table is within the session's ``autoBroadcastJoinThreshold``.
+
+        Spark overestimates a table derived from a large one by a filter or a top-k, and
+        underestimates one read from compressed files. Unless the estimate is far below the limit,
+        the table is therefore computed and measured.
+        """
+        table = table.dropna(subset=list(on))
+        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if estimated_bytes(table) * _EXPANSION <= limit:
+            return cls(table, list(on), True)
+        table = checkpoint(table)
+        return cls(table, list(on), measured_bytes(table) <= limit)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Broadcast a small table. Otherwise shuffle both sides, with hot keys over many tasks."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        return _shuffled_join(rows, self.table, self.on, how)
 
 
 def lookup_join(
@@ -18,19 +52,9 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a left, inner, semi or anti join; null keys never match.
 
-    Lookup tables grow with the data, so the table is broadcast only if it is within the session's
-    ``autoBroadcastJoinThreshold``. Spark overestimates a table derived from a large one by a
-    filter or a top-k, and would start to shuffle ``rows`` before it found out. Such a table is
-    therefore computed and measured first. If it really is large, both sides are shuffled and hot
-    keys are spread over many tasks.
+    Lookup tables grow with the data, so :class:`LookupTable` picks the way by the table's size.
     """
-    table = table.dropna(subset=list(on))
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) > limit:
-        table = checkpoint(table)
-        if measured_bytes(table) > limit:
-            return _shuffled_join(rows, table, on, how)
-    return rows.join(F.broadcast(table), list(on), how)
+    return LookupTable.prepare(table, on).join(rows, how)
 
 
 def lookup(
@@ -44,7 +68,11 @@ def lookup(
 
     ``defaults`` apply only where it was not: a null in the table stays null.
     """
-    joined = lookup_join(rows, table.withColumn(flag, F.lit(True)), on)
+    return fill_misses(lookup_join(rows, table.withColumn(flag, F.lit(True)), on), defaults, flag)
+
+
+def fill_misses(joined: DataFrame, defaults: Mapping[str, object] | None, flag: str) -> DataFrame:
+    """After a left join, give the ``defaults`` to the rows whose ``flag`` is null, and set it."""
     found = F.col(flag).isNotNull()
     filled = {
         name: F.when(found, F.col(name)).otherwise(default)
@@ -91,16 +119,18 @@ def _with_salt_counts(rows: DataFrame, table: DataFrame) -> list[DataFrame]:
     """Add to both sides ``_salts``, the number of pieces into which to split each ``_key``.
 
     A key is hot if it has more rows than an average partition, so there are fewer hot keys than
-    partitions and they can be broadcast. A stream's keys cannot be counted, and all get salted.
+    partitions and they can be broadcast. A stream's keys cannot be counted, so each is spread as
+    if it held half of the rows.
     """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if rows.isStreaming:
-        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
-    rows = checkpoint(rows)
-    counts = checkpoint(rows.groupBy("_key").count())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_partition = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
-    salts = F.ceil(F.col("count") * _SALTS_PER_PARTITION / per_partition).cast("int")
-    hot = counts.where(F.col("count") > per_partition).select("_key", salts.alias("_salts"))
+        return [side.withColumn("_salts", F.lit(partitions // 2 + 1)) for side in (rows, table)]
+    with cached(rows.groupBy("_key").count()) as counts:
+        per_partition = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
+        salts = F.ceil(F.col("count") * _SALTS_PER_PARTITION / per_partition).cast("int")
+        hot = counts.where(F.col("count") > per_partition).select("_key", salts.alias("_salts"))
+        hot = spark.createDataFrame(hot.toArrow(), hot.schema)
     return [
         side.join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1}) for side in (rows, table)
     ]

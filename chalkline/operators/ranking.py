@@ -45,6 +45,16 @@ def with_place(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     return ranges.withColumn(name, F.get(constant_array(firsts, "bigint"), range_no) + position)
 
 
+def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come earlier in a total ``order``."""
+    ranges = checkpoint(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranges.groupBy("_range").sum(amount).collect())
+    earlier = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
+    before = F.get(constant_array(earlier, "bigint"), "_range") + in_range
+    return ranges.withColumn(name, before).drop("_range")
+
+
 def with_place_in_group(
     rows: DataFrame, by: Sequence[str], order: Order, name: str = "place"
 ) -> DataFrame:

@@ -1,10 +1,6 @@
-"""How large a DataFrame is, and giving a small one enough tasks."""
+"""How large a DataFrame is."""
 
-from pyspark.sql import Column, DataFrame
-
-# In bytes of input files: the least that is worth a task, and the most that counts as small.
-_WORTH_A_TASK = 128 * 1024
-_SMALL_INPUT = 16 * 1024 * 1024
+from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,20 +14,3 @@ def measured_bytes(rows: DataFrame) -> int:
         f"8 + coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in rows.columns
     )
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
-def spread(rows: DataFrame, by: Column) -> DataFrame:
-    """Divide a small input among the cores, ahead of work that is costly per row.
-
-    Spark sizes tasks by compressed bytes, and would leave a few megabytes to one core. A large
-    input already has tasks enough and is not shuffled. The integer ``by``, such as a hash, picks
-    each row's task.
-    """
-    if rows.isStreaming:
-        return rows
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    if size > _SMALL_INPUT or tasks < 2:
-        return rows
-    return rows.repartitionById(tasks, by)

@@ -12,7 +12,7 @@ from chalkline.operators.cleaning import to_numbers, where_equal
 from chalkline.operators.joins import lookup, lookup_join
 from chalkline.operators.ranking import with_place
 from chalkline.plans.dashboard.common import school_facts
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_recent_years, read_table
 
 # What a blank numeric field takes when the school's own data has no value either.
 FALLBACKS = dict.fromkeys(MEASURED_FEATURES, 0.0) | {"ratio": 15.0}
@@ -46,7 +46,7 @@ def school_picker_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Until the latest year is merged, the schools with published predictions stand in, unnamed.
     """
-    history = read_table(spark, data_dir, "cohort_years")
+    history = read_recent_years(spark, data_dir)
     if where_equal(history, school_year=LATEST_YEAR).isEmpty():
         codes = read_table(spark, data_dir, "published_predictions").select("school_code")
         schools = codes.dropna().distinct().withColumn("school_name", F.lit(""))
@@ -86,4 +86,4 @@ def predict_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "score_requests")
-    return complete_requests(requests, read_table(spark, data_dir, "cohort_years"))
+    return complete_requests(requests, read_recent_years(spark, data_dir))

@@ -16,7 +16,7 @@ from chalkline.operators.joins import lookup_join
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.dashboard.common import read_usable_predictions, school_facts
 from chalkline.plans.studies.common import MIN_ROWS
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_recent_years
 
 
 def rank_by_residual(
@@ -62,7 +62,7 @@ def rank_groups_by_residual(
 ) -> DataFrame:
     """For several variables, the values whose results exceed the predictions most."""
     predictions = read_usable_predictions(spark, data_dir)
-    history = read_table(spark, data_dir, "cohort_years")
+    history = read_recent_years(spark, data_dir)
     return rank_by_residual(predictions, history, variables, places, descending)
 
 
@@ -95,7 +95,7 @@ def error_metrics_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def residual_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subgroup, whether the errors still go with local crime, which the model should absorb."""
-    crime = school_facts(read_table(spark, data_dir, "cohort_years"), CRIME_MEASURES)
+    crime = school_facts(read_recent_years(spark, data_dir), CRIME_MEASURES)
     predictions = read_usable_predictions(spark, data_dir).where("subgroup IS NOT NULL")
     rows = lookup_join(
         predictions.select("school_code", "subgroup", "residual"),

@@ -4,22 +4,24 @@ Results find their directory entry by school name, and the entry's city finds th
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.columns import LATEST_YEAR, MERGED_COLUMNS, RATIO_COLUMNS, RESULT_COLUMNS
+from chalkline.columns import LATEST_YEAR, RATIO_COLUMNS, RESULT_COLUMNS
 from chalkline.functions.numbers import number
 from chalkline.functions.text import academic_year, with_aliases, year_in_name
 from chalkline.jobs import job
-from chalkline.operators.duplicates import drop_all_copies, last_per_key
-from chalkline.operators.joins import lookup, lookup_join
+from chalkline.operators.duplicates import drop_repeated_ids, last_per_key
+from chalkline.operators.joins import LookupTable, fill_misses
 from chalkline.plans.ingest import conversion
 from chalkline.session import checkpoint_together, run_together
-from chalkline.sources.storage import output_folder
-from chalkline.sources.stored import StoredTable, save
+from chalkline.sources.merged import LINE_IDS, LOADED_IDS, merged_table
+from chalkline.sources.storage import checkpoint, output_folder
+from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import read_table
 
 NOT_FOUND = "Not Found"
@@ -27,9 +29,6 @@ NOT_FOUND = "Not Found"
 # Cities that crime reports list under another name, both lower-cased.
 CITY_ALIASES = {"port averly": "averly-tressick"}
 
-# What identifies a merged row that comes straight from the files: its result and report lines.
-LINE_IDS = ("file_name", "line_no", "crime_file", "crime_line")
-
 
 def dated_results(results: DataFrame) -> DataFrame:
     """The results from CSV files with a year in their name, which becomes ``school_year``."""
@@ -49,50 +48,83 @@ def current_entries(directory: DataFrame, order: Sequence[str] = ("entry_id",))
     return last_per_key(by_lower_name(directory), ["school_name"], order).drop(*order)
 
 
-def with_directory(results: DataFrame, entries: DataFrame, ratio_year: Column) -> DataFrame:
-    """Add ``county``, ``city``, the pupil ``ratio`` of ``ratio_year`` and ``matched``.
-
-    Schools without an entry get ``Not Found`` for all three values.
-    """
+def directory_lookup(entries: DataFrame) -> LookupTable:
+    """Each current entry's county, city and pupil ratios, by its school name."""
     values = entries.select(
         "school_name",
         F.col("county_name").alias("county"),
         "city",
         F.array(*RATIO_COLUMNS.values()).alias("ratio"),
+        F.lit(True).alias("matched"),
     )
-    found = lookup(
-        results.withColumn("school_name", F.lower("school_name")),
-        values,
-        on=["school_name"],
-        defaults={"county": NOT_FOUND, "city": NOT_FOUND},
-    )
-    ratio = F.get("ratio", ratio_year - min(RATIO_COLUMNS))
-    return found.withColumn("ratio", F.when(F.col("matched"), ratio).otherwise(NOT_FOUND))
+    return LookupTable.prepare(values, ["school_name"])
 
 
-def merge_results(
-    results: DataFrame,
-    entries: DataFrame,
-    reports: DataFrame,
-    city_aliases: Mapping[str, str] = CITY_ALIASES,
-) -> DataFrame:
-    """One row per result and crime report of its city and year, or one if there is no report."""
-    located = (
-        with_directory(results, entries, F.col("school_year"))
-        .withColumn("city", F.lower("city"))
-        .withColumn("area", with_aliases(F.col("city"), city_aliases))
-    )
-    by_area = (
-        by_lower_name(reports, "area_name")
-        .withColumn("area", F.col("area_name"))
-        .withColumnRenamed("crime_year", "school_year")
-    )
-    return lookup_join(located, by_area, ["area", "school_year"]).drop("area", "matched")
+def with_directory(results: DataFrame, directory: LookupTable, ratio_year: Column) -> DataFrame:
+    """Add ``county``, ``city``, the pupil ``ratio`` of ``ratio_year`` and ``matched``.
 
+    Schools without an entry get ``Not Found`` for all three values.
+    """
+    joined = directory.join(results.withColumn("school_name", F.lower("school_name")))
+    found = fill_misses(joined, {"county": NOT_FOUND, "city": NOT_FOUND}, "matched")
+    ratio = F.get("ratio", ratio_year - min(RATIO_COLUMNS))
+    return found.withColumn("ratio", F.when(F.col("matched"), ratio).otherwise(NOT_FOUND))
 
-def ensure_snapshot(results: DataFrame, entries: DataFrame, out_dir: str) -> StoredTable:
+
+@dataclass(frozen=True)
+class Merger:
+    """The directory and the crime reports, prepared once for any number of batches of results."""
+
+    directory: LookupTable
+    reports: LookupTable
+    city_aliases: Mapping[str, str]
+
+    @classmethod
+    def prepare(cls, entries: DataFrame, reports: DataFrame, aliases: Mapping[str, str]) -> Self:
+        """From the current directory entries and the reports."""
+        by_area = (
+            by_lower_name(reports, "area_name")
+            .withColumn("area", F.col("area_name"))
+            .withColumnRenamed("crime_year", "school_year")
+        )
+        lookups = run_together(
+            entries.sparkSession,
+            partial(directory_lookup, entries),
+            partial(LookupTable.prepare, by_area, ["area", "school_year"]),
+        )
+        return cls(*lookups, aliases)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, aliases: Mapping[str, str]) -> Self:
+        """From the loaded directory and reports of a data folder."""
+        entries = current_entries(read_table(spark, data_dir, "school_directory"))
+        reports = read_table(spark, data_dir, "crime_reports")
+        return cls.prepare(checkpoint(entries), reports, aliases)
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, data_dir: str, aliases: Mapping[str, str]) -> Self:
+        """Straight from the raw directory and crime files of a data folder."""
+        directory = conversion.load_school_directory(spark, data_dir)
+        reports = conversion.convert_crime_files(spark, data_dir)
+        parsed = checkpoint_together(
+            current_entries(directory, order=["file_name", "line_no"]),
+            reports.withColumnsRenamed({"file_name": "crime_file", "line_no": "crime_line"}),
+        )
+        return cls.prepare(*parsed, aliases)
+
+    def merge(self, results: DataFrame) -> DataFrame:
+        """One row per result and crime report of its city and year, or one without a report."""
+        located = (
+            with_directory(results, self.directory, F.col("school_year"))
+            .withColumn("city", F.lower("city"))
+            .withColumn("area", with_aliases(F.col("city"), self.city_aliases))
+        )
+        return self.reports.join(located).drop("area", "matched")
+
+
+def ensure_snapshot(results: DataFrame, directory: LookupTable, out_dir: str) -> StoredTable:
     """Write the results with county, city and the current ratio, unless that was done before."""
-    rows = with_directory(results, entries, F.lit(LATEST_YEAR)).select(
+    rows = with_directory(results, directory, F.lit(LATEST_YEAR)).select(
         *results.columns, "county", "ratio", "city", "matched"
     )
     snapshot = StoredTable(rows.sparkSession, f"{out_dir}/school_with_county", rows.schema, "csv")
@@ -108,9 +140,9 @@ def school_county_snapshot(
     """Keep a one-time CSV snapshot of all results with county, city and current pupil ratio."""
     results = read_table(spark, data_dir, "school_results")
     entries = current_entries(read_table(spark, data_dir, "school_directory"))
-    snapshot = ensure_snapshot(results, entries, output_folder(spark, out_dir)).read()
+    snapshot = ensure_snapshot(results, directory_lookup(entries), output_folder(spark, out_dir))
     shown = ("school_code", "school_name", "pct_ccr")
-    return snapshot.drop(*(name for name in RESULT_COLUMNS if name not in shown))
+    return snapshot.read().drop(*(name for name in RESULT_COLUMNS if name not in shown))
 
 
 @job
@@ -126,11 +158,9 @@ def merge_school_crime(
     ids, dropping such results before the joins equals dropping repeated merged rows after them.
     """
     results = read_table(spark, data_dir, "school_results")
-    entries = current_entries(read_table(spark, data_dir, "school_directory"))
-    reports = read_table(spark, data_dir, "crime_reports")
-    merged = merge_results(dated_results(drop_all_copies(results)), entries, reports, city_aliases)
-    ids = ["row_id", "report_id"]
-    return _store_merged(merged, ids, results, entries, output_folder(spark, out_dir))
+    merger = Merger.from_tables(spark, data_dir, city_aliases)
+    merged = merger.merge(dated_results(drop_repeated_ids(results, "row_id")))
+    return _store_merged(merged, LOADED_IDS, results, merger, output_folder(spark, out_dir))
 
 
 @job
@@ -159,20 +189,9 @@ def preprocess_source_files(
             raise FileNotFoundError(f"There are no converted results in {out_dir} to merge.")
         return earlier.read()
 
-    lookups = partial(delivered_lookups, spark, data_dir)
-    results, (entries, reports) = run_together(spark, converted, lookups)
-    merged = merge_results(results, entries, reports, city_aliases)
-    return _store_merged(merged, LINE_IDS, results, entries, out_dir)
-
-
-def delivered_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The current directory entries and the crime reports, straight from their raw files."""
-    directory = conversion.load_school_directory(spark, data_dir)
-    reports = conversion.convert_crime_files(spark, data_dir)
-    return checkpoint_together(
-        current_entries(directory, order=["file_name", "line_no"]),
-        reports.withColumnsRenamed({"file_name": "crime_file", "line_no": "crime_line"}),
-    )
+    lookups = partial(Merger.from_files, spark, data_dir, city_aliases)
+    results, merger = run_together(spark, converted, lookups)
+    return _store_merged(merger.merge(results), LINE_IDS, results, merger, out_dir)
 
 
 @job
@@ -192,12 +211,12 @@ def pupil_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_merged(
-    merged: DataFrame, ids: Sequence[str], results: DataFrame, entries: DataFrame, out_dir: str
+    merged: DataFrame, ids: Sequence[str], results: DataFrame, merger: Merger, out_dir: str
 ) -> DataFrame:
-    merged = merged.select(*ids, "school_year", *RESULT_COLUMNS, *MERGED_COLUMNS)
-    table, _ = run_together(
+    table = merged_table(merged.sparkSession, out_dir, ids)
+    run_together(
         merged.sparkSession,
-        lambda: save(merged, f"{out_dir}/merged_results", "csv", ["school_year"]),
-        lambda: ensure_snapshot(results, entries, out_dir),
+        lambda: table.replace(merged.select(table.schema.names)),
+        lambda: ensure_snapshot(results, merger.directory, out_dir),
     )
     return table.read()

@@ -18,13 +18,13 @@ from chalkline.jobs import job
 from chalkline.models.encoding import INDEX_COLUMNS, FeatureEncoder, LabelIndex, fit_means, impute
 from chalkline.models.examples import labelled_rows, with_target
 from chalkline.sources.storage import output_folder
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_recent_years, read_table
 from chalkline.sources.versions import new_version
 
 
 def read_labelled(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
     """The history rows of these years that have a target."""
-    return labelled_rows(read_table(spark, data_dir, "cohort_years"), years)
+    return labelled_rows(read_recent_years(spark, data_dir), years)
 
 
 @job

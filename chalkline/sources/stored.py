@@ -22,16 +22,18 @@ CSV_DIALECT = {
 }
 _WRITE_OPTIONS = {"csv": CSV_DIALECT}
 # Spark reads "" as null too, unless null is given a spelling that no text has.
-_READ_OPTIONS = {"csv": CSV_DIALECT | {"multiLine": "true", "nullValue": "\uffffnull\uffff"}}
-_APPENDED = "-appended"
+READ_OPTIONS = {"csv": CSV_DIALECT | {"multiLine": "true", "nullValue": "\uffffnull\uffff"}}
+
+# Endings of the names of versions that add to the table, and of those that replace all of it.
+APPENDED, WHOLE = "-appended", "-whole"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept as versions under ``path``.
 
-    With ``partition_by``, a write replaces only the partitions for which it has rows; the others
-    keep their files. Without it, a write replaces the whole table.
+    :meth:`replace` supersedes everything stored before. :meth:`write` supersedes only the
+    partitions for which it has rows, and :meth:`append` nothing.
     """
 
     spark: SparkSession
@@ -40,24 +42,35 @@ class StoredTable:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, folder_per: str | None = None) -> None:
-        """Replace rows. ``folder_per`` gives each value of a text column a safely named folder."""
+    def replace(self, rows: DataFrame, folder_per: str | None = None) -> None:
+        """Make these the only rows, even of partitions for which there are none.
+
+        ``folder_per`` gives each value of a text column a safely named folder.
+        """
         layout = list(self.partition_by)
         if folder_per:
             layout.append(f"{folder_per}_folder")
             rows = rows.withColumn(layout[-1], folder_name(F.col(folder_per)))
-        self._commit(rows, layout)
+        self._commit(rows, layout, WHOLE)
+
+    def clear(self) -> None:
+        """Supersede all rows."""
+        self.replace(small_table(self.spark, [], self.schema))
+
+    def write(self, rows: DataFrame, label: str = "") -> None:
+        """Replace the rows' partitions. Writes to others may run at once if their labels differ."""
+        self._commit(rows, self.partition_by, f"-{label}" if label else "")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._commit(rows, self.partition_by, _APPENDED)
+        self._commit(rows, self.partition_by, APPENDED)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes do not disturb them."""
         folders = [storage.literally(folder) for folder in self.current_folders()]
         if not folders:
             return small_table(self.spark, [], self.schema)
-        options = _READ_OPTIONS.get(self.file_format, {})
+        options = READ_OPTIONS.get(self.file_format, {})
         rows = self.spark.read.load(
             folders, self.file_format, self.schema, basePath=self.path, **options
         )
@@ -67,12 +80,18 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(complete_versions(self.spark, self.path))
 
+    def generation(self) -> int:
+        """How often the table was replaced whole."""
+        return sum(version.endswith(WHOLE) for version in complete_versions(self.spark, self.path))
+
     def partitions(self) -> dict[str, list[str]]:
         """The folders that make up each partition, by its name, such as ``school_year=2021``."""
         current: dict[str, list[str]] = {}
-        for folder in self._complete_folders():
+        versions = complete_versions(self.spark, self.path)
+        first = max((version for version in versions if version.endswith(WHOLE)), default="")
+        for folder in self._folders_of([version for version in versions if version >= first]):
             version, _, partition = folder.partition("/")
-            kept = current.get(partition, []) if version.endswith(_APPENDED) else []
+            kept = current.get(partition, []) if version.endswith(APPENDED) else []
             current[partition] = [*kept, f"{self.path}/{folder}"]
         return current
 
@@ -82,7 +101,8 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier readers still need, for a retention policy to remove."""
-        written = {f"{self.path}/{folder}" for folder in self._complete_folders()}
+        versions = complete_versions(self.spark, self.path)
+        written = {f"{self.path}/{folder}" for folder in self._folders_of(versions)}
         return sorted(written.difference(self.current_folders()))
 
     def _commit(self, rows: DataFrame, layout: Sequence[str], suffix: str = "") -> None:
@@ -90,8 +110,7 @@ class StoredTable:
         with new_version(self.spark, self.path, suffix) as folder:
             rows.write.save(folder, self.file_format, partitionBy=list(layout), **options)
 
-    def _complete_folders(self) -> list[str]:
-        versions = complete_versions(self.spark, self.path)
+    def _folders_of(self, versions: list[str]) -> list[str]:
         if not self.partition_by:
             return versions
         pattern = "/".join([f"{VERSION_PREFIX}*", *(f"{name}=*" for name in self.partition_by)])
@@ -107,7 +126,7 @@ def save(
     partition_by: Sequence[str] = (),
     folder_per: str | None = None,
 ) -> StoredTable:
-    """Write the rows as the newest version of the table at ``path``."""
+    """Make the rows the whole content of the table at ``path``."""
     table = StoredTable(rows.sparkSession, path, rows.schema, file_format, partition_by)
-    table.write(rows, folder_per)
+    table.replace(rows, folder_per)
     return table

@@ -1,14 +1,15 @@
 """The input tables: their schemas, and where the jobs find them in a data folder.
 
-A table called ``name`` is the Parquet file or folder ``name.parquet``. Failing that, it is the
-folder ``name``, which holds what an earlier job stored, or the delivered text files of a line
-table, or the yearly CSV files of ``cohort_years``.
+A table called ``name`` is the Parquet file or folder ``name.parquet`` together with what jobs have
+stored in the folder ``name``: their appended rows add to it, and a rebuilt table replaces it.
+Failing both, the folder ``name`` holds the delivered text files of a line table, or the yearly CSV
+files of ``cohort_years``. Failing that too, the outputs of ingestion stand in for the history.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chalkline.columns import (
     COHORT_KEY,
@@ -19,6 +20,7 @@ from chalkline.columns import (
     RESULT_COLUMNS,
 )
 from chalkline.sources import storage
+from chalkline.sources.merged import as_history, found_merged_table
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.text_files import number_lines, scan_text
 from chalkline.sources.yearly_files import read_yearly_csv, read_yearly_parquet
@@ -67,32 +69,70 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{name}", schema, partition_by=partition_by)
 
 
+def typed_years(spark: SparkSession, folder: str) -> StoredTable:
+    """The history's recent years with the measured features as numbers, and one year column."""
+    fields = [
+        StructField(field.name, DoubleType()) if field.name in MEASURED_FEATURES else field
+        for field in StructType.fromDDL(SCHEMAS["cohort_years"])
+        if field.name != "crime_year"
+    ]
+    path = f"{folder}/typed_years"
+    return StoredTable(spark, path, StructType(fields), partition_by=["school_year"])
+
+
+def given_file(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of ``name.parquet``, if it is there and no job has replaced the table since."""
+    path = f"{folder}/{name}.parquet"
+    current = storage.exists(spark, path) and not stored_table(spark, folder, name).generation()
+    return path if current else None
+
+
+def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The given and the stored rows of a table; none if the folder has neither."""
+    stored = stored_table(spark, folder, name)
+    if not (path := given_file(spark, folder, name)):
+        return stored.read()
+    given = spark.read.schema(stored.schema).parquet(storage.literally(path))
+    return given.unionByName(stored.read()) if stored.exists() else given
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    path = f"{data_dir}/{name}"
-    if storage.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(storage.literally(f"{path}.parquet"))
-    if (stored := stored_table(spark, data_dir, name)).exists():
-        return stored.read()
-    if storage.is_folder(spark, path):
-        if name in LINE_TABLES:
-            return number_lines(scan_text(spark.read, path))
-        if name == "cohort_years":
-            text = read_yearly_csv(spark, path, ["row_id"], optional=stored.schema.names)
-            return text.select([text[of.name].try_cast(of.dataType) for of in stored.schema])
+    path, stored = f"{data_dir}/{name}", stored_table(spark, data_dir, name)
+    if storage.exists(spark, f"{path}.parquet") or stored.exists():
+        return read_parquet_table(spark, data_dir, name)
+    if name in LINE_TABLES and storage.is_folder(spark, path):
+        return number_lines(scan_text(spark.read, path))
+    if name == "cohort_years" and storage.is_folder(spark, path):
+        text = read_yearly_csv(spark, path, ["row_id"], optional=stored.schema.names)
+        return text.select([text[of.name].try_cast(of.dataType) for of in stored.schema])
+    if name == "cohort_years" and (merged := found_merged_table(spark, data_dir)).exists():
+        return as_history(merged.read())
     raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
+def has_history(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has ``cohort_years`` itself, rather than just what ingestion stores."""
+    return bool(storage.find(spark, folder, "cohort_years{,.parquet}"))
+
+
+def read_recent_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history for models and forms: the typed years, unless there is a ``cohort_years``."""
+    if not has_history(spark, data_dir) and (stored := typed_years(spark, data_dir)).exists():
+        return stored.read()
+    return read_table(spark, data_dir, "cohort_years")
+
+
 def read_history(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of ``cohort_years``, from the yearly sources that have them all.
 
     Other sources are reported and skipped, so that an old layout cannot bias a study unseen.
     """
-    path = f"{data_dir}/cohort_years"
-    if storage.exists(spark, f"{path}.parquet"):
-        history = read_yearly_parquet(spark, f"{path}.parquet", columns)
-    elif storage.exists(spark, path) and not stored_table(spark, data_dir, "cohort_years").exists():
-        history = read_yearly_csv(spark, path, columns)
-    else:
+    stored = stored_table(spark, data_dir, "cohort_years")
+    if stored.exists() or not has_history(spark, data_dir):
         history = read_table(spark, data_dir, "cohort_years")
+    elif path := given_file(spark, data_dir, "cohort_years"):
+        history = read_yearly_parquet(spark, path, stored.schema, columns)
+    else:
+        history = read_yearly_csv(spark, stored.path, columns)
     return history.select(*columns)

@@ -21,8 +21,7 @@ _DIGITS = 9
 @contextmanager
 def new_version(spark: SparkSession, path: str, suffix: str = "") -> Iterator[str]:
     """A fresh folder under ``path``, which becomes the newest version if the block succeeds."""
-    begun = storage.find(spark, path, f"{VERSION_PREFIX}*")
-    number = int(begun[-1].removeprefix(VERSION_PREFIX)[:_DIGITS]) + 1 if begun else 1
+    number = _last_begun(spark, path) + 1
     folder = f"{path}/{VERSION_PREFIX}{number:0{_DIGITS}d}{suffix}"
     yield folder
     storage.write_json(spark, f"{folder}/{_MARKER}", {"version": number})
@@ -34,9 +33,21 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
     return [marker.partition("/")[0] for marker in markers]
 
 
+def future_versions(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Glob patterns that match the versions with this suffix that have not been begun yet."""
+    last = f"{_last_begun(spark, path):0{_DIGITS}d}"
+    greater = (f"{last[:at]}[{int(digit) + 1}-9]" for at, digit in enumerate(last) if digit < "9")
+    return [f"{VERSION_PREFIX}{start}*{suffix}" for start in greater]
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """The folder of the newest complete version."""
     versions = complete_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"Nothing has been completely written to {path}.")
     return f"{path}/{versions[-1]}"
+
+
+def _last_begun(spark: SparkSession, path: str) -> int:
+    begun = storage.find(spark, path, f"{VERSION_PREFIX}*")
+    return int(begun[-1].removeprefix(VERSION_PREFIX)[:_DIGITS]) if begun else 0

@@ -7,6 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.session import run_together
 from chalkline.sources import storage
@@ -15,6 +16,8 @@ from chalkline.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
+SINGLE_LINE_SETTING = "spark.chalkline.csv.singleLine"
+
 _YEAR = re.compile("20[0-9]{2}")
 # An unnamed first column, which Spark calls _c0, is the row index that dataframe libraries export.
 _HEADERS = RESULT_HEADERS | CRIME_HEADERS | {"_c0": "row_id"}
@@ -29,6 +32,9 @@ def read_yearly_csv(
     ``20xx`` in its name. Sources without a year or a ``required`` column are reported and skipped.
     Columns are aligned by name and are null in the years that lack them; the ``optional`` ones
     are there even if all years do.
+
+    A quoted cell may hold line breaks, which forces one task to read a whole file. Set
+    ``spark.chalkline.csv.singleLine`` to ``true`` if no cell does, and files are split.
     """
     years = {}
     for name in storage.find(spark, folder, "[!._]*"):
@@ -42,12 +48,32 @@ def read_yearly_csv(
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def read_yearly_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a Parquet table, checking each ``school_year=`` folder, if any, for ``required``."""
-    sources = [f"{path}/{name}" for name in storage.find(spark, path, "school_year=*")]
-    reader = spark.read.option("basePath", path) if sources else spark.read
-    opened = {source: reader.parquet(storage.literally(source)) for source in sources or [path]}
-    return union_complete(spark, opened, required)
+def read_yearly_parquet(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()
+) -> DataFrame:
+    """Read the sources of a Parquet table that have the ``required`` columns, with declared types.
+
+    Each file or folder that names a year, as ``2021-data.parquet`` or ``school_year=2021`` do, is
+    a source by itself, and supplies ``school_year`` if its rows lack it. The rest are one source.
+    """
+    names = storage.find(spark, path, "[!._]*") if storage.is_folder(spark, path) else []
+    yearly = [name for name in names if _YEAR.search(name) and not name.startswith("part-")]
+    sources = {f"{path}/{name}": ([name], int(_YEAR.search(name)[0])) for name in yearly}
+    if len(yearly) < len(names) or not names:
+        sources[path] = (sorted(set(names).difference(yearly)) if yearly else [""], None)
+
+    def open_source(own: list[str], year: int | None) -> DataFrame:
+        reader = spark.read.option("basePath", path) if "=" in own[0] else spark.read
+        rows = reader.parquet(*(storage.literally(f"{path}/{name}") for name in own))
+        if year and "school_year" not in rows.columns:
+            rows = rows.withColumn("school_year", F.lit(year))
+        present = (field for field in schema if field.name in rows.columns)
+        return rows.selectExpr(
+            *(f"try_cast({of.name} AS {of.dataType.simpleString()}) AS {of.name}" for of in present)
+        )
+
+    opened = run_together(spark, *(partial(open_source, *source) for source in sources.values()))
+    return union_complete(spark, dict(zip(sources, opened, strict=True)), required)
 
 
 def union_complete(
@@ -67,7 +93,8 @@ def union_complete(
 
 
 def _open_csv(spark: SparkSession, path: str, year: int) -> DataFrame:
-    rows = spark.read.csv(storage.literally(path), header=True, multiLine=True, escape='"')
+    multi_line = spark.conf.get(SINGLE_LINE_SETTING, "false").lower() != "true"
+    rows = spark.read.csv(storage.literally(path), header=True, multiLine=multi_line, escape='"')
     names = [name.strip() for name in rows.columns]
     named = rows.toDF(*(_HEADERS.get(name, name) for name in names))
     return named.withColumn("school_year", F.lit(year))

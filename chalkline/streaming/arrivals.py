@@ -1,16 +1,29 @@
 """Reading arriving files as a stream, and running a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from chalkline.session import cached
 from chalkline.sources import storage
-from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import SCHEMAS
+from chalkline.sources.stored import APPENDED, READ_OPTIONS, StoredTable
+from chalkline.sources.tables import given_file, has_history, stored_table
+from chalkline.sources.versions import future_versions
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# State that grows with the stream belongs on disk, and a batch should upload only its changes.
+_STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -32,10 +45,14 @@ class Pace:
             return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return spark.readStream
 
-    def run(self, writer: DataStreamWriter, table_path: str) -> None:
-        """Run the stream that fills the table at this path, keeping its progress beside it."""
+    def run(self, spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
+        """Run a stream, keeping its progress in that folder and its state in RocksDB.
+
+        A state store that the session names, or that earlier progress used, is kept.
+        """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{table_path}_progress")
+        with _starting, _defaults(spark, _STATE_ON_DISK):
+            query = writer.trigger(**trigger).start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
@@ -45,49 +62,126 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def progress_folder(table_path: str, generation: int = 0) -> str:
+    """Where the stream that fills a table notes its progress.
+
+    Each ``generation`` of the stream's input has its own folder: once an input has been rebuilt,
+    its rows are all new, and the stream starts over.
+    """
+    return f"{table_path}_progress_{generation}" if generation else f"{table_path}_progress"
+
+
+def arriving_history(
+    spark: SparkSession,
+    data_dir: str,
+    pace: Pace,
+    stand_in: Callable[[SparkSession, str], StoredTable],
+) -> tuple[DataFrame, int]:
+    """``cohort_years`` or, failing that, an output of ingestion as a stream; and its generation."""
+    if not has_history(spark, data_dir) and (table := stand_in(spark, data_dir)).exists():
+        return stored_rows(table, pace), table.generation()
+    generation = stored_table(spark, data_dir, "cohort_years").generation()
+    return arriving_rows(spark, data_dir, "cohort_years", pace), generation
+
+
 def arriving_rows(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """An input table as a stream of its Parquet files, read with the table's declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"There is no {name}.parquet in {data_dir} to watch.")
-    pattern = storage.literally(path)
-    if not storage.is_folder(spark, path):
-        # A stream can watch a single file only through a real pattern.
-        pattern = f"{storage.literally(data_dir)}/{{{name}.parquet}}"
-    return pace.reader(spark).schema(SCHEMAS[name]).parquet(pattern)
+    """An input table's given and stored Parquet files as a stream, with the declared schema."""
+    stored, given = stored_table(spark, data_dir, name), given_file(spark, data_dir, name)
+    if not given and not stored.exists():
+        raise FileNotFoundError(f"There is no table {name} in {data_dir} to watch.")
+    if not given and stored.partition_by:
+        return stored_rows(stored, pace)
+    reader = pace.reader(spark).schema(stored.schema)
+    if given and storage.is_folder(spark, given) and storage.find(spark, given, "*=*"):
+        return reader.parquet(storage.literally(given))
+    # Both parts are one source, as a stream cannot gain another when it is resumed.
+    parts = [f"{name}.parquet"] * bool(given) + [f"{name}/{of}" for of in _folders(stored, pace)]
+    return reader.parquet(_any_of(data_dir, parts), recursiveFileLookup=True)
+
+
+def stored_rows(table: StoredTable, pace: Pace) -> DataFrame:
+    """A stored table as a stream. Unfinished and superseded writes are left out."""
+    in_files = [field for field in table.schema if field.name not in table.partition_by]
+    in_paths = StructType(in_files).add("table_version", "string")
+    schema = StructType([*in_paths, *(table.schema[name] for name in table.partition_by)])
+    options = READ_OPTIONS.get(table.file_format, {}) | {"basePath": table.path}
+    pattern = _any_of(table.path, _folders(table, pace))
+    rows = pace.reader(table.spark).load(pattern, table.file_format, schema, **options)
+    return rows.select(table.schema.names)
 
 
 def append_to_parquet(rows: DataFrame, path: str, pace: Pace) -> DataFrame:
     """Append a stream to Parquet exactly once, through Spark's file sink, and return the table."""
-    pace.run(rows.writeStream.format("parquet").option("path", path), path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literally(path))
+    spark = rows.sparkSession
+    pace.run(spark, rows.writeStream.format("parquet").option("path", path), progress_folder(path))
+    return spark.read.schema(rows.schema).parquet(storage.literally(path))
+
+
+def yearly_batches(spark: SparkSession, path: str, schema: str) -> StoredTable:
+    """A table laid out by year, with a folder for each batch of a stream within a year."""
+    stored = StructType.fromDDL(f"{schema}, batch bigint")
+    return StoredTable(spark, path, stored, partition_by=["school_year", "batch"])
 
 
 def append_by_year(
     arrivals: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
-    schema: str,
-    path: str,
+    table: StoredTable,
     pace: Pace,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> DataFrame:
-    """Add what ``prepare`` makes of each batch to a table laid out by year, and return the table.
+    """Add what ``prepare`` makes of each batch to a table of :func:`yearly_batches`; return it.
 
-    Each batch has its own folder within a year, so one that is repeated after a stop replaces
-    itself.
+    A batch that is repeated after a stop replaces itself.
     """
-    stored = StructType.fromDDL(f"{schema}, batch bigint")
-    table = StoredTable(arrivals.sparkSession, path, stored, partition_by=["school_year", "batch"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.write(prepare(batch).withColumn("batch", F.lit(batch_id)).select(stored.names))
+        with cached(batch):
+            rows = prepare(batch).withColumn("batch", F.lit(batch_id))
+            table.write(rows.select(table.schema.names))
+        after_batch()
 
-    pace.run(arrivals.writeStream.foreachBatch(add), path)
+    pace.run(table.spark, arrivals.writeStream.foreachBatch(add), progress_folder(table.path))
     return table.read().drop("batch")
 
 
-def publish_each_batch(figures: DataFrame, path: str, pace: Pace) -> DataFrame:
+def publish_each_batch(figures: DataFrame, path: str, pace: Pace, generation: int = 0) -> DataFrame:
     """Store a streaming aggregate anew after every batch, and return its latest figures."""
     table = StoredTable(figures.sparkSession, path, figures.schema)
     writer = figures.writeStream.outputMode("complete")
-    pace.run(writer.foreachBatch(lambda current, _: table.write(current)), path)
+    writer = writer.foreachBatch(lambda current, _: table.write(current))
+    fill(table, writer, pace, generation)
     return table.read()
+
+
+def fill(table: StoredTable, writer: DataStreamWriter, pace: Pace, generation: int) -> None:
+    """Run the stream that fills a table, first emptying it if the stream starts over."""
+    progress = progress_folder(table.path, generation)
+    if table.exists() and not storage.exists(table.spark, progress):
+        table.clear()
+    pace.run(table.spark, writer, progress)
+
+
+def _folders(table: StoredTable, pace: Pace) -> list[str]:
+    """The table's current folders and, for a stream that keeps running, those yet to be added."""
+    current = [folder.removeprefix(f"{table.path}/") for folder in table.current_folders()]
+    if current and not pace.poll_every:
+        return current
+    return current + future_versions(table.spark, table.path, APPENDED)
+
+
+def _any_of(folder: str, patterns: Iterable[str]) -> str:
+    return f"{storage.literally(folder)}/{{{','.join(patterns)}}}"
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,33 +1,42 @@
 """Streams of predictions: scoring what arrives, and keeping the dashboard's tables current.
 
 Copies may arrive any time apart, so streams that drop them keep every id in their state. The
-state is spread by id; on a cluster it belongs in Spark's RocksDB state store.
+state is spread by id, and lies on disk in Spark's RocksDB state store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkline.columns import COHORT_KEY, LATEST_YEAR
+from chalkline.columns import COHORT_KEY, FEATURES, LATEST_YEAR
 from chalkline.jobs import job
-from chalkline.models.evaluation import SCORE_COLUMNS, measure_errors
-from chalkline.models.examples import labelled_rows, last_of_each_year
+from chalkline.models.evaluation import SCORE_COLUMNS, log_errors, measure_errors
+from chalkline.models.examples import labelled_rows, last_of_each_year, with_target
 from chalkline.models.registry import serving_model
-from chalkline.operators.duplicates import once_per_id
+from chalkline.operators.duplicates import last_per_key, once_per_id
 from chalkline.operators.upsert import KeyedTable
 from chalkline.plans.dashboard.common import usable_predictions
+from chalkline.plans.ingest.merging import CITY_ALIASES, Merger
 from chalkline.plans.modelling.scoring import score_cohorts
+from chalkline.sources.merged import LINE_IDS, merged_schema
 from chalkline.sources.storage import output_folder
 from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import typed
+from chalkline.sources.tables import typed, typed_years
 from chalkline.streaming.arrivals import (
     CATCH_UP,
     Pace,
+    append_by_year,
     append_to_parquet,
+    arriving_history,
     arriving_rows,
+    fill,
     publish_each_batch,
+    stored_rows,
+    yearly_batches,
 )
+from chalkline.streaming.results import arriving_result_files
 
 _SCORED_COHORT = f"{typed(COHORT_KEY)}, {typed(SCORE_COLUMNS, 'double')}"
 
@@ -45,15 +54,58 @@ def stream_score_cohorts(
     A cohort's score is that of its greatest ``row_id``, whichever row arrived first.
     """
     model = serving_model(spark, data_dir, model_dir)
+    history, generation = arriving_history(spark, data_dir, pace, stand_in=typed_years)
     return _keep_newest_per_cohort(
-        labelled_rows(arriving_rows(spark, data_dir, "cohort_years", pace), [LATEST_YEAR]),
+        labelled_rows(history, [LATEST_YEAR]),
         prepare=lambda batch: score_cohorts(last_of_each_year(batch, COHORT_KEY), model),
         newest_by="row_id bigint",
         path=f"{output_folder(spark, out_dir)}/current_scores",
         pace=pace,
+        generation=generation,
     ).drop("row_id")
 
 
+@job
+def stream_files_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
+    city_aliases: Mapping[str, str] = CITY_ALIASES,
+) -> DataFrame:
+    """Keep the latest year's predictions current from raw result files as they are delivered.
+
+    One stream converts and merges the files into a stored table by year. After each of its batches
+    a second stream catches up with that table, scores the cohorts, and logs the current errors.
+    Each keeps its own progress. A cohort's score is that of its last line by file name, whichever
+    file arrived first.
+    """
+    out_dir = output_folder(spark, out_dir)
+    model = serving_model(spark, data_dir, model_dir)
+    merger = Merger.from_files(spark, data_dir, city_aliases)
+    merged = yearly_batches(spark, f"{out_dir}/streamed_history", merged_schema(LINE_IDS))
+
+    def score(batch: DataFrame) -> DataFrame:
+        return score_cohorts(last_per_key(batch, COHORT_KEY, LINE_IDS), model, LINE_IDS)
+
+    def score_additions() -> DataFrame:
+        rows = with_target(stored_rows(merged, CATCH_UP).where(F.col("school_year") == LATEST_YEAR))
+        scores = _keep_newest_per_cohort(
+            rows.select(*LINE_IDS, "school_code", *FEATURES, "target").dropna(subset=COHORT_KEY),
+            prepare=score,
+            newest_by=merged.schema[: len(LINE_IDS)].toDDL(),
+            path=f"{out_dir}/scores_from_files",
+            pace=CATCH_UP,
+        )
+        log_errors(scores, f"Cohorts of {LATEST_YEAR}")
+        return scores
+
+    arrivals, parse = arriving_result_files(spark, data_dir, pace)
+    append_by_year(arrivals, lambda new: merger.merge(parse(new)), merged, pace, score_additions)
+    return score_additions().drop("crime_file", "crime_line")
+
+
 @job
 def stream_upsert_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -102,6 +154,7 @@ def _keep_newest_per_cohort(
     newest_by: str,
     path: str,
     pace: Pace,
+    generation: int = 0,
 ) -> DataFrame:
     """Upsert each prepared batch; ``newest_by`` declares the columns that order a cohort's rows."""
     schema = StructType.fromDDL(f"{_SCORED_COHORT}, {newest_by}")
@@ -111,5 +164,5 @@ def _keep_newest_per_cohort(
     def upsert(batch: DataFrame, _: int) -> None:
         table.upsert_small(prepare(batch))
 
-    pace.run(arrivals.writeStream.foreachBatch(upsert), path)
+    fill(store, arrivals.writeStream.foreachBatch(upsert), pace, generation)
     return table.read()

@@ -1,30 +1,28 @@
 """Streams of school results: converting files, merging results, and correlating merged rows."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.columns import CRIME_MEASURES, MERGED_COLUMNS, RESULT_COLUMNS
+from chalkline.columns import CRIME_MEASURES
 from chalkline.jobs import job
 from chalkline.operators.cleaning import where_equal
 from chalkline.operators.duplicates import once_per_id
 from chalkline.plans.ingest import conversion, merging
 from chalkline.plans.studies import yearly
 from chalkline.sources import storage
-from chalkline.sources.tables import read_table, typed
+from chalkline.sources.merged import LOADED_IDS, found_merged_table, merged_schema
 from chalkline.sources.text_files import number_lines, scan_text
 from chalkline.streaming.arrivals import (
     CATCH_UP,
     Pace,
     append_by_year,
+    arriving_history,
     arriving_rows,
     publish_each_batch,
+    yearly_batches,
 )
 
-_MERGED_SCHEMA = (
-    f"row_id bigint, report_id bigint, school_year int, {typed(RESULT_COLUMNS + MERGED_COLUMNS)}"
-)
 _MERGE_SUMMARY = (
     "row_id",
     "report_id",
@@ -44,6 +42,16 @@ _MERGE_SUMMARY = (
 )
 
 
+def arriving_result_files(
+    spark: SparkSession, data_dir: str, pace: Pace
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The delivered result files as a stream, and the function that parses a batch of it."""
+    if storage.is_folder(spark, f"{data_dir}/result_lines"):
+        arrivals = scan_text(pace.reader(spark), f"{data_dir}/result_lines")
+        return arrivals, lambda batch: conversion.parse_results(number_lines(batch))
+    return arriving_rows(spark, data_dir, "result_lines", pace), conversion.parse_results
+
+
 @job
 def stream_result_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -53,17 +61,9 @@ def stream_result_files(
     The files are text in the folder ``result_lines``, or lines in ``result_lines.parquet``, where
     a file's lines must arrive together.
     """
-    as_text = storage.is_folder(spark, f"{data_dir}/result_lines")
-    if as_text:
-        arrivals = scan_text(pace.reader(spark), f"{data_dir}/result_lines")
-    else:
-        arrivals = arriving_rows(spark, data_dir, "result_lines", pace)
-
-    def convert(batch: DataFrame) -> DataFrame:
-        return conversion.parse_results(number_lines(batch) if as_text else batch)
-
     path = f"{storage.output_folder(spark, out_dir)}/streamed_results"
-    return append_by_year(arrivals, convert, conversion.CONVERTED_SCHEMA, path, pace)
+    table = yearly_batches(spark, path, conversion.CONVERTED_SCHEMA)
+    return append_by_year(*arriving_result_files(spark, data_dir, pace), table, pace)
 
 
 @job
@@ -80,15 +80,10 @@ def stream_merge_results(
     returns the main ones.
     """
     results = merging.dated_results(arriving_rows(spark, data_dir, "school_results", pace))
-    directory = read_table(spark, data_dir, "school_directory")
-    merge = partial(
-        merging.merge_results,
-        entries=storage.checkpoint(merging.current_entries(directory)),
-        reports=read_table(spark, data_dir, "crime_reports"),
-        city_aliases=city_aliases,
-    )
+    merger = merging.Merger.from_tables(spark, data_dir, city_aliases)
     path = f"{storage.output_folder(spark, out_dir)}/streamed_merged_results"
-    merged = append_by_year(once_per_id(results, "row_id"), merge, _MERGED_SCHEMA, path, pace)
+    table = yearly_batches(spark, path, merged_schema(LOADED_IDS))
+    merged = append_by_year(once_per_id(results, "row_id"), merger.merge, table, pace)
     return merged.select(*_MERGE_SUMMARY)
 
 
@@ -100,6 +95,8 @@ def stream_key_correlations(
 
     The state is a few moments per year, so no row is ever too late.
     """
-    rows = where_equal(arriving_rows(spark, data_dir, "cohort_years", pace), **yearly.SELECTION)
+    # The studies read counts such as 1,234, which the typed years do not keep.
+    history, generation = arriving_history(spark, data_dir, pace, stand_in=found_merged_table)
+    rows = where_equal(history, **yearly.SELECTION)
     path = f"{storage.output_folder(spark, out_dir)}/running_key_correlations"
-    return publish_each_batch(yearly.key_correlations(rows), path, pace)
+    return publish_each_batch(yearly.key_correlations(rows), path, pace, generation)
