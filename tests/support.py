@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,6 +90,19 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_checkpoints():
+    """A list that gets the column names of each DataFrame that is checkpointed during a block."""
+    recorded, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        recorded.append(rows.columns)
+        return checkpoint(rows)
+
+    with patch.object(ClassicDataFrame, "checkpoint", record):
+        yield recorded
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -3,9 +3,12 @@
 import csv
 import json
 import logging
+import os
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from chalkline.plans.dashboard import browsing, forms, residuals
 from chalkline.plans.dashboard.sql import USABLE_PREDICTIONS
@@ -14,7 +17,7 @@ from chalkline.plans.ingest import sql as ingest_sql
 from chalkline.plans.modelling import features
 from chalkline.plans.studies import area_types, grade_spans, safety, yearly
 from chalkline.plans.studies import sql as studies_sql
-from chalkline.sources.tables import read_table, stored_table
+from chalkline.sources.tables import SCHEMAS, read_table, stored_table
 from chalkline.sources.versions import latest_version
 from chalkline.streaming.predictions import stream_score_requests
 from tests.brute_force import table
@@ -23,6 +26,7 @@ from tests.support import (
     assert_same_rows,
     executed_plan,
     query,
+    recorded_checkpoints,
     settings,
     write_tables,
 )
@@ -36,7 +40,7 @@ def test_converting_again_replaces_each_year(spark, awkward_dir, tmp_path):
     for _ in range(2):
         converted = conversion.convert_result_files(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(converted, awkward_dir, ingest_sql.CONVERTED_RESULTS)
-    written = next(tmp_path.glob("converted_results/*2/school_year=2021/*.csv")).read_text()
+    written = next(tmp_path.glob("converted_results/*2-whole/school_year=2021/*.csv")).read_text()
     assert written.startswith("file_name,line_no,school_code,school_name,")
 
 
@@ -61,12 +65,63 @@ def test_a_second_merge_adds_no_rows_and_no_snapshot(spark, awkward_dir, sample_
     assert_matches_sql(snapshot, awkward_dir, ingest_sql.COUNTY_SNAPSHOT)
 
 
-def test_normalising_skips_written_years(spark, awkward_dir, tmp_path):
-    history.normalise_yearly_tables(spark, awkward_dir, str(tmp_path), years=[2021, 2022, 2024])
+def test_normalising_after_a_failure_writes_only_the_failed_year(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    rows = read_table(spark, awkward_dir, "cohort_years")
+    failing = rows.withColumn("city", F.expr("if(school_year = 2024, raise_error('lost'), city)"))
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="lost"):
+        patch.setattr(history, "read_table", lambda *_: failing)
+        history.normalise_yearly_tables(spark, awkward_dir, str(tmp_path))
+    before = folders(tmp_path / "typed_years")
     for _ in range(2):
         typed = history.normalise_yearly_tables(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(typed, awkward_dir, ingest_sql.TYPED_YEARS)
-    assert folders(tmp_path / "typed_years")[3:] == ["table_version=000000002/school_year=2023"]
+    added = set(folders(tmp_path / "typed_years")).difference(before)
+    assert [name.rpartition("/")[2] for name in added] == ["school_year=2024"]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (conversion.convert_result_files, "result_lines"),
+        (merging.preprocess_source_files, "result_lines"),
+        (history.build_cohort_history, "result_lines"),
+        (merging.merge_school_crime, "school_results"),
+        (yearly.yearly_correlation_matrix, "cohort_years"),
+        (yearly.yearly_key_correlations, "cohort_years"),
+    ],
+)
+def test_a_rerun_without_a_year_equals_a_fresh_run(spark, awkward_dir, tmp_path, job, name):
+    tables = {other: table(awkward_dir, other) for other in SCHEMAS}
+    tables[name] = [
+        of for of in tables[name] if "2021" not in str(of.get("file_name", of.get("school_year")))
+    ]
+    fewer, out = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
+    assert not job(spark, awkward_dir, out).where("school_year = 2021").isEmpty()
+    assert_same_rows(job(spark, fewer, out), job(spark, fewer).collect())
+
+
+def test_building_the_history_stores_its_wide_rows_once(spark, awkward_dir):
+    with recorded_checkpoints() as stored:
+        history.build_cohort_history(spark, awkward_dir)
+    assert stored and not any("pct_ccr" in columns for columns in stored)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (yearly.yearly_correlation_matrix, studies_sql.YEARLY_MATRICES),
+        (yearly.yearly_key_correlations, studies_sql.YEARLY_KEY_PAIRS),
+        (counties.fill_counties_from_replies, ingest_sql.SCHOOL_COUNTIES),
+    ],
+    ids=["matrices", "key_pairs", "counties"],
+)
+def test_the_files_of_a_job_hold_its_result(spark, awkward_dir, tmp_path, job, sql):
+    columns = job(spark, awkward_dir, str(tmp_path)).columns
+    (output,) = tmp_path.iterdir()
+    written = spark.read.parquet(latest_version(spark, str(output)))
+    assert_matches_sql(written.select(columns), awkward_dir, sql)
 
 
 def test_a_delivery_rewrites_only_the_years_that_it_changes(spark, awkward_dir, tmp_path):
@@ -177,6 +232,13 @@ def test_empty_browse_filters_keep_everything(spark, awkward_dir):
     assert kept.count() == query(awkward_dir, USABLE_PREDICTIONS).num_rows
 
 
+def test_the_scatter_sample_takes_the_browse_filters(spark, awkward_dir):
+    filters = {"code_pattern": "a", "grades": ["ALL"], "residual_range": (-20, 20)}
+    browsed = browsing.browse_predictions(spark, awkward_dir, **filters).collect()
+    sampled = browsing.prediction_scatter_sample(spark, awkward_dir, **filters).collect()
+    assert {row.prediction_id for row in sampled} == {row.prediction_id for row in browsed} != set()
+
+
 def test_a_single_value_may_stand_for_a_list(spark, awkward_dir):
     kept = browsing.browse_predictions(spark, awkward_dir, grades="ALL").collect()
     assert {row.grade for row in kept} == {"ALL"}
@@ -218,9 +280,11 @@ def test_the_picker_falls_back_only_without_any_latest_row(spark, tmp_path):
     assert_same_rows(picker(2024), [])
 
 
-def test_a_study_is_one_filtered_scan_and_shuffles_only_aggregates(spark, awkward_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_a_study_is_one_filtered_scan_and_shuffles_only_aggregates(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = executed_plan(grade_spans.gradespan_crime_impact(spark, awkward_dir))
+        plan = executed_plan(grade_spans.gradespan_crime_impact(spark, data_dir))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
     assert "EqualTo(test_type,ALL)" in scan and "EqualTo(area_type,Municipality)" in scan
     assert "school_name" not in scan

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.operators import correlation, duplicates, ranking
 from chalkline.operators.annotation import annotate
 from chalkline.operators.delimited import split_quoted_csv
-from chalkline.operators.joins import lookup, lookup_join
-from chalkline.operators.sizing import spread
+from chalkline.operators.joins import LookupTable, lookup, lookup_join
 from chalkline.sources.literals import small_table
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, settings
 
@@ -87,10 +86,24 @@ def test_lookup_defaults_do_not_hide_nulls_of_the_table(spark):
     assert_same_rows(found, [("known", None, True), ("unknown", "?", False), (None, "?", False)])
 
 
-def test_only_small_inputs_are_spread(spark):
-    small, large = (spark.range(rows, numPartitions=1) for rows in (100_000, 10_000_000))
-    assert largest_task_share(spread(small, F.hash("id"))) < 0.3
-    assert spread(large, F.hash("id")) is large
+def test_a_well_compressed_table_is_measured_before_it_is_broadcast(spark, skewed, tmp_path):
+    wide = spark.range(300).selectExpr("id AS key", "repeat('x', 500) AS wide")
+    wide.write.parquet(f"{tmp_path}/t")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        assert not LookupTable.prepare(spark.read.parquet(f"{tmp_path}/t"), ["key"]).fits_broadcast
+
+
+def test_repeated_ids_are_found_without_shuffling_their_rows(spark, skewed):
+    rows = skewed.where("id < 9000")
+    kept = duplicates.drop_repeated_ids(rows, "key")
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert kept.count() == rows.groupBy("key").count().where("count = 1").count() > 0
+
+
+def test_totals_run_through_many_tasks(spark, skewed):
+    with settings(spark, MANY_SMALL_TASKS):
+        totals = ranking.with_total_before(skewed, ["id"], "id", "earlier")
+        assert totals.where("earlier = id * (id - 1) / 2").count() == 60_000
 
 
 def test_a_chosen_row_is_kept_whole(spark):

@@ -1,11 +1,12 @@
 """Scoring with saved networks, against a network evaluated one sequence at a time."""
 
 import logging
+import re
 
 import numpy as np
 import pytest
 
-from chalkline.columns import COHORT_KEY
+from chalkline.columns import COHORT_KEY, FEATURES
 from chalkline.plans.dashboard import forms
 from chalkline.plans.dashboard.sql import COMPLETED_REQUESTS
 from chalkline.plans.modelling import scoring
@@ -41,6 +42,26 @@ def test_model_comparison(spark, data_dir):
     assert_same_rows(scoring.compare_saved_models(spark, data_dir), expected)
 
 
+def test_feature_reliance(spark, awkward_dir, empty_dir):
+    network = current_network(awkward_dir)
+    cohorts = cohort_rows(table(awkward_dir, "cohort_years"), 2024).values()
+    actual = np.array([target(row) for row in cohorts])
+
+    def outputs(withheld):
+        hidden, means = np.isin(FEATURES, withheld), network.row["x_mean"]
+        steps = (np.where(hidden, means, network.features(row)) for row in cohorts)
+        return np.array([network.output([step]) for step in steps])
+
+    crime = [name for name in FEATURES if re.search("crime|theft|burglary", name)]
+    complete, expected = outputs([]), []
+    for name, withheld in [*((name, [name]) for name in FEATURES), ("all_crime", crime)]:
+        error = rms(actual - (changed := outputs(withheld)))
+        rise, shift = error - rms(actual - complete), float(np.abs(changed - complete).mean())
+        expected.append((name, len(actual), error, rise, shift))
+    assert_same_rows(scoring.feature_reliance_report(spark, awkward_dir), expected)
+    assert scoring.feature_reliance_report(spark, empty_dir).collect() == []
+
+
 def test_completed_forms_are_answered(spark, data_dir):
     network = current_network(data_dir)
     entered = {row["request_id"]: row for row in table(data_dir, "score_requests")}

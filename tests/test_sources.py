@@ -4,6 +4,8 @@ import logging
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from chalkline.sources import storage
 from chalkline.sources.literals import small_table
 from chalkline.sources.stored import StoredTable, save
 from chalkline.sources.tables import read_history, read_table
-from chalkline.sources.yearly_files import read_yearly_csv
+from chalkline.sources.yearly_files import SINGLE_LINE_SETTING, read_yearly_csv
 from tests.awkward import ODD_CELLS, ODD_NAMES
 from tests.support import assert_same_rows, settings
 
@@ -39,7 +41,7 @@ def test_a_write_replaces_only_its_own_partitions(rows_of, tmp_path):
     table.append(rows_of((2022, "d", 4), (None, "e", 5)))
     assert_same_rows(table.read(), [(2021, "a", 1), (2022, "c", 3), (2022, "d", 4), (None, "e", 5)])
     assert_same_rows(earlier_reader, [(2021, "a", 1), (2022, "b", 2)])
-    assert table.superseded_folders() == [f"{tmp_path}/table_version=000000001/year=2022"]
+    assert table.superseded_folders() == [f"{tmp_path}/table_version=000000001-whole/year=2022"]
 
 
 def test_an_unfinished_write_is_not_seen(rows_of, tmp_path, monkeypatch):
@@ -128,6 +130,29 @@ def test_parquet_years_that_lack_a_column_are_skipped(spark, tmp_path, caplog):
     assert read_history(spark, str(tmp_path), ["arson"]).collect() == []
 
 
+@pytest.mark.parametrize("broken", [2017, 2022])
+def test_each_yearly_parquet_file_is_checked_by_itself(spark, sample_dir, tmp_path, caplog, broken):
+    history = pq.read_table(f"{sample_dir}/cohort_years.parquet")
+    (folder := tmp_path / "cohort_years.parquet").mkdir()
+    for year in history["school_year"].unique().to_pylist():
+        rows = history.filter(pc.field("school_year") == year)
+        rows = rows.drop_columns(["pct_l5"] if year == broken else [])
+        pq.write_table(rows, folder / f"{year}-data.parquet")
+    complete = yearly.correlation_trend(spark, sample_dir).collect()
+    others = [row for row in complete if row.school_year != broken]
+    assert_same_rows(yearly.correlation_trend(spark, str(tmp_path)), others)
+    assert caplog.messages == [f"Skipping {folder}/{broken}-data.parquet: it lacks pct_l5"]
+
+
+def test_a_csv_file_declared_single_line_is_split(spark, tmp_path):
+    (tmp_path / "2021-data.csv").write_text("name,pct_ccr\n" + '"a,b",5\n' * 5000)
+    declared = {SINGLE_LINE_SETTING: "true", "spark.sql.files.maxPartitionBytes": "8k"}
+    with settings(spark, declared):
+        rows = read_yearly_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        assert_same_rows(rows, [("a,b", "5", 2021)] * 5000)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="crime_reports"):
         read_table(spark, str(tmp_path), "crime_reports")

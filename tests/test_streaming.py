@@ -1,6 +1,8 @@
 """Streams give the batch result however they are batched, and wherever they are stopped."""
 
+import logging
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,16 +11,25 @@ from chalkline.operators.duplicates import once_per_id
 from chalkline.plans.ingest import sql as ingest_sql
 from chalkline.plans.studies import sql as studies_sql
 from chalkline.streaming import predictions, results, sql
-from chalkline.streaming.arrivals import Pace
+from chalkline.streaming.arrivals import STATE_STORE_SETTING, Pace
 from tests.brute_force import current_network, table
-from tests.support import assert_matches_sql, assert_same_rows, write_text_files
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    query,
+    recorded_checkpoints,
+    settings,
+    write_tables,
+    write_text_files,
+)
 
 ONE_FILE = Pace(files_per_batch=1)
 
 
-def forget_last_commit(out_dir):
+def forget_last_commit(out_dir, table_name="*"):
     """Make the progress look as if the stream died after a batch's output, before noting it."""
-    (commits,) = out_dir.glob("*_progress/commits")
+    (commits,) = out_dir.glob(f"{table_name}_progress/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in (commits / str(last), commits / f".{last}.crc"):
         path.unlink(missing_ok=True)
@@ -80,6 +91,41 @@ def test_delivered_text_files_are_converted_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(converted, awkward_dir, ingest_sql.CONVERTED_RESULTS)
 
 
+def test_files_become_predictions_though_both_stages_stop(spark, sample_dir, tmp_path, caplog):
+    data_dir, out_dir, batch_dir = tmp_path / "data", tmp_path / "out", tmp_path / "batch"
+    static = ("directory_lines", "crime_lines", "saved_models")
+    write_tables(data_dir, **{name: table(sample_dir, name) for name in static})
+    lines = table(sample_dir, "result_lines")
+    late = min(line["file_name"] for line in lines if "2024" in line["file_name"])
+    run = partial(predictions.stream_files_to_predictions, spark, str(data_dir), str(out_dir))
+
+    write_text_files(data_dir / "result_lines", [x for x in lines if x["file_name"] != late])
+    run()
+    for stage in ("streamed_history", "scores_from_files"):
+        forget_last_commit(out_dir, stage)
+    write_text_files(data_dir / "result_lines", [x for x in lines if x["file_name"] == late])
+    with caplog.at_level(logging.INFO, "chalkline"):
+        scores = run().collect()
+
+    write_tables(batch_dir, cohort_years=query(sample_dir, ingest_sql.COHORT_HISTORY).to_pylist())
+    expected = current_network(sample_dir).cohort_scores(table(str(batch_dir), "cohort_years"))
+    assert_same_rows([row[:6] for row in scores], expected)
+    assert f"{len(expected)} rows" in caplog.messages[-1]
+
+
+def test_no_files_give_no_predictions(spark, empty_dir):
+    assert predictions.stream_files_to_predictions(spark, empty_dir).collect() == []
+
+
+def test_lookups_are_prepared_once_and_ids_are_kept_in_rocksdb(spark, run_with_a_stop, tmp_path):
+    with settings(spark, NO_BROADCAST), recorded_checkpoints() as stored:
+        run_with_a_stop(results.stream_merge_results, "school_results")
+    # Two runs with four batches in all. A run stores the directory's entries and its two lookups.
+    assert len(stored) == 2 * 3
+    assert list(tmp_path.glob("out/*_progress/state/0/*/*.changelog"))
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_copies_of_one_id_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
     rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id")
     rows.write.parquet(f"{tmp_path}/arrivals")

@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from chalkline.columns import FEATURES, TRAINING_YEARS
+from chalkline.columns import FEATURES, MODEL_YEARS, TRAINING_YEARS
 from chalkline.models import lstm, network
-from chalkline.models.encoding import LabelIndex
+from chalkline.models.encoding import FeatureEncoder, LabelIndex
 from chalkline.models.readiness import ReadinessModel
+from chalkline.models.scaling import Scaler
 from chalkline.plans.modelling import features, scoring, sequences, sql, training
+from chalkline.sources.tables import read_recent_years
 from chalkline.sources.versions import latest_version
 from tests.brute_force import Network, cohort_rows, rms, table, target
 from tests.support import assert_same_rows, query, write_tables
@@ -161,9 +163,11 @@ def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
     weights = random.normal(0, 0.2, sum(lstm.SIZES))
     block, labels = lstm.as_block(random.normal(size=(5, 39))), random.normal(size=5)
+    mask = lstm.dropout_mask(random.integers(1 << 62, size=5), steps=3, dropout=0.2, seed=[2])
+    assert np.mean(mask == 0) == pytest.approx(0.2, abs=0.04)
 
     def evaluate(at):
-        return lstm.squared_error_and_gradient(at, block, labels, dropout=0.2, seed=[2])
+        return lstm.squared_error_and_gradient(at, block, labels, mask)
 
     _, gradient = evaluate(weights)
     for part in range(len(lstm.SHAPES)):
@@ -189,12 +193,49 @@ def test_no_network_is_registered_without_schools(spark, empty_dir):
     assert training.train_recurrent_network(spark, empty_dir).collect() == []
 
 
-def test_network_training_over_many_tasks_equals_that_in_one(spark, monkeypatch):
+def test_network_training_with_dropout_does_not_depend_on_the_tasks(spark):
     inputs = np.random.default_rng(3).normal(size=(1100, 39))
     rows = [(row.tolist(), float(row[-1])) for row in inputs]
     scaled = spark.createDataFrame(rows, "inputs array<double>, label double")
-    # Dropout is drawn per block, and so depends on how the examples are divided.
-    in_one, _ = network.fit_network(scaled, 39, epochs=8, dropout=0.0)
-    monkeypatch.setattr(network, "SINGLE_TASK_ROWS", 0)
-    over_many, _ = network.fit_network(scaled, 39, epochs=8, dropout=0.0)
-    np.testing.assert_allclose(over_many.weights, in_one.weights, atol=1e-5)
+    scaled = scaled.selectExpr("xxhash64(label) AS key", "*")
+
+    def weights(tasks, dropout=0.2):
+        return network.fit_network(scaled, 39, epochs=8, dropout=dropout, tasks=tasks)[0].weights
+
+    in_one = weights(tasks=1)
+    for tasks in (4, 8):
+        np.testing.assert_allclose(weights(tasks), in_one, atol=1e-5)
+    assert np.abs(weights(tasks=1, dropout=0.0) - in_one).max() > 1e-3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.backtest_by_year,
+        training.train_and_score_latest_year,
+        training.compare_training_methods,
+    ],
+)
+def test_training_scans_the_history_twice_at_most(spark, awkward_dir, monkeypatch, job):
+    history, scans = read_recent_years(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        scans.add(1)
+        return batches
+
+    for module in (features, scoring, training):
+        counted = history.coalesce(1).mapInArrow(count, history.schema)
+        monkeypatch.setattr(module, "read_recent_years", lambda *_, rows=counted: rows)
+    assert job(spark, awkward_dir).collect() and 1 <= scans.value <= 2
+
+
+def test_the_scaler_and_the_encoder_are_saved(spark, awkward_dir, tmp_path):
+    returned = sorted(sequences.fit_sequence_scaler(spark, awkward_dir, str(tmp_path)).collect())
+    scaler = Scaler.load(spark, latest_version(spark, f"{tmp_path}/sequence_scaler"))
+    assert [row.std_value for row in returned] == [*scaler.x_std, scaler.y_std]
+
+    vectors = features.assemble_feature_vectors(spark, awkward_dir, str(tmp_path))
+    encoder = FeatureEncoder.load(spark, latest_version(spark, f"{tmp_path}/feature_encoder"))
+    encoded = encoder.encode(features.read_labelled(spark, awkward_dir, MODEL_YEARS))
+    columns = ["row_id", "features"]
+    assert_same_rows(encoded.select(columns), vectors.select(columns).collect())
