@@ -18,7 +18,8 @@ from chalkline.sources.literals import small_table
 from tests.llm.samples import ODD_TEXTS, documents, packed, sample_rows, with_odd_rows, write_corpus
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0\u1680\u2003\u3000'sStdm1٣!é\u0301Σİ漢😀", "re", "ll", "<|endoftext|>"]
+SPACES = " \n\t\x1c\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*SPACES, *"'sStdm1٣!é\u0301Σİ漢😀", "re", "ll", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
