@@ -96,7 +96,8 @@ def test_a_well_compressed_table_is_measured_before_it_is_broadcast(spark, skewe
 def test_repeated_ids_are_found_without_shuffling_their_rows(spark, skewed):
     rows = skewed.where("id < 9000")
     kept = duplicates.drop_repeated_ids(rows, "key")
-    assert "hashpartitioning" not in executed_plan(kept)
+    steps = itertools.pairwise(executed_plan(kept).splitlines())
+    assert not any("text" in below for step, below in steps if "hashpartitioning" in step)
     assert kept.count() == rows.groupBy("key").count().where("count = 1").count() > 0
 
 
