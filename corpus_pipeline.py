@@ -5,6 +5,8 @@ the stage before it kept, and takes only labels from the data folder. All stages
 return the columns they were given, whatever those are called, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from chalkline.llm.near_duplicates import drop_near_duplicates
 from chalkline.llm.queries import TOXIC_SCORE, fit_quality, fit_toxicity, packing_plan
 from chalkline.llm.secrets import redact_secrets
 from chalkline.llm.spans import let
+from chalkline.session import build_session
 from chalkline.sources import storage
 from chalkline.sources.versions import complete_versions, latest_version, new_version
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(storage.literally(latest_version(spark, path)))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show the first rows of the plan."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="the folder for the result of each stage")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, with so many cores")
+    args = parser.parse_args()
+    run(build_session(args.local_cores), args.data_dir, args.out_dir).show()
+
+
+if __name__ == "__main__":
+    main()
