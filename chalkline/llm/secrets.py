@@ -93,11 +93,12 @@ def redact_secrets(text: Column, placeholder: str = "[SECRET]") -> Column:
     return mask(text, find_secrets(text), placeholder, start="value_start")
 
 
-def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(value: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest entropy, in bits, of any window of a string over the alphabet; null if shorter.
 
     With ``c`` the count of each symbol, a window's entropy is ``log2(window) - load / window``
     where ``load = sum(c * log2(c))``. A step changes two counts, and so two terms of the load.
+    The window stops once it has exceeded ``enough`` bits, so a long random blob costs little.
     """
 
     def term(count: Column) -> Column:
@@ -106,6 +107,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     def state(counts: Column, load: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), load.alias("load"), least.alias("least"))
 
+    def entropy(reached: Column) -> Column:
+        return math.log2(window) - reached["least"] / window
+
     def slide(before: Column, move: Column) -> Column:
         enters, leaves = move["enters"], move["leaves"]
         gained, lost = before["counts"][enters], F.get(before["counts"], leaves)
@@ -115,7 +119,8 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
             before["counts"],
             lambda count, of: count + (of == enters).cast("int") - (of == leaves).cast("int"),
         )
-        return state(counts, load, F.least(before["least"], F.when(move["full"], load)))
+        moved = state(counts, load, F.least(before["least"], F.when(move["full"], load)))
+        return F.when(entropy(before) > enough, before).otherwise(moved)
 
     def moves(symbols: Column) -> Column:
         return F.transform(
@@ -129,8 +134,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(value, ""), lambda one: F.instr(F.lit(alphabet), one) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    least_load = F.aggregate(let(symbols, moves), empty, slide)["least"]
-    return math.log2(window) - least_load / window
+    return F.aggregate(let(symbols, moves), empty, slide, entropy)
 
 
 def _by_rule(text: Column, rule: Rule, rank: int) -> Column:
@@ -146,7 +150,7 @@ def _by_entropy(text: Column, of: CharacterClass, allow_list: Sequence[str], ran
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def is_secret(match: Column) -> Column:
-        random = peak_entropy(match["value"], of.alphabet, of.window) >= of.min_bits
+        random = peak_entropy(match["value"], of.alphabet, of.window, of.min_bits) >= of.min_bits
         return ~match["value"].rlike(allowed) & random
 
     candidates = find_matches(text, f"[{re.escape(of.alphabet)}]{{{of.window},}}")
