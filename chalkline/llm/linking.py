@@ -18,7 +18,8 @@ from chalkline.llm.corpus import map_batches, settle
 # Tells which of some members of a cell are linked with one member, all given by their row numbers.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 
-# About how many members of a split group are added to all its cells, to tie the cells together.
+# The members of a split group that are added to all its cells, to tie the cells together: its first
+# and about this many more, or fewer if they would fill over a quarter of a cell.
 _ANCHORS = 8
 
 
@@ -44,10 +45,13 @@ def link_within_groups(
     group of similar members is thereby joined to one anchor, in linear work. Only the strays that
     are not need comparing with the other parts, which is done block against block.
     """
-    measures = _blocks_for("load").alias("blocks"), F.count("*").alias("n")
-    sizes = members.groupBy("group").agg(*measures)
-    blocks = F.col("blocks")
-    anchor = (blocks > 1) & (F.pmod(F.xxhash64("group", "node"), F.col("n")) < _ANCHORS)
+    sizes = members.groupBy("group").agg(
+        _blocks_for("load").alias("blocks"), F.count("*").alias("n"), F.min("node").alias("first")
+    )
+    blocks, count = F.col("blocks"), F.col("n")
+    anchors = F.least(F.lit(_ANCHORS), F.floor(count / blocks / 4))
+    drawn = F.pmod(F.xxhash64("group", "node"), count) < anchors
+    anchor = (blocks > 1) & (drawn | (F.col("node") == F.col("first")))
     own = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     dealt = join_on(members, sizes, "group").select(
         *members.columns,

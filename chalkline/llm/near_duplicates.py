@@ -22,10 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.corpus import map_batches, settle, text_chunks, whole_text
+from chalkline.llm.corpus import CHUNK_BYTES, map_batches, settle, text_chunks, whole_text
 from chalkline.llm.hashing import hash_ngrams, hash_words
 from chalkline.llm.linking import LinkTest, connected_components, join_on, link_within_groups
-from chalkline.llm.ragged import Ragged
+from chalkline.llm.ragged import Ragged, chunks
 from chalkline.llm.setsketch import REGISTER, estimate_jaccard, sketch
 from chalkline.operators.ranking import top_per_group
 
@@ -37,7 +37,7 @@ class Similarity:
     A pair with similarity ``s`` shares no bucket with probability ``(1 - s**band_size)**bands``.
     By default that is 5 in a million at exactly 0.8, and under 1 in 100 million at 0.85. A cell,
     the most that a task compares at once, has about ``cell_documents`` sketches or texts, and
-    about ``cell_shingles`` shingles at most.
+    about ``cell_bytes`` of text at most, unless two texts alone have more.
     """
 
     shingle_words: int = 5
@@ -45,7 +45,7 @@ class Similarity:
     bands: int = 40
     band_size: int = 6
     cell_documents: int = 1024
-    cell_shingles: int = 1 << 19
+    cell_bytes: int = 1 << 23
 
     @property
     def registers(self) -> int:
@@ -89,7 +89,9 @@ class Similarity:
 
     def true_links(self, cell: pa.Table) -> LinkTest:
         """The test on full sets, held as bitmaps of the shingles that occur twice in the cell."""
-        sets = self.shingle_sets(cell["text"].combine_chunks())
+        texts = cell["text"].combine_chunks()
+        parts = [self.shingle_sets(texts[rows]) for rows in chunks(texts, CHUNK_BYTES)]
+        sets = Ragged.concatenate(parts)
         sizes, numbers = sets.lengths, pd.factorize(sets.values)[0]
         shared = np.bincount(numbers) > 1
         bits = sets.with_values((np.cumsum(shared) - 1)[numbers]).where(shared[numbers])
@@ -188,7 +190,6 @@ def _relatives(docs: DataFrame, families: DataFrame, similarity: Similarity) ->
     """The members of families, with their texts."""
     members = families.union(families.select("parent", "parent").distinct()).toDF("node", "group")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
-    # A word and its space take two bytes at least, and about six as a rule.
-    shingles = F.octet_length("text") / 4
-    load = F.greatest(shingles / similarity.cell_shingles, F.lit(1 / similarity.cell_documents))
+    share = F.least(F.octet_length("text") / similarity.cell_bytes, F.lit(0.5))
+    load = F.greatest(share, F.lit(1 / similarity.cell_documents))
     return settle(join_on(texts, members, "node").distinct().withColumn("load", load))

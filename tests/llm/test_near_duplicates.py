@@ -76,6 +76,13 @@ def test_groups_far_larger_than_a_cell_lose_no_link(spark):
         assert_same_rows(groups, brute_force(rows, 5))
 
 
+def test_texts_larger_than_a_cell_lose_no_link(spark):
+    draw = random.Random(1)
+    rows = [(at, edited(prose(1, 3000), draw, draw.randint(0, 70))) for at in range(12)]
+    groups = group_near_duplicates(documents(spark, rows), Similarity(cell_bytes=1000))
+    assert_same_rows(groups, brute_force(rows, 5))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, ""), (None, text)]
