@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import bounded_sample, map_batches, settle
 from chalkline.llm.forest import Forest
-from chalkline.llm.ragged import offsets_of, positions_in
+from chalkline.llm.ragged import Ragged, offsets_of, positions_in
 from chalkline.operators.ranking import top_per_group
 
 log = logging.getLogger(__name__)
@@ -220,10 +220,11 @@ def _shortlists(queries: pa.Table, vectors: pa.Table, k: int) -> pa.RecordBatch:
     rows, columns = np.nonzero(rough > bar - _ROUNDING)
 
     # A matrix product rounds by position. Summing pair by pair gives equal vectors equal scores.
-    products = (asking[rows] * found[columns]).sum(axis=1)
-    scores = products / (asking_norms[rows] * found_norms[columns])
-    order = np.lexsort((vec_ids[columns], -scores, rows))
     answered, counts = np.unique(rows, return_counts=True)
+    by_query = zip(asking[answered], Ragged.from_lengths(columns, counts), strict=True)
+    products = [(found[own] * query).sum(axis=1) for query, own in by_query]
+    scores = np.concatenate([[], *products]) / (asking_norms[rows] * found_norms[columns])
+    order = np.lexsort((vec_ids[columns], -scores, rows))
     best, offsets = order[positions_in(counts) < k], offsets_of(np.minimum(counts, k))
     return pa.record_batch(
         {
