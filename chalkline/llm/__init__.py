@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: scan, filter, deduplicate, encode, pack.
 
-Operators that judge one text at a time are column expressions, so they filter or rewrite a table
-without a shuffle, whatever its other columns are called. The others take a DataFrame with
+Operators that look at one text at a time are column expressions, so they filter or rewrite rows
+without a shuffle, whatever their other columns are called. The others take a DataFrame with
 ``doc_id`` and ``text`` and ignore its other columns. ``queries`` applies each to a data folder.
 """

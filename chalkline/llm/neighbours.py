@@ -32,11 +32,12 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The shape of the forest, and the bounds on what the driver and one task hold.
+    """The shape of the forest, and the bounds on what is held in one place.
 
-    The forest is fitted on at most ``fit_sample`` vectors, with at least four of them to a leaf;
-    past that depth, leaves grow beyond ``leaf_size``. A task compares about ``block_size`` vectors
-    of a leaf with about as many queries at a time.
+    The forest is fitted on an eighth of the vectors, or on ``fit_sample`` if that is fewer, with
+    at least four of them to a leaf; past that depth, leaves grow beyond ``leaf_size``. Recall is
+    measured on at most ``recall_sample`` queries. A task compares about ``block_size`` vectors of
+    a leaf with about as many queries at a time.
     """
 
     trees: int = 8
@@ -81,8 +82,10 @@ class _Index:
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: SearchSettings) -> Self:
-        sample = _unit_vectors(bounded_sample(vectors, "vec_id", settings.fit_sample).toArrow())
-        leaves = max(min(vectors.count() / settings.leaf_size, len(sample) / 4), 1)
+        count = vectors.count()
+        size = min(math.ceil(count / 8), settings.fit_sample)
+        sample = _unit_vectors(bounded_sample(vectors, "vec_id", size).toArrow())
+        leaves = max(min(count / settings.leaf_size, size / 4), 1)
         forest = Forest.fit(sample, settings.trees, round(math.log2(leaves)), settings.seed)
         filed = _with_leaves(vectors, lambda units: list(forest.leaves_of(units)))
         return cls(vectors, filed, forest, _count_by_leaf(filed, forest), settings)

@@ -94,7 +94,7 @@ class QualityModel:
     def assess(
         self, text: Column | str = "text", limits: QualityLimits = QualityLimits()
     ) -> Column:
-        """A struct of a text's measures and the verdict ``kept``.
+        """A struct of a text's measures and whether it is ``kept``.
 
         Words are separated by ASCII white space. ``word_chars`` counts their code points,
         ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal

@@ -77,9 +77,10 @@ def mask(text: Column, spans: Column, placeholder: str, start: str = "start") ->
 
     def masked(ordered: Column) -> Column:
         # Slicing an array of characters is direct; substring() would count from the text's start.
+        characters = F.split(F.make_valid_utf8(text), "")
         changed = let(
             running(ordered["end"], F.greatest),
-            lambda reach: let(F.split(text, ""), lambda each: rewritten(ordered, reach, each)),
+            lambda reach: let(characters, lambda each: rewritten(ordered, reach, each)),
         )
         return F.when(F.size(ordered) > 0, changed).otherwise(text)
 

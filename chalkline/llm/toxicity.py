@@ -39,13 +39,11 @@ EXCEPTIONS = (
     "trash can",
 )
 
-# Small Cyrillic, Greek and phonetic letters, by the Latin letter that they or their capitals mimic.
-_HOMOGLYPHS = {
-    "a": "аαɑ", "b": "вβ", "c": "сϲ", "d": "ԁ", "e": "еε", "g": "ɡ", "h": "нһ", "i": "іιı",
-    "j": "ј", "k": "кκ", "l": "ӏ", "m": "мμ", "n": "η", "o": "оο", "p": "рρ", "q": "ԛ",
-    "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ", "z": "ζ",
-}
-_LATIN = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+# Latin letters, each followed by the Cyrillic, Greek and phonetic ones that can pass for it.
+_HOMOGLYPHS = (
+    "aаαɑ bвβ cсϲ dԁ eеε gɡ hнһ iіιı jј kкκ lӏ mмμ nη oоο pрρ qԛ sѕ tтτ uυ vν wԝω xхχ yуγ zζ"
+)
+_LATIN = {glyph: letter for letter, *glyphs in _HOMOGLYPHS.split() for glyph in glyphs}
 
 # Added to the length of every text, so that one term does not condemn a very short one.
 _EXTRA_WORDS = 50
@@ -178,11 +176,8 @@ class Lexicon:
 def _proposed_terms(examples: DataFrame, base_rate: float, limit: int) -> dict[str, float]:
     """Words and stems, with the smoothed share of their occurrences that is in toxic examples."""
 
-    def folded(texts: pa.Array) -> list[str]:
-        return [readings(text)[0].decode() for text in texts.to_pylist()]
-
-    def terms_of(texts: pa.Array) -> list:
-        return [_terms(reading.split()) for reading in folded(texts)]
+    def terms_of(texts: pa.Array) -> list[Counter]:
+        return [_terms(readings(text)[0].decode().split()) for text in texts.to_pylist()]
 
     counted = chunked_udf(terms_of, "map<string, int>", F.col("text"))
     found = examples.select("toxic", F.explode(counted).alias("term", "times"))

@@ -56,11 +56,11 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert [score for _, score in scores] == pytest.approx(expected)
 
 
-def test_verdicts_agree_with_held_out_labels(spark, sample_dir):
+def test_decisions_agree_with_held_out_labels(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = QualityModel.fit(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), max_trusted=100)
-    judged = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").withColumn("found", model.assess())
-    shares = judged.where("NOT found.fails_rules").groupBy("quality")
+    scored = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").withColumn("found", model.assess())
+    shares = scored.where("NOT found.fails_rules").groupBy("quality")
     assert dict(shares.agg(F.avg(F.col("found.kept").cast("int"))).collect()) == {0: 0.0, 1: 1.0}
 
 
