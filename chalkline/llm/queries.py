@@ -114,7 +114,7 @@ def encoding_round_trip(
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     tokenizer = LexiconTokenizer.compile(docs, read_tokenizer(spark, BYTE_TOKENIZER, tokenizer_dir))
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         _token_count(),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -6,15 +6,16 @@ up there and merges only those it does not find, so the ids never depend on the
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.bpe import ENCODING_CHUNK_BYTES, load_encoder
@@ -27,6 +28,9 @@ from chalkline.sources import storage
 # With the number of words, this bounds the size of a lexicon.
 _LONGEST_LISTED_WORD = 48
 
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, text binary"
+
 
 @dataclass(frozen=True)
 class LexiconTokenizer:
@@ -59,7 +63,30 @@ class LexiconTokenizer:
         Texts of any length are encoded whole, and a null or empty one has no ids. Repeated rows
         and null ids each keep their row, other columns are ignored, and an empty table stays empty.
         """
-        file_name = self._sent_to_executors(docs.sparkSession)
+        return self._encode(docs, lambda chunk: [chunk.columns], _ENCODED)
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id``, the packed ``ids`` and their ``text``, special tokens included.
+
+        Null ids count as none, ids outside the vocabulary are skipped, and bytes that form no
+        character become U+FFFD.
+        """
+
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return chain.from_iterable(map(self._decode, batches))
+
+        given = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
+        return _with_valid_text(map_batches(given, decode, _DECODED))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(docs))``, with one Python worker per task instead of two."""
+        return _with_valid_text(self._encode(docs, self._decode, _DECODED))
+
+    def _encode(
+        self, docs: DataFrame, finish: Callable[[pa.RecordBatch], Iterable[list]], schema: str
+    ) -> DataFrame:
+        spark, file_name = docs.sparkSession, self.lexicon_path.rpartition("/")[2]
+        spark.sparkContext.addFile(storage.full_uri(spark, self.lexicon_path))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             encoder = load_encoder(self.definition)
@@ -71,33 +98,21 @@ class LexiconTokenizer:
                 return ids.replaced(unseen, encoder.merges.apply(words.take(unseen)))
 
             for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
-                yield [chunk["doc_id"], encoder.encode(chunk["text"], look_up_or_merge).to_arrow()]
-
-        texts = docs.select("doc_id", whole_text().alias("text"))
-        return map_batches(texts, encode, "doc_id bigint, ids binary")
-
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """``doc_id``, the packed ``ids`` and their ``text``, special tokens included.
+                ids = encoder.encode(chunk["text"], look_up_or_merge).to_arrow()
+                yield from finish(pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids}))
 
-        Null ids count as none, ids outside the vocabulary are skipped, and bytes that form no
-        character become U+FFFD.
-        """
+        return map_batches(docs.select("doc_id", whole_text().alias("text")), encode, schema)
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            spellings = _spellings(self.definition)
-            for batch in batches:
-                for rows in chunks(batch["ids"], 8 * CHUNK_BYTES):
-                    ids = Ragged.from_arrow(batch["ids"][rows], ID)
-                    data = spellings.take(np.minimum(ids.values, len(spellings) - 1))
-                    yield [*batch[rows].columns, data.joined(ids.offsets).to_arrow()]
+    def _decode(self, batch: pa.RecordBatch) -> Iterator[list]:
+        spellings = _spellings(self.definition)
+        for rows in chunks(batch["ids"], CHUNK_BYTES):
+            ids = Ragged.from_arrow(batch["ids"][rows], ID)
+            data = spellings.take(np.minimum(ids.values, len(spellings) - 1))
+            yield [*batch[rows].columns, data.joined(ids.offsets).to_arrow()]
 
-        given = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-        decoded = map_batches(given, decode, "doc_id bigint, ids binary, text binary")
-        return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
-    def _sent_to_executors(self, spark: SparkSession) -> str:
-        spark.sparkContext.addFile(storage.full_uri(spark, self.lexicon_path))
-        return self.lexicon_path.rpartition("/")[2]
+def _with_valid_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _count_words(docs: DataFrame, definition: str) -> DataFrame:

@@ -78,6 +78,8 @@ def test_the_lexicon_lists_the_most_frequent_words(spark, byte_tokenizer):
     words = Ragged.from_arrow(pa.array([" kalo", " mivel", " tusha", " ren"]))
     accepted, _ = Transducer.memory_map(compiled.lexicon_path.removeprefix("file:")).look_up(words)
     assert accepted.tolist() == [True, True, False, False]
+    expected = [(row.doc_id, packed(byte_tokenizer.encode(row.text).ids)) for row in docs.collect()]
+    assert_same_rows(compiled.encode(docs), expected)
 
 
 def test_round_trip_of_odd_and_sample_rows(spark, sample_dir, tmp_path, byte_tokenizer):
