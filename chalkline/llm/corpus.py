@@ -12,12 +12,6 @@ from chalkline.llm.ragged import chunks
 from chalkline.session import ship_package
 from chalkline.sources import storage
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 # Bytes that a Python step works on at once. Its arrays are many times as large.
 CHUNK_BYTES = 1 << 19
 
@@ -25,13 +19,18 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with any further columns that its files have."""
+    """A table of a data folder, with all the columns that its files have.
+
+    ``documents`` has ``doc_id``, ``text`` and ``n_chars``. ``labels`` has ``doc_id`` with
+    ``quality`` and ``toxic`` as 0 or 1. ``embeddings`` has ``vec_id`` and ``embedding``.
+    """
     return spark.read.parquet(storage.literally(f"{data_dir}/{name}.parquet"))
 
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def settle(rows: DataFrame) -> DataFrame:
