@@ -80,7 +80,7 @@ def fit_network(
     ship_package(scaled.sparkSession)
     examples = storage.checkpoint(scaled.select("key", "inputs", "label"))
     count, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    tasks = tasks or max(min(cores, count // BLOCK_ROWS), count // TASK_ROWS + 1)
+    tasks = tasks or max(min(cores, count // BLOCK_ROWS + 1), count // TASK_ROWS + 1)
     blocks = _pack(examples.repartition(tasks)).persist(StorageLevel.MEMORY_AND_DISK)
     # Each node of the tree adds up to 64 sums.
     levels = max(math.ceil(math.log(tasks, 64)), 1)

@@ -35,6 +35,8 @@ _SETTINGS = {
 # On one machine inputs are small: split files finely, and keep the cost of a task low.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
