@@ -27,8 +27,9 @@ class Scaler:
     @classmethod
     def fit(cls, examples: DataFrame) -> Self | None:
         """Take population statistics over all steps, padded ones too; None without examples."""
-        values = examples.selectExpr("explode(steps) AS step", "target").selectExpr(
-            *(f"step[{at}] AS {name}" for at, name in enumerate(FEATURES)), "target"
+        values = examples.selectExpr("posexplode(steps) AS (pos, step)", "target").selectExpr(
+            *(f"step[{at}] AS {name}" for at, name in enumerate(FEATURES)),
+            "if(pos = 0, target, NULL) AS target",
         )
         statistics = (F.array(*map(of, values.columns)) for of in (steady_mean, steady_deviation))
         (*x_mean, y_mean), deviations = values.agg(*statistics).first()

@@ -53,8 +53,8 @@ def test_each_job_reads_the_output_of_an_earlier_one(spark, sample_dir, tmp_path
         assert_same_rows([row[:5] for row in stream(spark, work, work).collect()], published)
     errors = predictions.stream_error_metrics(spark, work, work).collect()
     assert sum(row.n for row in errors) == len(published) > 0
-    recent = yearly.yearly_key_correlations(spark, work).where("school_year >= 2021").collect()
-    assert_same_rows(results.stream_key_correlations(spark, work, work), recent)
+    correlations = yearly.yearly_key_correlations(spark, work).collect()
+    assert_same_rows(results.stream_key_correlations(spark, work, work), correlations)
 
 
 def test_merged_loaded_tables_serve_as_a_history_too(spark, awkward_dir, tmp_path):
