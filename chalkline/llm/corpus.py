@@ -44,6 +44,11 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on these columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, picked evenly by a hash of their unique key.
 
@@ -51,7 +56,7 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     from a few times ``size`` rows however many partitions there are.
     """
     share = (2 * size + 100) / max(rows.count(), 1)
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    draw = uniform_draw(key)
     return rows.where(draw < share).orderBy(draw, key).limit(size)
 
 

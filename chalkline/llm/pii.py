@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.corpus import chunked_udf, settle, whole_text
+from chalkline.llm.corpus import chunked_udf, settle, uniform_draw, whole_text
 from chalkline.llm.logistic import fit_logistic, sigmoid
 from chalkline.llm.pii_labelers import DETECTORS, FEATURE_BUCKETS, LABELERS, Candidate, candidates
 from chalkline.llm.ragged import Ragged
@@ -72,8 +72,8 @@ class SpanClassifier:
         """Learn from the ``text`` of ``docs``; other columns are ignored.
 
         The label model sees every candidate, as the number of voting patterns is fixed. The
-        classifier trains on the ``max_examples`` most frequent distinct candidates, and on what the
-        label model says of each single vote, so that it is defined even for an empty table.
+        classifier trains on a weighted sample of at most ``max_examples`` candidates, and on what
+        the label model says of each single vote, so that it is defined even for an empty table.
         """
 
         def evidence(texts: pa.Array) -> list:
@@ -85,8 +85,8 @@ class SpanClassifier:
         patterns = patterns.orderBy("detector", "votes").toArrow()
         model = LabelModel.fit(*_voting(patterns), patterns["count"].to_numpy())
 
-        frequent = counted.orderBy(F.desc("count"), *found.columns).limit(max_examples).toArrow()
-        examples = pa.concat_tables([frequent, _single_votes(frequent.schema)])
+        sample = _weighted_sample(counted, max_examples).toArrow()
+        examples = pa.concat_tables([sample, _single_votes(sample.schema)])
         described = zip(*(examples[name].to_pylist() for name in found.columns), strict=True)
         features = Ragged.from_rows([_feature_numbers(*example) for example in described], np.int64)
         weights, bias = fit_logistic(
@@ -141,6 +141,14 @@ def _propose(texts: pa.Array) -> list[list[Candidate]]:
     return [sorted(own) for own in found]
 
 
+def _weighted_sample(counted: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn in proportion to their ``count``, which is raised to match."""
+    least = 2 * (counted.agg(F.sum("count")).first()[0] or 0) / size
+    priority = uniform_draw(*counted.drop("count").columns) / F.col("count")
+    drawn = counted.where(priority * least < 1).orderBy(priority, *counted.columns).limit(size)
+    return drawn.withColumn("count", F.greatest("count", F.lit(least)))
+
+
 def _voting(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     votes = table["votes"].combine_chunks().flatten().to_numpy()
     return table["detector"].to_numpy(), votes.reshape(-1, len(LABELERS))

@@ -87,6 +87,12 @@ def test_the_classifier_adds_spans_that_no_rule_is_sure_of(spark):
     assert_same_rows(docs.select("text", SpanClassifier.fit(docs).redact(F.col("text"))), expected)
 
 
+def test_a_small_training_sample_gives_nearly_the_same_spans(spark, sample_dir):
+    docs = documents(spark, sample_rows(spark, sample_dir))
+    whole, sampled = (SpanClassifier.fit(docs, size).spans()["start"] for size in (10_000, 60))
+    assert docs.where(whole != sampled).count() <= 0.01 * docs.count()
+
+
 def test_a_very_long_run_before_an_address_is_scanned_in_linear_time(spark):
     docs = documents(spark, [(0, f"{'a' * 2_000_000} {'7' * 200_000} jo@example.org")])
     assert docs.select(SpanClassifier.fit(docs).spans()["kind"]).first()[0] == ["email"]
