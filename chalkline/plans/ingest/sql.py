@@ -117,6 +117,8 @@ COHORT_HISTORY = f"""
            if(crime_line IS NULL, NULL, school_year) AS crime_year, {each("@", CRIME_COLUMNS)}
     FROM ({MERGED_SOURCE_FILES})"""
 
+WHOLE_HISTORY = "SELECT * FROM cohort_years"
+
 COUNTY_SNAPSHOT = f"""
     SELECT row_id, file_name, school_code, lower(r.school_name) AS school_name, pct_ccr,
            if(e.name IS NULL, 'Not Found', county_name) AS county,

@@ -66,6 +66,15 @@ def test_merged_loaded_tables_serve_as_a_history_too(spark, awkward_dir, tmp_pat
     assert_matches_sql(rows, awkward_dir, numbered)
 
 
+def test_a_csv_history_with_line_breaks_becomes_parquet(spark, tmp_path):
+    (folder := tmp_path / "cohort_years").mkdir()
+    (folder / "2021-data.csv").write_text('row_id,pct_ccr\n1,"2\n"\n3,4\n')
+    history.convert_history_to_parquet(spark, str(tmp_path), str(tmp_path))
+    rows = read_table(spark, str(tmp_path), "cohort_years")
+    assert all(name.endswith(".parquet") for name in rows.inputFiles())
+    assert_same_rows(rows.select("row_id", "pct_ccr"), [(1, "2\n"), (3, "4")])
+
+
 def test_streams_start_over_when_their_input_is_rebuilt(spark, given_dir):
     batch_jobs = {
         results.stream_key_correlations: yearly.yearly_key_correlations,
