@@ -1,6 +1,7 @@
 """The corpus tables, and the Spark steps that the operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +36,31 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return storage.checkpoint(rows.select("*"))
+
+
+def settle_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`settle`, but as Parquet, so that later steps are planned by the true size.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop
+    of joins the estimate soon has millions of digits, and planning never ends.
+    """
+    spark = rows.sparkSession
+    folder = storage.output_folder(spark, None)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(storage.literally(folder))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def uniform_draw(*columns: str) -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.corpus import map_batches, settle
+from chalkline.llm.corpus import map_batches, settle, settle_as_table
 
 # Tells which of some members of a cell are linked with one member, all given by their row numbers.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the grandparent, and any other edge moves to the parents of its ends. Distances halve and edges
     never multiply, until only stars are left.
     """
-    edges = settle(_downward(edges.select("node", "parent", F.lit(True).alias("moved"))))
+    edges = settle_as_table(_downward(edges.select("node", "parent", F.lit(True).alias("moved"))))
     while not edges.where("moved").isEmpty():
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
         known = join_on(edges, least, "node")
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.coalesce("above", "parent").alias("parent"),
             (~leads | F.col("above").isNotNull()).alias("moved"),
         )
-        edges = settle(_downward(stepped))
+        edges = settle_as_table(_downward(stepped))
     return edges.drop("moved")
 
 

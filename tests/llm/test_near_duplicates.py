@@ -13,6 +13,7 @@ from chalkline.llm.linking import connected_components, link_within_groups
 from chalkline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from chalkline.llm.ragged import Ragged
 from chalkline.llm.setsketch import estimate_jaccard, sketch
+from chalkline.operators.sizing import estimated_bytes
 from chalkline.sources.literals import small_table
 from tests.llm.samples import documents, prose, sample_rows, with_odd_rows, write_corpus
 from tests.support import NO_BROADCAST, assert_same_rows, settings
@@ -120,6 +121,12 @@ def test_components_of_long_paths_and_a_random_graph(spark):
     assert_same_rows(found, expected)
 
 
+def test_many_passes_leave_the_size_estimate_true(spark):
+    found = connected_components(spark.range(50_000).selectExpr("id + 1 AS node", "id AS parent"))
+    assert estimated_bytes(found) < 16 * 50_000
+    assert_same_rows(found.groupBy("parent").count(), [(0, 50_000)])
+
+
 def test_the_sketch_of_a_union_is_the_maximum_of_the_sketches():
     one, many, rest, union, empty = sketches_of([0], range(900), range(700, 5000), range(5000), [])
     assert (np.maximum.reduce([one, many, rest, empty]) == union).all()
