@@ -18,10 +18,16 @@ from chalkline.llm.corpus import map_batches, settle, settle_as_table
 # Tells which of some members of a cell are linked with one member, all given by their row numbers.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 
-# The members of a split group that are added to all its cells, to tie the cells together: its first
-# and about this many more, or fewer if they would fill over a quarter of a cell.
+# Turns a table of nodes into edges among them.
+Linker = Callable[[DataFrame], DataFrame]
+
+# The members of a split group that are added to all its cells, to tie the cells together: its
+# lightest and about this many more, or fewer if they would fill over a quarter of a cell.
 _ANCHORS = 8
 
+# A group whose strays fill more blocks than this is loose.
+_FEW_BLOCKS = 4
+
 
 def join_on(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is free to split between tasks.
@@ -34,7 +40,10 @@ def join_on(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
 
 def link_within_groups(
-    members: DataFrame, details: DataFrame, test_for: Callable[[pa.Table], LinkTest]
+    members: DataFrame,
+    details: DataFrame,
+    test_for: Callable[[pa.Table], LinkTest],
+    link_loose: Linker | None = None,
 ) -> DataFrame:
     """Edges (``node``, ``parent``) that connect exactly what the links within groups connect.
 
@@ -43,26 +52,21 @@ def link_within_groups(
 
     A group that overfills a cell is split at random, with a few anchors in every part. Most of a
     group of similar members is thereby joined to one anchor, in linear work. Only the strays that
-    are not need comparing with the other parts, which is done block against block.
+    are not need comparing with the other parts, which is done block against block. In a *loose*
+    group, one with many strays, that work is quadratic. If given, ``link_loose`` gets each
+    ``node`` of those groups instead, and returns the edges that stand for the links among them.
     """
-    sizes = members.groupBy("group").agg(
-        _blocks_for("load").alias("blocks"), F.count("*").alias("n"), F.min("node").alias("first")
-    )
-    blocks, count = F.col("blocks"), F.col("n")
-    anchors = F.least(F.lit(_ANCHORS), F.floor(count / blocks / 4))
-    drawn = F.pmod(F.xxhash64("group", "node"), count) < anchors
-    anchor = (blocks > 1) & (drawn | (F.col("node") == F.col("first")))
-    own = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    dealt = join_on(members, sizes, "group").select(
-        *members.columns,
-        anchor.alias("anchor"),
-        (blocks > 1).alias("split"),
-        F.explode(own).alias("cell"),
-    )
-    rooted = settle(_roots_in_cells(dealt, details, test_for))
-    if not (split := rooted.where("split")).isEmpty():
-        rooted = rooted.union(_roots_in_cells(_stray_cells(split), details, test_for))
-    return rooted.select("node", F.col("root").alias("parent"))
+    rooted = settle(_roots_in_cells(_anchored_cells(members), details, test_for))
+    edges = _edges(rooted)
+    if (split := rooted.where("split")).isEmpty():
+        return edges
+    unsettled, loose = _groups_with_strays(split), F.col("strays") > _FEW_BLOCKS
+    if link_loose and not unsettled.where(loose).isEmpty():
+        edges = edges.union(link_loose(unsettled.where(loose).select("node").distinct()))
+        unsettled = unsettled.where(~loose)
+    if unsettled.isEmpty():
+        return edges
+    return edges.union(_edges(_roots_in_cells(_stray_cells(unsettled), details, test_for)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,6 +97,10 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("node != parent").groupBy(*ends).agg(F.max("moved").alias("moved"))
 
 
+def _edges(rooted: DataFrame) -> DataFrame:
+    return rooted.select("node", F.col("root").alias("parent"))
+
+
 def _blocks_for(load: Column | str) -> Column:
     return F.ceil(F.sum(load))
 
@@ -101,8 +109,31 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _stray_cells(split: DataFrame) -> DataFrame:
-    """A cell for each two blocks of a group, unless both are of its largest known component."""
+def _anchored_cells(members: DataFrame) -> DataFrame:
+    """Each member in one cell of its group, and the anchors in all of them."""
+    sizes = members.groupBy("group").agg(
+        _blocks_for("load").alias("blocks"),
+        F.count("*").alias("n"),
+        F.min(F.struct("load", "node"))["node"].alias("lightest"),
+    )
+    blocks, count = F.col("blocks"), F.col("n")
+    anchors = F.least(F.lit(_ANCHORS), F.floor(count / blocks / 4))
+    drawn = F.pmod(F.xxhash64("group", "node"), count) < anchors
+    anchor = (blocks > 1) & (drawn | (F.col("node") == F.col("lightest")))
+    own = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
+    return join_on(members, sizes, "group").select(
+        *members.columns,
+        anchor.alias("anchor"),
+        (blocks > 1).alias("split"),
+        F.explode(own).alias("cell"),
+    )
+
+
+def _groups_with_strays(split: DataFrame) -> DataFrame:
+    """The members of groups in which some ``stray`` is outside the largest known component.
+
+    ``strays`` and ``rest`` are the numbers of blocks that the group's two kinds of members fill.
+    """
     counted = split.groupBy("group", "root").count()
     largest = counted.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     members = settle(
@@ -110,12 +141,18 @@ def _stray_cells(split: DataFrame) -> DataFrame:
         .groupBy("group", "node")
         .agg(F.max("load").alias("load"), F.every(F.col("root") != F.col("main")).alias("stray"))
     )
-    stray, strays, rest, own = (F.col(name) for name in ("stray", "strays", "rest", "own"))
+    stray = F.col("stray")
     sizes = members.groupBy("group").agg(
         _blocks_for(F.when(stray, F.col("load"))).alias("strays"),
         _blocks_for(F.when(~stray, F.col("load"))).alias("rest"),
     )
-    blocked = join_on(members, sizes.where(strays > 0), "group").withColumn(
+    return settle(join_on(members, sizes.where("strays > 0"), "group"))
+
+
+def _stray_cells(unsettled: DataFrame) -> DataFrame:
+    """A cell for each two blocks of a group, unless both are of its largest known component."""
+    stray, strays, rest, own = (F.col(name) for name in ("stray", "strays", "rest", "own"))
+    blocked = unsettled.withColumn(
         "own", F.when(stray, _block_among(strays)).otherwise(strays + _block_among(rest))
     )
     partners = F.sequence(F.lit(0), F.when(stray, strays + rest).otherwise(strays) - 1)

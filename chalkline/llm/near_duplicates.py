@@ -7,7 +7,9 @@
    those likely links are *families*, which a merely shared passage does not hold together.
 4. Within families, links are confirmed on the full shingle sets. Their components are the groups.
 
-No bucket or family is capped, and no step lists pairs: see :mod:`chalkline.llm.linking`.
+No bucket or family is capped, and no step lists pairs: see :mod:`chalkline.llm.linking`. A large
+one whose members are mostly not similar, such as short texts around one shared passage, is taken
+apart by the exact bounds of :mod:`chalkline.llm.overlap`.
 """
 
 import math
@@ -24,7 +26,14 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import CHUNK_BYTES, map_batches, settle, text_chunks, whole_text
 from chalkline.llm.hashing import hash_ngrams, hash_words
-from chalkline.llm.linking import LinkTest, connected_components, join_on, link_within_groups
+from chalkline.llm.linking import (
+    Linker,
+    LinkTest,
+    connected_components,
+    join_on,
+    link_within_groups,
+)
+from chalkline.llm.overlap import possible_links
 from chalkline.llm.ragged import Ragged, chunks
 from chalkline.llm.setsketch import REGISTER, estimate_jaccard, sketch
 from chalkline.operators.ranking import top_per_group
@@ -144,17 +153,20 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     distinct = settle(
         linkable.groupBy(linkable.drop("doc_id").columns).agg(F.min("doc_id").alias("node"))
     )
-    families = connected_components(
-        link_within_groups(
-            _bucket_members(distinct, similarity),
-            distinct.drop("fingerprint"),
-            similarity.likely_links,
-        )
-    )
-    relatives = _relatives(docs, families, similarity)
-    confirmed = link_within_groups(
-        relatives.drop("text"), relatives.select("node", "text"), similarity.true_links
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
+
+    def possible(nodes: DataFrame) -> DataFrame:
+        sets = _full_sets(join_on(texts, settle(nodes), "node").distinct(), similarity)
+        return possible_links(sets, similarity.min_percent)
+
+    def confirm(edges: DataFrame, link_loose: Linker | None = None) -> DataFrame:
+        relatives = _relatives(texts, connected_components(edges), similarity)
+        members, details = relatives.drop("text"), relatives.select("node", "text")
+        return link_within_groups(members, details, similarity.true_links, link_loose)
+
+    buckets, details = _bucket_members(distinct, similarity), distinct.drop("fingerprint")
+    likely = link_within_groups(buckets, details, similarity.likely_links, possible)
+    confirmed = confirm(likely, lambda nodes: confirm(possible(nodes)))
     copies = join_on(linkable, distinct.select("fingerprint", "node"), "fingerprint")
     return connected_components(confirmed.union(copies.select("doc_id", "node")))
 
@@ -173,6 +185,16 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(map_batches(docs.select("doc_id", whole_text().alias("text")), describe, schema))
 
 
+def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in text_chunks(batches):
+            sets = similarity.shingle_sets(chunk["text"])
+            elements = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
+            yield [chunk["node"], elements]
+
+    return map_batches(texts, shingle, "node bigint, elements array<bigint>")
+
+
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets of two or more. Buckets with the same members are one group."""
     width = similarity.band_size * REGISTER.itemsize
@@ -186,10 +208,11 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(members.withColumn("load", F.lit(1 / similarity.cell_documents)))
 
 
-def _relatives(docs: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
+def _relatives(texts: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of families, with their texts."""
     members = families.union(families.select("parent", "parent").distinct()).toDF("node", "group")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
-    share = F.least(F.octet_length("text") / similarity.cell_bytes, F.lit(0.5))
-    load = F.greatest(share, F.lit(1 / similarity.cell_documents))
+    # The load grows with the text, so that the shortest is an anchor: of texts around one passage,
+    # it is linked with the most.
+    share = F.octet_length("text") / similarity.cell_bytes + 1 / similarity.cell_documents
+    load = F.least(share, F.lit(0.5))
     return settle(join_on(texts, members, "node").distinct().withColumn("load", load))

@@ -11,6 +11,7 @@ from chalkline.llm import queries
 from chalkline.llm.hashing import mix
 from chalkline.llm.linking import connected_components, link_within_groups
 from chalkline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from chalkline.llm.overlap import possible_links
 from chalkline.llm.ragged import Ragged
 from chalkline.llm.setsketch import estimate_jaccard, sketch
 from chalkline.operators.sizing import estimated_bytes
@@ -64,7 +65,8 @@ def test_odd_and_sample_rows(spark, sample_dir, tmp_path):
     assert_same_rows(groups, [(*row, row[0] == row[2]) for row in brute_force(rows, 4)])
 
 
-def test_groups_far_larger_than_a_cell_lose_no_link(spark):
+@pytest.mark.parametrize("cell_documents", [24, 4])
+def test_groups_far_larger_than_a_cell_lose_no_link(spark, cell_documents):
     draw, drifting = random.Random(0), [prose(1)]
     for _ in range(60):
         drifting.append(edited(drifting[-1], draw, 1))
@@ -72,8 +74,9 @@ def test_groups_far_larger_than_a_cell_lose_no_link(spark):
     with_a_passage = [f"{prose(3)} {prose(seed, draw.randint(10, 40))}" for seed in range(4, 80)]
     texts = drifting + around_one + with_a_passage + [prose(99)] * 140
     rows = list(enumerate(draw.sample(texts, len(texts))))
+    similarity = Similarity(cell_documents=cell_documents)
     with settings(spark, NO_BROADCAST):
-        groups = group_near_duplicates(documents(spark, rows), Similarity(cell_documents=24))
+        groups = group_near_duplicates(documents(spark, rows), similarity)
         assert_same_rows(groups, brute_force(rows, 5))
 
 
@@ -111,6 +114,51 @@ def test_a_large_group_of_similar_members_takes_linear_work(spark):
     assert tests.value < 2 * 3000
 
 
+@pytest.mark.parametrize("own_words", [20, 40], ids=["nearly_similar", "far_from_similar"])
+def test_texts_around_one_passage_take_linear_work(spark, own_words):
+    def comparisons(count):
+        tests = spark.sparkContext.accumulator(0)
+
+        def counted(linked):
+            return lambda one, others: tests.add(len(others)) or linked(one, others)
+
+        class Counting(Similarity):
+            def likely_links(self, cell):
+                return counted(super().likely_links(cell))
+
+            def true_links(self, cell):
+                return counted(super().true_links(cell))
+
+        endings = (" ".join(f"w{at}x{word}" for word in range(own_words)) for at in range(count))
+        texts = [f"{prose(3)} {ending}" for ending in endings]
+        rows = list(enumerate(texts + [f"{text} more" for text in texts[::10]]))
+        groups = group_near_duplicates(documents(spark, rows), Counting(cell_documents=16))
+        expected = enumerate([*range(count), *range(0, count, 10)])
+        assert_same_rows(groups.select("doc_id", "component_id"), list(expected))
+        return tests.value
+
+    assert comparisons(2400) < 5 * comparisons(600)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_overlap_bounds_separate_no_similar_sets(spark, percent):
+    draw, rows = random.Random(percent), [(0, [])]
+    for family in range(1, 150):
+        pool = [*range(draw.randint(0, 8)), *range(100 * family, 100 * family + draw.randint(3, 9))]
+        sizes = (len(pool) - draw.randint(0, 2) for _ in range(3))
+        rows += [(draw.randrange(5000), draw.sample(pool, size)) for size in sizes]
+    sets = small_table(spark, rows, "node bigint, elements array<bigint>")
+    reached = smallest_reached(dict(rows), possible_links(sets, percent).collect())
+    similar = [
+        (left, right)
+        for (left, a), (right, b) in combinations(rows, 2)
+        if 100 * len({*a} & {*b}) >= percent * len({*a, *b})
+    ]
+    assert similar and all(reached[left] == reached[right] for left, right in similar)
+    true_groups = set(smallest_reached(dict(rows), similar).values())
+    assert len(true_groups) / 2 < len(set(reached.values())) <= len(true_groups)
+
+
 def test_components_of_long_paths_and_a_random_graph(spark):
     draw = random.Random(0)
     shuffled = draw.sample(range(200, 400), 200)
