@@ -1,8 +1,8 @@
 """Linear regressors, fitted in one pass over the data.
 
 The squared error of a linear model depends on the data only through the mean products of inputs
-and target. Spark sums those once; the exact solution, or any number of full-batch epochs, then
-follows from that small matrix.
+and target. Spark aggregates those once (:mod:`chalkline.models.moments`); the exact solution, or
+any number of full-batch epochs, then follows from that small matrix.
 """
 
 from collections.abc import Sequence
@@ -42,46 +42,29 @@ class LinearRegressor:
 
 
 def fit_ridge(
-    scaled: DataFrame, width: int, penalty: float = RIDGE_PENALTY
+    products: np.ndarray, penalty: float = RIDGE_PENALTY
 ) -> tuple[LinearRegressor, adam.LossHistory]:
     """Minimise the mean squared error plus ``penalty`` times the squared weights, exactly.
 
     The intercept is not penalised. The history has the loss of zero weights and of the solution.
     """
-    products = _mean_products(scaled, width)
-    penalties = np.diag([penalty] * width + [0.0])
+    penalties = np.diag([penalty] * (len(products) - 2) + [0.0])
     solution = np.linalg.lstsq(products[:-1, :-1] + penalties, products[:-1, -1])[0]
     history = [(0, float(products[-1, -1])), (1, _loss_and_gradient(products, solution)[0])]
     return _regressor(solution), history
 
 
 def fit_by_epochs(
-    scaled: DataFrame, width: int, epochs: int = adam.EPOCHS
+    products: np.ndarray, epochs: int = adam.EPOCHS
 ) -> tuple[LinearRegressor, adam.LossHistory]:
     """Descend on the mean squared error from zero weights, by the training schedule."""
-    products = _mean_products(scaled, width)
+    start = np.zeros(len(products) - 1)
     solution, history = adam.minimise(
-        lambda weights, _: _loss_and_gradient(products, weights), np.zeros(width + 1), epochs
+        lambda weights, _: _loss_and_gradient(products, weights), start, epochs
     )
     return _regressor(solution), history
 
 
-def _mean_products(scaled: DataFrame, width: int) -> np.ndarray:
-    """The mean of v·vᵀ over the examples, where v is the inputs, then 1, then the label."""
-    size = width + 2
-    products = ", ".join(f"sum(col * v[{at}])" for at in range(size))
-    matrix_rows = (
-        scaled.selectExpr("concat(inputs, array(1D, label)) AS v")
-        .selectExpr("v", "posexplode_outer(v)")
-        .groupBy("pos")
-        .agg(F.expr(f"array({products})"))
-    )
-    sums = np.zeros((size, size))
-    for at, values in matrix_rows.collect():
-        sums[at] = values
-    return sums / max(sums[width, width], 1.0)
-
-
 def _loss_and_gradient(products: np.ndarray, solution: np.ndarray) -> tuple[float, np.ndarray]:
     error = np.append(solution, -1.0)
     moments = products @ error

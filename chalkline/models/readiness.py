@@ -1,6 +1,5 @@
 """A complete model: the feature encoder, the scaler and a regressor, kept together."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -12,6 +11,7 @@ from chalkline.models.adam import LossHistory
 from chalkline.models.encoding import FeatureEncoder
 from chalkline.models.examples import single_steps
 from chalkline.models.linear import LinearRegressor, fit_by_epochs, fit_ridge
+from chalkline.models.moments import Moments
 from chalkline.models.network import RecurrentRegressor, fit_network
 from chalkline.models.scaling import Scaler
 from chalkline.models.trees import TreeRegressor, fit_trees
@@ -20,13 +20,12 @@ from chalkline.sources.versions import latest_version, new_version
 
 Regressor = LinearRegressor | TreeRegressor | RecurrentRegressor
 
-# The ways to fit a regressor to rows of ``key``, scaled ``inputs`` and ``label``, of a given width.
-METHODS: dict[str, Callable[..., tuple[Regressor, LossHistory]]] = {
-    "ridge": fit_ridge,
-    "linear_epochs": fit_by_epochs,
-    "trees": fit_trees,
-    "network": fit_network,
-}
+# The ways to fit a regressor to the mean products of the scaled examples.
+_FROM_PRODUCTS = {"ridge": fit_ridge, "linear_epochs": fit_by_epochs}
+# The ways to fit one to rows of ``key``, scaled ``inputs`` and ``label``, of a given width.
+_FROM_ROWS = {"trees": fit_trees, "network": fit_network}
+
+METHODS = (*_FROM_PRODUCTS, *_FROM_ROWS)
 
 _REGRESSORS = {kind.__name__: kind for kind in (LinearRegressor, TreeRegressor, RecurrentRegressor)}
 
@@ -50,21 +49,27 @@ class ReadinessModel:
     ) -> Self:
         """Fit the scaler and a regressor to examples of so many ``steps`` from that encoder.
 
-        Without examples the model has no loss history and always predicts 0.
+        A linear model reads them once. Without examples the model has no loss history and always
+        predicts 0.
         """
         if method not in METHODS:
             raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}.")
         width = steps * len(FEATURES)
-        scaler = Scaler.fit(examples)
-        if scaler is None:
+        moments = Moments.of(examples, steps)
+        if moments is None:
             return cls(encoder, Scaler(), LinearRegressor([0.0] * width, 0.0), fitted_steps=steps)
+        scaler = moments.scaler()
+        if method in _FROM_PRODUCTS:
+            fitted = _FROM_PRODUCTS[method](moments.mean_products(scaler), **options)
+            return cls(encoder, scaler, *fitted, fitted_steps=steps)
         identity = "row_id" if "row_id" in examples.columns else "school_code"
         scaled = examples.select(
             F.xxhash64(identity).alias("key"),
             scaler.inputs(steps).alias("inputs"),
             scaler.scale_target(F.col("target")).alias("label"),
         )
-        return cls(encoder, scaler, *METHODS[method](scaled, width, **options), fitted_steps=steps)
+        fitted = _FROM_ROWS[method](scaled, width, **options)
+        return cls(encoder, scaler, *fitted, fitted_steps=steps)
 
     def score_sequences(self, examples: DataFrame, steps: int = len(TRAINING_YEARS)) -> DataFrame:
         """Add ``predicted_pct_ccr`` to examples of so many ``steps``."""
