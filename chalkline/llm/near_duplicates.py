@@ -9,7 +9,8 @@
 
 No bucket or family is capped, and no step lists pairs: see :mod:`chalkline.llm.linking`. A large
 one whose members are mostly not similar, such as short texts around one shared passage, is taken
-apart by the exact bounds of :mod:`chalkline.llm.overlap`.
+apart by the exact bounds of :mod:`chalkline.llm.overlap`. Most documents have no relative, and
+:mod:`chalkline.llm.sieve` keeps their texts and sketches out of the joins' shuffles.
 """
 
 import math
@@ -36,6 +37,7 @@ from chalkline.llm.linking import (
 from chalkline.llm.overlap import possible_links
 from chalkline.llm.ragged import Ragged, chunks
 from chalkline.llm.setsketch import REGISTER, estimate_jaccard, sketch
+from chalkline.llm.sieve import Sieve
 from chalkline.operators.ranking import top_per_group
 
 
@@ -156,7 +158,7 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
 
     def possible(nodes: DataFrame) -> DataFrame:
-        sets = _full_sets(join_on(texts, settle(nodes), "node").distinct(), similarity)
+        sets = _full_sets(_join_few(texts, settle(nodes), "node").distinct(), similarity)
         return possible_links(sets, similarity.min_percent)
 
     def confirm(edges: DataFrame, link_loose: Linker | None = None) -> DataFrame:
@@ -164,7 +166,8 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
         members, details = relatives.drop("text"), relatives.select("node", "text")
         return link_within_groups(members, details, similarity.true_links, link_loose)
 
-    buckets, details = _bucket_members(distinct, similarity), distinct.drop("fingerprint")
+    buckets = _bucket_members(distinct, similarity)
+    details = Sieve.of(buckets, "node").passed(distinct.drop("fingerprint"))
     likely = link_within_groups(buckets, details, similarity.likely_links, possible)
     confirmed = confirm(likely, lambda nodes: confirm(possible(nodes)))
     copies = join_on(linkable, distinct.select("fingerprint", "node"), "fingerprint")
@@ -204,8 +207,8 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     shared = entries.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("group")
     )
-    members = join_on(entries, shared.where("n > 1"), "bucket").select("group", "node").distinct()
-    return settle(members.withColumn("load", F.lit(1 / similarity.cell_documents)))
+    members = _join_few(entries, settle(shared.where("n > 1")), "bucket").select("group", "node")
+    return settle(members.distinct().withColumn("load", F.lit(1 / similarity.cell_documents)))
 
 
 def _relatives(texts: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,4 +218,9 @@ def _relatives(texts: DataFrame, families: DataFrame, similarity: Similarity) ->
     # it is linked with the most.
     share = F.octet_length("text") / similarity.cell_bytes + 1 / similarity.cell_documents
     load = F.least(share, F.lit(0.5))
-    return settle(join_on(texts, members, "node").distinct().withColumn("load", load))
+    return settle(_join_few(texts, members, "node").distinct().withColumn("load", load))
+
+
+def _join_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join that only a small share of the rows survive."""
+    return join_on(Sieve.of(table, key).passed(rows), table, key)
