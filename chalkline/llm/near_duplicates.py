@@ -141,12 +141,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group of :func:`group_near_duplicates`, with all its columns.
 
     That is the row with the smallest id, or one of them if it is repeated. Rows without an id stay.
+    Only rows that may be a duplicate or repeat an id are shuffled; the others pass straight on.
     """
-    duplicates = _duplicates(docs, _sketches(docs, similarity), similarity)
+    sketches = _sketches(docs, similarity)
+    duplicates = _duplicates(docs, sketches, similarity).select("node")
+    repeated = sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful = Sieve.of(settle(duplicates.union(repeated)), "node")
     named = docs.select(F.col("doc_id").alias("node"), F.struct("*").alias("row")).dropna()
-    single = top_per_group(named, ["node"], [F.xxhash64("row.text")], 1)
-    kept = single.join(duplicates, "node", "left_anti").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    single = top_per_group(doubtful.passed(named), ["node"], [F.xxhash64("row.text")], 1)
+    kept = single.drop("place").join(duplicates, "node", "left_anti")
+    unnamed = docs.where(F.col("doc_id").isNull())
+    return kept.union(doubtful.ruled_out(named)).select("row.*").union(unnamed)
 
 
 def _duplicates(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
