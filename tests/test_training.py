@@ -1,6 +1,7 @@
 """Training, against direct computation on the examples and by accuracy on held-out years."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -177,6 +178,37 @@ def test_network_gradient_matches_finite_differences():
         assert gradient @ nudge == pytest.approx(slope, rel=1e-6)
 
 
+def random_block(random, count):
+    """The steps, labels and dropout mask of so many sequences."""
+    mask = lstm.dropout_mask(random.integers(1 << 62, size=count), steps=3, dropout=0.2, seed=[2])
+    return lstm.as_block(random.normal(size=(count, 39))), random.normal(size=count), mask
+
+
+def test_network_adds_up_blocks_of_any_size():
+    random = np.random.default_rng(4)
+    weights, whole = random.normal(0, 0.2, sum(lstm.SIZES)), random_block(random, 30)
+    summing = lstm.Network(weights)
+    blocks = zip(*(np.split(of, [8, 16, 17], axis=-1) for of in whole), strict=True)
+    errors = [summing.add_gradient(*block) for block in blocks]
+    error, gradient = lstm.squared_error_and_gradient(weights, *whole)
+    assert sum(errors) == pytest.approx(error, rel=1e-12)
+    np.testing.assert_allclose(summing.gradient(), gradient, rtol=0, atol=1e-12)
+
+
+def test_network_reuses_its_arrays_for_the_next_block():
+    random = np.random.default_rng(5)
+    summing, block = lstm.Network(random.normal(0, 0.2, sum(lstm.SIZES))), random_block(random, 256)
+    summing.add_gradient(*block)
+    tracemalloc.start()
+    try:
+        summing.add_gradient(*block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    gates_of_one_step = np.empty((4 * lstm.UNITS, 256))
+    assert peak < gates_of_one_step.nbytes
+
+
 def test_trained_network_is_registered_and_fits_the_schools(spark, sample_dir, tmp_path):
     training.train_recurrent_network(spark, sample_dir, str(tmp_path), epochs=1)
     (row,) = training.train_recurrent_network(spark, sample_dir, str(tmp_path), 150).collect()
