@@ -240,6 +240,26 @@ def test_network_training_with_dropout_does_not_depend_on_the_tasks(spark):
     assert np.abs(weights(tasks=1, dropout=0.0) - in_one).max() > 1e-3
 
 
+def test_a_training_task_takes_few_records_and_returns_single_precision(spark):
+    examples = spark.range(0, 1500, 1, 2).selectExpr(
+        "id AS key", "array_repeat(id / 1024, 39) AS inputs", "id / 512 AS label"
+    )
+    network.ship_package(spark)
+    batches = network._pack(examples).collect()
+    assert len(batches) == 2
+    blocks = [block for batch in batches for block in batch]
+    keys, steps, labels = (np.concatenate(of, axis=-1) for of in zip(*blocks, strict=True))
+    assert keys.tolist() == list(range(1500))
+    assert (steps == keys / 1024).all() and (labels == keys / 512).all()
+
+    weights = np.random.default_rng(6).normal(0, 0.1, sum(lstm.SIZES))
+    (total,) = network._sum_blocks(weights.astype(np.float32), 0.2, [1], batches)
+    mask = lstm.dropout_mask(keys, steps=3, dropout=0.2, seed=[1])
+    expected = np.append(*lstm.squared_error_and_gradient(weights, steps, labels, mask))
+    assert total.dtype == np.float32
+    np.testing.assert_allclose(total / len(keys), expected / len(keys), rtol=1e-5, atol=1e-6)
+
+
 @pytest.mark.parametrize(
     "job",
     [
