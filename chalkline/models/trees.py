@@ -1,5 +1,6 @@
 """Gradient-boosted trees from Spark ML, for when a linear fit is not enough."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from chalkline.models.adam import LossHistory
 from chalkline.sources.storage import checkpoint
 
+# Examples per task. Spark ML caches them at many times their size in Parquet, and reads them again
+# for every level of every tree.
+TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class TreeRegressor:
@@ -36,7 +41,7 @@ def fit_trees(
     scaled: DataFrame, width: int, trees: int = 20, depth: int = 5
 ) -> tuple[TreeRegressor, LossHistory]:
     """Boost trees on the squared error. The history has the loss after each tree."""
-    vectors = checkpoint(_with_vector(scaled).select("_vector", "label"))
+    vectors = checkpoint(_with_vector(_in_bounded_tasks(scaled)).select("_vector", "label"))
     ensemble = GBTRegressor(
         featuresCol="_vector", predictionCol="output", maxIter=trees, maxDepth=depth, seed=0
     ).fit(vectors)
@@ -44,5 +49,19 @@ def fit_trees(
     return TreeRegressor(ensemble), list(enumerate(losses, start=1))
 
 
+def _in_bounded_tasks(scaled: DataFrame) -> DataFrame:
+    """All examples, dealt out anew if a partition has more than ``TASK_ROWS`` of them.
+
+    Spark ML draws the candidate splits by position, so the new partitions get a repeatable order.
+    """
+    sizes = scaled.groupBy(F.spark_partition_id()).count()
+    count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not count or largest <= TASK_ROWS:
+        return scaled
+    cores = scaled.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(count / (cores * TASK_ROWS))
+    return scaled.repartition(tasks, "key").sortWithinPartitions("key")
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.col("inputs")))

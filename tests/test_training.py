@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from chalkline.columns import FEATURES, MODEL_YEARS, TRAINING_YEARS
-from chalkline.models import lstm, network
+from chalkline.models import lstm, network, trees
 from chalkline.models.encoding import FeatureEncoder, LabelIndex
 from chalkline.models.readiness import ReadinessModel
 from chalkline.models.scaling import Scaler
@@ -160,6 +160,24 @@ def test_every_method_beats_the_mean_on_the_latest_year(spark, sample_dir):
     assert all(row.n == len(cohorts) and row.rmse <= 0.8 * spread for row in errors)
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(400, 1), (1600, 4), (6400, 16)])
+def test_trees_get_more_tasks_rather_than_larger_ones(spark, monkeypatch, count, tasks):
+    fit, partitions = trees.GBTRegressor.fit, []
+
+    def watched_fit(regressor, vectors):
+        partitions.extend(vectors.select("label").rdd.glom().collect())
+        return fit(regressor, vectors)
+
+    monkeypatch.setattr(trees.GBTRegressor, "fit", watched_fit)
+    monkeypatch.setattr(trees, "TASK_ROWS", 500, raising=False)
+    scaled = spark.range(0, count, 1, 1).selectExpr(
+        "xxhash64(id) AS key", "array(double(id)) AS inputs", "double(id) AS label"
+    )
+    trees.fit_trees(scaled, 1, trees=1, depth=1)
+    assert len(partitions) == tasks and max(map(len, partitions)) <= 500
+    assert sorted(row.label for rows in partitions for row in rows) == list(range(count))
+
+
 def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
     weights = random.normal(0, 0.2, sum(lstm.SIZES))
